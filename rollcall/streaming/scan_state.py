@@ -1,0 +1,83 @@
+"""Incremental maintenance of scan outcomes and the attendance table.
+
+Each increment (a streaming micro-batch or a scheduled run) appends its new,
+distinct scans to a ``received`` table together with their admission
+decision, then recomputes the outcomes of every day it touched from all
+scans received for that day, against the starting attendance history of
+that day, and replaces those day partitions of the ``outcomes`` and
+``attendance_logs`` tables. A late scan therefore corrects every status
+of its day, and the result after any sequence of increments equals
+processing all scans at once.
+
+Layout under ``state_dir``: ``received/day=/batch_id=``, ``outcomes/date_only=``,
+``attendance_logs/date_only=``, ``base_logs`` (the starting history) and, for
+scheduled runs, ``bookmark``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollcall.operators import admission as A
+from rollcall.operators import outcomes as O
+from rollcall.sources import scans as S
+from rollcall.sources.tables import write_table
+from rollcall.streaming import exactly_once as X
+
+
+def init_state(spark: SparkSession, state_dir: str, logs: DataFrame) -> None:
+    """Copy the starting attendance history once, partitioned by day."""
+    if not X.exists(spark, f"{state_dir}/base_logs"):
+        write_table(logs, f"{state_dir}/base_logs", ["date_only"])
+        write_table(spark.read.parquet(f"{state_dir}/base_logs"),
+                    f"{state_dir}/attendance_logs", ["date_only"])
+
+
+def apply_increment(spark: SparkSession, state_dir: str, raw: DataFrame, batch_id: int,
+                    employees: DataFrame, secret: str = A.DEFAULT_SECRET) -> None:
+    """Apply one increment of raw scan rows (idempotent for a given batch id)."""
+    fresh = S.distinct_scans(raw).withColumn("day", F.to_date("ts")).persist()
+    try:
+        _apply(spark, state_dir, fresh, batch_id, employees, secret)
+    finally:
+        fresh.unpersist()
+
+
+def _apply(spark, state_dir, fresh, batch_id, employees, secret):
+    days = X.as_dates(X.touched_values(fresh, "day"))
+    if not days:
+        return
+    received_path = f"{state_dir}/received"
+    earlier = X.earlier_rows(spark, received_path, batch_id, days)
+    if earlier is not None:
+        fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
+    adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret)
+    X.write_batch(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
+                             "confirm", "reject", "day"), received_path, batch_id)
+    received = (spark.read.parquet(received_path)
+                .where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+                .withColumn("date_only", F.col("day")))
+    base = spark.read.parquet(f"{state_dir}/base_logs").where(F.col("date_only").isin(days))
+    labelled = O.label_scans(received.where(F.col("reject").isNull()), base)
+    rejected = received.where(F.col("reject").isNotNull()).select(
+        "scan_id", "ts", F.lit(None).cast("string").alias("pf"),
+        F.lit(None).cast("string").alias("name"), "date_only", F.col("reject").alias("status"))
+    every = labelled.select("scan_id", "ts", "pf", "name", "date_only", "status") \
+        .unionByName(rejected)
+    X.replace_days(every, f"{state_dir}/outcomes")
+    day_outcomes = (spark.read.parquet(f"{state_dir}/outcomes")
+                    .where(F.col("date_only").isin(days) & F.col("pf").isNotNull()))
+    X.replace_days(O.next_logs(base, day_outcomes).select(
+        "id", "pf", "arrival_time", "checkout_time", "date_only"),
+        f"{state_dir}/attendance_logs")
+
+
+def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir}/outcomes").select(
+        "scan_id", "ts", "pf", "name", "date_only", "status")
+
+
+def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{state_dir}/attendance_logs").select(
+        "id", "pf", "arrival_time", "date_only", "checkout_time")
