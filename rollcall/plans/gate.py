@@ -305,7 +305,6 @@ def qr_scan_urls(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
     return sched.select("step", "valid_from", scan_url(base, "token").alias("url"))
 
 
-def token_from_url(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens recovered from the display links of the scans' range."""
-    links = qr_scan_urls(spark, root)
+def tokens_from_links(links: DataFrame) -> DataFrame:
+    """Recover the gate token of each logged link ``(step, url)``."""
     return links.select("step", "url", url_token("url").alias("token"))
