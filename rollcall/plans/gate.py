@@ -107,13 +107,9 @@ FROM ids GROUP BY k HAVING count(*) > 1
 
 # ---------------------------------------------------------------- state machine
 
-def outcomes(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
-             with_history: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(all scans with status, labelled admitted scans) against stored history."""
-    employees, logs = load(spark, root, "employees", "attendance_logs")
-    adm = A.admit(decoded_scans(spark, root), A.staff_lookup(employees), secret)
-    labelled = O.label_scans(adm.where(F.col("reject").isNull()),
-                             logs if with_history else None)
+def label_admitted(adm: DataFrame, logs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(all scans with status, labelled admitted scans) from an admission table."""
+    labelled = O.label_scans(adm.where(F.col("reject").isNull()), logs)
     rejected = adm.where(F.col("reject").isNotNull()).select(
         "scan_id", "ts", F.lit(None).cast("string").alias("pf"),
         F.lit(None).cast("string").alias("name"), "date_only", F.col("reject").alias("status"))
@@ -122,6 +118,21 @@ def outcomes(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
     return every, labelled
 
 
+def write_admission(spark: SparkSession, root: str, path: str,
+                    secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Write the admission decisions once and return the written table.
+
+    Labelling reads the admitted scans several times (group keys, then the
+    join back); reading a written table instead of recomputing decoding,
+    token checks and staff resolution each time also cuts the lineage, so a
+    lost executor costs a re-read rather than a re-run of the whole feed.
+    """
+    adm = admitted_scans(spark, root, secret).select(
+        "scan_id", "ts", "staff_id", "pf", "name", "date_only", "confirm", "reject")
+    write_table(adm, path)
+    return spark.read.parquet(path)
+
+
 def run_process_scans(spark: SparkSession, root: str, out_dir: str | None = None,
                       secret: str = DEFAULT_SECRET) -> dict[str, str]:
     """Write per-scan outcomes and the next attendance table; return their paths.
@@ -131,7 +142,8 @@ def run_process_scans(spark: SparkSession, root: str, out_dir: str | None = None
     """
     target = out_dir or new_work_dir(spark, "process_scans")
     (logs,) = load(spark, root, "attendance_logs")
-    every, labelled = outcomes(spark, root, secret)
+    adm = write_admission(spark, root, f"{target}/admission", secret)
+    every, _ = label_admitted(adm, logs)
     paths = {"outcomes": f"{target}/scan_outcomes", "logs": f"{target}/attendance_logs"}
     write_table(every, paths["outcomes"], ["date_only"])
     written = spark.read.parquet(paths["outcomes"])
@@ -161,8 +173,9 @@ def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None
     Without ``dates`` every day that has a scan is rebuilt. The chosen days
     are a semi-join key, never collected to the driver.
     """
-    logs, employees = load(spark, root, "attendance_logs", "employees")
-    adm = A.admit(decoded_scans(spark, root), A.staff_lookup(employees))
+    (logs,) = load(spark, root, "attendance_logs")
+    target = out_dir or new_work_dir(spark, "restate")
+    adm = write_admission(spark, root, f"{target}/admission")
     if dates is None:
         days = adm.select(F.to_date("ts").alias("date_only")).distinct()
     else:
@@ -173,16 +186,15 @@ def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None
     empty = logs.limit(0)
     rebuilt = O.next_logs(empty, labelled)
     result = kept.unionByName(rebuilt)
-    target = out_dir or new_work_dir(spark, "restate")
-    write_table(result, target, ["date_only"])
-    return spark.read.parquet(target).select("id", "pf", "arrival_time", "date_only",
+    write_table(result, f"{target}/attendance_logs", ["date_only"])
+    return spark.read.parquet(f"{target}/attendance_logs").select("id", "pf", "arrival_time", "date_only",
                                              "checkout_time")
 
 
 def scan_status_daily(spark: SparkSession, root: str) -> DataFrame:
     """Scans per day and final status."""
-    every, _ = outcomes(spark, root)
-    return feed.status_daily(every)
+    paths = run_process_scans(spark, root)
+    return feed.status_daily(spark.read.parquet(paths["outcomes"]))
 
 
 # ---------------------------------------------------------------- feed health
