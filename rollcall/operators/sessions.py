@@ -3,11 +3,18 @@
 Session rules: a login starts a session, a logout ends it, a request more
 than ``timeout`` seconds after the last activity expires it, any other
 request is served and refreshes the timer. State is per browser (client_id).
+
+Both jobs reduce the sequential rules to running maxima over a browser's
+events in ``(ts, event_id)`` order. Running maxima are computed per browser
+and day with window functions, plus a carry from the browser's earlier days
+taken from a per-day summary (one row per browser and day). No window ever
+spans a browser's whole history, so a browser with a third of all events is
+still spread over as many tasks as it has active days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_STATUSES = ["logged_in", "logged_out", "login_failed", "ok", "session_expired",
@@ -19,15 +26,39 @@ def distinct_events(activity: DataFrame) -> DataFrame:
     return activity.dropDuplicates(["event_id"])
 
 
+def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = False) -> DataFrame:
+    """Add, per browser, the maximum of each value over earlier events (or up to this one).
+
+    ``ev`` needs ``client_id``, ``_day``, ``ts`` and ``event_id``. Inside a day a
+    window partitioned by (browser, day) supplies the running maximum; the
+    maximum of all earlier days comes from a per-day summary, whose window per
+    browser has one row per active day.
+    """
+    end = 0 if inclusive else -1
+    in_day = (Window.partitionBy("client_id", "_day").orderBy("ts", "event_id")
+              .rowsBetween(Window.unboundedPreceding, end))
+    earlier_days = (Window.partitionBy("client_id").orderBy("_day")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    summary = ev.groupBy("client_id", "_day").agg(
+        *[F.max(v).alias(f"{n}_day") for n, v in values.items()])
+    carry = summary.select("client_id", "_day", *[
+        F.max(f"{n}_day").over(earlier_days).alias(f"{n}_carry") for n in values])
+    ev = ev.select("*", *[F.max(v).over(in_day).alias(f"{n}_in") for n, v in values.items()])
+    ev = ev.join(carry, ["client_id", "_day"], "left")
+    for n in values:
+        ev = ev.withColumn(n, F.greatest(f"{n}_in", f"{n}_carry")).drop(f"{n}_in", f"{n}_carry")
+    return ev
+
+
 def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
     """Status of every distinct administrator event.
 
-    Per client, logins cut the event sequence into segments. Inside a segment
-    the session ends at the first logout or at the first request whose gap to
-    the previous login-or-request exceeds the timeout; requests before that
-    point are served, the expiring request is ``session_expired`` and later
-    requests are ``not_logged_in``. This needs a running count, a lag and a
-    running max over each client's events, all built-in window functions.
+    The last activity before an event is the latest earlier login or request
+    (a login opens a segment and is itself an activity, so this never reaches
+    into an earlier session). A request is ``session_expired`` when its gap to
+    that activity exceeds the timeout and the session was still open; the
+    session is open when the latest earlier login comes after the latest
+    earlier terminator (a logout or an expiring request).
     """
     events = distinct_events(activity).select("event_id", "client_id", "ts", "action")
     act = F.col("action")
@@ -38,19 +69,18 @@ def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
                  .select("event_id", "client_id", "ts",
                          F.when(act == "request", "not_logged_in").otherwise(by_action)
                          .alias("status")))
-    ev = events.where(F.col("client_id").isNotNull())
-    by_client = Window.partitionBy("client_id").orderBy("ts", "event_id")
-    ev = ev.withColumn("_seg", F.sum((act == "login").cast("int")).over(
-        by_client.rowsBetween(Window.unboundedPreceding, 0)))
-    by_seg = Window.partitionBy("client_id", "_seg").orderBy("ts", "event_id")
-    before = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    prev_active = F.last(F.when(act.isin("login", "request"), F.col("ts")),
-                         ignorenulls=True).over(before)
-    ev = ev.withColumn("_gap", F.unix_micros("ts") - F.unix_micros(prev_active))
+    ev = (events.where(F.col("client_id").isNotNull())
+          .withColumn("_day", F.to_date("ts"))
+          .withColumn("_key", F.struct("ts", "event_id")))
+    ev = running_max(ev, {"_prev_active": F.when(act.isin("login", "request"), F.col("ts"))})
     limit = timeout_s * 1_000_000
+    gap = F.unix_micros("ts") - F.unix_micros("_prev_active")
+    ev = ev.withColumn("_gap", gap)
     ends = (act == "logout") | ((act == "request") & (F.col("_gap") > limit))
-    ev = ev.withColumn("_ended", F.coalesce(F.max(ends.cast("int")).over(before), F.lit(0)))
-    request_status = (F.when((F.col("_seg") == 0) | (F.col("_ended") == 1), "not_logged_in")
+    ev = running_max(ev, {"_term": F.when(ends, F.col("_key")),
+                          "_login": F.when(act == "login", F.col("_key"))})
+    closed = F.col("_login").isNull() | (F.coalesce(F.col("_term") > F.col("_login"), F.lit(False)))
+    request_status = (F.when(closed, "not_logged_in")
                       .when(F.col("_gap") > limit, "session_expired")
                       .otherwise("ok"))
     status = F.when(act == "request", request_status).otherwise(by_action)
@@ -58,9 +88,22 @@ def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
 
 
 def activity_sessions(activity: DataFrame, gap_s: int = 900) -> DataFrame:
-    """Gap sessions per browser: an event within ``gap_s`` seconds of the previous one joins it."""
-    ev = distinct_events(activity).where(F.col("client_id").isNotNull())
-    return (ev.groupBy("client_id", F.session_window("ts", f"{gap_s} seconds").alias("_w"))
+    """Gap sessions per browser: an event within ``gap_s`` seconds of the previous one joins it.
+
+    An event starts a session when the latest earlier event of its browser is
+    more than ``gap_s`` seconds before it; its session is the latest start at
+    or before it. Sessions are then a partially aggregated group-by.
+    """
+    ev = (distinct_events(activity).where(F.col("client_id").isNotNull())
+          .select("event_id", "client_id", "ts")
+          .withColumn("_day", F.to_date("ts"))
+          .withColumn("_key", F.struct("ts", "event_id")))
+    ev = running_max(ev, {"_prev": F.col("ts")})
+    starts = (F.col("_prev").isNull()
+              | ((F.unix_micros("ts") - F.unix_micros("_prev")) > gap_s * 1_000_000))
+    ev = ev.withColumn("_start", F.when(starts, F.col("_key")))
+    ev = running_max(ev, {"_session": F.col("_start")}, inclusive=True)
+    return (ev.groupBy("client_id", "_session")
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_event"),
                  F.count(F.lit(1)).alias("n_events"))
             .select("client_id", "session_start", "last_event",
