@@ -15,6 +15,8 @@ sends a third of all scans costs no more than any other key.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,43 @@ from rollcall.functions.text import fold
 
 STATUSES = ["checked_in", "confirm_checkout", "checked_out", "completed"]
 
+_ID_SPAN = Decimal(10 ** 20)
+_ID_OFFSET = Decimal(2 ** 63)
+
+
+def _dec(value: Decimal) -> F.Column:
+    return F.lit(value).cast("decimal(38,0)")
+
+
+def order_key(ts="ts", scan_id="scan_id") -> F.Column:
+    """``(ts, scan_id)`` as one ``decimal(38,0)`` with the same ordering.
+
+    Minimums over it run as hash aggregations (a struct or string buffer
+    would force a sort-based aggregation of every map task's input).
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    sid = (F.col(scan_id).cast("decimal(38,0)") + _dec(_ID_OFFSET))
+    return (micros * _dec(_ID_SPAN) + sid).cast("decimal(38,0)")
+
+
+def key_scan_id(key) -> F.Column:
+    return (F.pmod(key, _dec(_ID_SPAN))
+            - _dec(_ID_OFFSET)).cast("long")
+
+
+def key_ts(key) -> F.Column:
+    micros = F.floor(key / _dec(_ID_SPAN)).cast("long")
+    return F.timestamp_micros(micros)
+
 
 def stored_visits(logs: DataFrame) -> DataFrame:
     """Per folded pf and day, the stored row with the earliest arrival, then id."""
+    key = order_key("arrival_time", "id")
     return (logs.groupBy(fold("pf").alias("_fpf"), "date_only")
-            .agg(F.min(F.struct("arrival_time", "id", "checkout_time")).alias("_row"))
-            .select("_fpf", "date_only",
-                    F.col("_row.arrival_time").alias("_s_arrival"),
-                    F.col("_row.id").alias("_s_id"),
-                    F.col("_row.checkout_time").alias("_s_checkout")))
+            .agg(F.min(key).alias("_k"),
+                 F.min_by(F.col("checkout_time"), key).alias("_s_checkout"))
+            .select("_fpf", "date_only", key_ts(F.col("_k")).alias("_s_arrival"),
+                    key_scan_id(F.col("_k")).alias("_s_id"), "_s_checkout"))
 
 
 def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame:
@@ -44,7 +74,7 @@ def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame
     nothing.
     """
     keyed = admitted.select("scan_id", "ts", "pf", "name", "date_only", "confirm",
-                            F.struct("ts", "scan_id").alias("_key"))
+                            order_key().alias("_key"))
     first = (keyed.groupBy("pf", "date_only")
              .agg(F.min("_key").alias("_k1"),
                   F.min(F.when(F.col("confirm"), F.col("_key"))).alias("_c1")))
@@ -57,8 +87,8 @@ def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame
         stored = stored_visits(logs)
         summary = (summary.withColumn("_fpf", fold("pf"))
                    .join(stored, ["_fpf", "date_only"], "left").drop("_fpf"))
-        own = ((F.col("_s_id") == F.col("_k1.scan_id"))
-               & (F.col("_s_arrival") == F.date_trunc("second", F.col("_k1.ts"))))
+        own = ((F.col("_s_id") == key_scan_id(F.col("_k1")))
+               & (F.col("_s_arrival") == F.date_trunc("second", key_ts(F.col("_k1")))))
         state = (F.when(F.col("_s_id").isNull() | own, "none")
                  .when(F.col("_s_checkout").isNull(), "open").otherwise("closed"))
     else:
@@ -87,9 +117,10 @@ def next_logs(logs: DataFrame, labelled: DataFrame) -> DataFrame:
     gets a new row whose id is the check-in scan's id, so a retry writes the
     same ids.
     """
+    checked_in = F.col("status") == "checked_in"
     groups = (labelled.groupBy("pf", "date_only")
-              .agg(F.min(F.when(F.col("status") == "checked_in",
-                                F.struct("ts", "scan_id"))).alias("_in"),
+              .agg(F.min(F.when(checked_in, F.col("ts"))).alias("_in_ts"),
+                   F.min(F.when(checked_in, F.col("scan_id"))).alias("_in_id"),
                    F.min(F.when(F.col("status") == "checked_out", F.col("ts"))).alias("_out")))
     closes = (groups.where(F.col("_out").isNotNull())
               .groupBy(fold("pf").alias("_fpf"), "date_only")
@@ -98,12 +129,12 @@ def next_logs(logs: DataFrame, labelled: DataFrame) -> DataFrame:
             .join(closes, ["_fpf", "date_only"], "left")
             .select("id", "pf", "arrival_time", "date_only",
                     F.coalesce(F.col("checkout_time"), F.col("_close")).alias("checkout_time")))
-    opened = (groups.where(F.col("_in").isNotNull())
+    opened = (groups.where(F.col("_in_id").isNotNull())
               .withColumn("_fpf", fold("pf"))
               .join(logs.select(fold("pf").alias("_fpf"), "date_only"),
                     ["_fpf", "date_only"], "left_anti")
-              .select(F.col("_in.scan_id").alias("id"), "pf",
-                      F.date_trunc("second", F.col("_in.ts")).alias("arrival_time"),
+              .select(F.col("_in_id").alias("id"), "pf",
+                      F.date_trunc("second", F.col("_in_ts")).alias("arrival_time"),
                       "date_only",
                       F.date_trunc("second", F.col("_out")).alias("checkout_time")))
     return kept.unionByName(opened)

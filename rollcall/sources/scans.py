@@ -27,8 +27,9 @@ REASONS = ["not_json", "missing_field", "bad_type", "blank_staff_id"]
 def distinct_scans(raw: DataFrame) -> DataFrame:
     """One row per scan_id: copies and redeliveries collapse to the earliest arrival.
 
-    Copies share ``ts`` and ``body``; the earliest ``ingested_at`` is kept.
-    One shuffle on scan_id with map-side partial aggregation.
+    The row that arrived first supplies ``ts`` and ``body``, so the result
+    does not depend on copies agreeing. One shuffle on scan_id with map-side
+    partial aggregation.
     """
     first = F.min_by(F.struct("ts", "body"), "ingested_at")
     return (raw.groupBy("scan_id")
