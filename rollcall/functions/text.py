@@ -1,6 +1,6 @@
 """Text and time expressions.
 
-The source database compares staff numbers, department codes and usernames
+The site database compares staff numbers, department codes and usernames
 case-insensitively and ignores trailing spaces; ``fold`` reproduces that
 comparison key while the stored spelling is kept for output.
 """

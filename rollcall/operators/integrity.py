@@ -2,7 +2,7 @@
 
 Keys, NOT NULL, maximum lengths and foreign keys of the attendance schema
 become queries returning the violating rows. Text keys compare folded
-(case and trailing spaces ignored), as the source database compares them.
+(case and trailing spaces ignored), as the site database compares them.
 """
 
 from __future__ import annotations

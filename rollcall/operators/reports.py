@@ -1,7 +1,7 @@
 """Attendance reports over the stored daily table.
 
 Person keys are folded (upper case, trailing spaces ignored) wherever staff
-numbers are compared, because the source database compares them that way;
+numbers are compared, because the site database compares them that way;
 the stored spelling is what the reports show.
 """
 

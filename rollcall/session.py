@@ -8,10 +8,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The site clock: a scan's day is its calendar date in this zone.
+SITE_TIME_ZONE = "UTC"
+
 # Settings every job relies on: one site time zone (a scan's day is its date
 # in this zone), adaptive execution for runtime join and skew decisions.
 BASE_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.session.timeZone": SITE_TIME_ZONE,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +34,12 @@ def build_session(master: str | None = None, app_name: str = "rollcall",
     return builder.getOrCreate()
 
 
+def use_site_zone(spark: SparkSession, zone: str = SITE_TIME_ZONE) -> None:
+    """Make day boundaries (``to_date``, day windows) follow the site clock."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != zone:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

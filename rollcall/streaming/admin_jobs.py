@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
+from rollcall.session import use_site_zone
 from rollcall.operators import sessions as SE
 from rollcall.streaming import exactly_once as X
 
 
 def activity_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    use_site_zone(spark)
     reader = spark.readStream.schema(schemas.ADMIN_ACTIVITY)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
+from rollcall.session import use_site_zone
 from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.sources import scans as S
@@ -16,6 +17,7 @@ from rollcall.streaming import scan_state
 
 def scan_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Raw scan rows as a stream from a folder (or glob) of Parquet files."""
+    use_site_zone(spark)
     reader = spark.readStream.schema(schemas.SCANS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -1,7 +1,7 @@
-"""Sequential, row-at-a-time reference implementations used only by the tests.
+"""Sequential, row-at-a-time implementations of the rules, used only by the tests.
 
-They follow the written rules one request at a time, the way the original
-web handlers process them, so the Spark operators can be compared with a
+They follow the written rules one request at a time, the way a request
+handler would, so the Spark operators can be compared with a
 straightforward replay.
 """
 

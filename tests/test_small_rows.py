@@ -164,3 +164,15 @@ def test_nested_views_keep_childless_parents(spark):
     hist = {r.pf: [v.checkout_time for v in r.visits]
             for r in upkeep.employee_history(emps, logs).collect()}
     assert hist["PF2"] == [] and hist["PF1"][0] is None and len(hist["PF1"]) == 2
+
+
+def test_jobs_use_the_site_clock_whatever_the_session_zone(spark, sf001):
+    from rollcall.plans import reports as plans
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {r.date_only: r.present for r in plans.daily_presence_counts(spark, sf001).collect()}
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {r.date_only: r.present
+                   for r in plans.daily_presence_counts(spark, sf001).collect()}
