@@ -55,3 +55,13 @@ def seconds_of_day(ts) -> Column:
     """Seconds since midnight in the session time zone, with fractions."""
     ts = _col(ts)
     return (F.unix_micros(ts) - F.unix_micros(F.date_trunc("day", ts))) / F.lit(1_000_000.0)
+
+
+def day_of(ts) -> Column:
+    """Calendar day of a timestamp on the site clock (the session time zone)."""
+    return F.to_date(_col(ts))
+
+
+def idle_exceeded(ts, last, seconds: int) -> Column:
+    """True when ``ts`` is strictly more than ``seconds`` after ``last``."""
+    return (F.unix_micros(_col(ts)) - F.unix_micros(_col(last))) > F.lit(seconds * 1_000_000)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import fold
+from rollcall.functions.text import day_of, fold
 from rollcall.functions.totp import decode_secret, token_step, totp_token
 
 DEFAULT_SECRET = "HMBY6FJL7HXGYWDFZ2KJWTX26TF6OKDU"
@@ -82,7 +82,7 @@ def admit(decoded: DataFrame, lookup: DataFrame, secret: str = DEFAULT_SECRET) -
     return (joined.withColumn("reject", reject)
             .withColumn("pf", F.when(F.col("reject").isNull(), F.col("_pf")))
             .withColumn("name", F.when(F.col("reject").isNull(), F.col("_name")))
-            .withColumn("date_only", F.to_date("ts"))
+            .withColumn("date_only", day_of("ts"))
             .drop("_sid", "_pf", "_name", "_token_ok"))
 
 

@@ -21,6 +21,23 @@ def in_date_range(logs: DataFrame, start, end) -> DataFrame:
                                                  F.lit(end).cast("date")))
 
 
+def on_day(logs: DataFrame, as_of) -> DataFrame:
+    """Rows of one day."""
+    return logs.where(F.col("date_only") == F.lit(as_of).cast("date"))
+
+
+def with_visit_state(logs: DataFrame) -> DataFrame:
+    """Add ``visit_state``: ``open`` without a checkout, else ``completed``."""
+    return logs.withColumn("visit_state", F.when(F.col("checkout_time").isNull(), "open")
+                           .otherwise("completed"))
+
+
+def with_staff_category(employees: DataFrame) -> DataFrame:
+    """Add ``category``: ``casual`` for staff numbers starting with CA, else ``permanent``."""
+    return employees.withColumn("category", F.when(is_casual("pf"), "casual")
+                                .otherwise("permanent"))
+
+
 def days_present(logs: DataFrame, start, end) -> DataFrame:
     """Rows per person in a date range, with the report's day label."""
     return (in_date_range(logs, start, end)
@@ -35,7 +52,7 @@ def dashboard_stats(employees: DataFrame, logs: DataFrame, as_of) -> DataFrame:
         F.count(F.lit(1)).alias("total_employees"),
         F.count_if(~is_casual("pf")).alias("permanent"),
         F.count_if(is_casual("pf")).alias("casuals"))
-    today = (logs.where(F.col("date_only") == F.lit(as_of).cast("date"))
+    today = (on_day(logs, as_of)
              .agg(F.count(F.lit(1)).alias("today_attendance")))
     return staff.crossJoin(today).select("total_employees", "today_attendance",
                                          "permanent", "casuals")
@@ -113,8 +130,7 @@ def arrival_quantiles(logs: DataFrame, employees: DataFrame, departments: DataFr
 
 def absent_staff(employees: DataFrame, logs: DataFrame, day) -> DataFrame:
     """Employees with no log row on ``day``."""
-    present = (logs.where(F.col("date_only") == F.lit(day).cast("date"))
-               .select(fold("pf").alias("_fpf")))
+    present = on_day(logs, day).select(fold("pf").alias("_fpf"))
     return (employees.withColumn("_fpf", fold("pf"))
             .join(present, "_fpf", "left_anti")
             .select("pf", "name", "department_code"))
@@ -132,7 +148,7 @@ def open_visits(logs: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct stored rows without a checkout, optionally within a date range."""
     rows = logs if start is None and end is None else in_date_range(
         logs, start or dt.date.min, end or dt.date.max)
-    return (rows.where(F.col("checkout_time").isNull())
+    return (with_visit_state(rows).where(F.col("visit_state") == "open")
             .select("id", "pf", "arrival_time", "date_only").distinct())
 
 

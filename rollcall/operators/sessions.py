@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.text import idle_exceeded
+
 SESSION_STATUSES = ["logged_in", "logged_out", "login_failed", "ok", "session_expired",
                     "not_logged_in"]
 
@@ -73,15 +75,14 @@ def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
           .withColumn("_day", F.to_date("ts"))
           .withColumn("_key", F.struct("ts", "event_id")))
     ev = running_max(ev, {"_prev_active": F.when(act.isin("login", "request"), F.col("ts"))})
-    limit = timeout_s * 1_000_000
-    gap = F.unix_micros("ts") - F.unix_micros("_prev_active")
-    ev = ev.withColumn("_gap", gap)
-    ends = (act == "logout") | ((act == "request") & (F.col("_gap") > limit))
+    ev = ev.withColumn("_idle", F.coalesce(idle_exceeded("ts", "_prev_active", timeout_s),
+                                           F.lit(False)))
+    ends = (act == "logout") | ((act == "request") & F.col("_idle"))
     ev = running_max(ev, {"_term": F.when(ends, F.col("_key")),
                           "_login": F.when(act == "login", F.col("_key"))})
     closed = F.col("_login").isNull() | (F.coalesce(F.col("_term") > F.col("_login"), F.lit(False)))
     request_status = (F.when(closed, "not_logged_in")
-                      .when(F.col("_gap") > limit, "session_expired")
+                      .when(F.col("_idle"), "session_expired")
                       .otherwise("ok"))
     status = F.when(act == "request", request_status).otherwise(by_action)
     return ev.select("event_id", "client_id", "ts", status.alias("status")).unionByName(anonymous)
@@ -99,8 +100,7 @@ def activity_sessions(activity: DataFrame, gap_s: int = 900) -> DataFrame:
           .withColumn("_day", F.to_date("ts"))
           .withColumn("_key", F.struct("ts", "event_id")))
     ev = running_max(ev, {"_prev": F.col("ts")})
-    starts = (F.col("_prev").isNull()
-              | ((F.unix_micros("ts") - F.unix_micros("_prev")) > gap_s * 1_000_000))
+    starts = F.col("_prev").isNull() | idle_exceeded("ts", "_prev", gap_s)
     ev = ev.withColumn("_start", F.when(starts, F.col("_key")))
     ev = running_max(ev, {"_session": F.col("_start")}, inclusive=True)
     return (ev.groupBy("client_id", "_session")

@@ -176,3 +176,17 @@ def test_jobs_use_the_site_clock_whatever_the_session_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {r.date_only: r.present
                    for r in plans.daily_presence_counts(spark, sf001).collect()}
+
+
+def test_visit_state_and_staff_category(spark):
+    logs = spark.createDataFrame([
+        (1, "PF1", dt.datetime(2026, 2, 9, 8, tzinfo=UTC), dt.date(2026, 2, 9), None),
+        (2, "PF1", dt.datetime(2026, 2, 10, 8, tzinfo=UTC), dt.date(2026, 2, 10),
+         dt.datetime(2026, 2, 10, 7, tzinfo=UTC))], schemas.ATTENDANCE_LOGS)
+    assert [r.visit_state for r in reports.with_visit_state(logs).orderBy("id").collect()] == [
+        "open", "completed"]
+    assert reports.on_day(logs, "2026-02-10").count() == 1
+    emps = spark.createDataFrame([("ca1", None, "A", None, None), ("PF2", None, "B", None, None),
+                                  ("xCA", None, "C", None, None)], schemas.EMPLOYEES)
+    assert [r.category for r in reports.with_staff_category(emps).orderBy("name").collect()] == [
+        "casual", "permanent", "permanent"]
