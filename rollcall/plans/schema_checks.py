@@ -17,6 +17,32 @@ def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     return I.unique_violations(load_schema_tables(spark, root))
 
 
+UNIQUE_VIOLATIONS_SQL = """
+SELECT 'departments' AS table_name, 'code' AS key_columns, upper(rtrim(code)) AS key_value,
+       count(*) AS n_rows
+FROM departments WHERE code IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'employees', 'pf', upper(rtrim(pf)), count(*)
+FROM employees WHERE pf IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'employees', 'id_number', upper(rtrim(id_number)), count(*)
+FROM employees WHERE id_number IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'attendance_logs', 'id', CAST(id AS VARCHAR), count(*)
+FROM attendance_logs WHERE id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'attendance_logs', 'pf,date_only', upper(rtrim(pf)) || '|' || strftime(date_only, '%Y-%m-%d'),
+       count(*)
+FROM attendance_logs WHERE pf IS NOT NULL AND date_only IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'masters', 'id', CAST(id AS VARCHAR), count(*)
+FROM masters WHERE id IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'masters', 'username', upper(rtrim(username)), count(*)
+FROM masters WHERE username IS NOT NULL GROUP BY 3 HAVING count(*) > 1
+"""
+
+
 def column_violations(spark: SparkSession, root: str) -> DataFrame:
     """NOT NULL and maximum length violations."""
     return I.column_violations(load_schema_tables(spark, root))

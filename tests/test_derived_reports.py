@@ -119,3 +119,25 @@ def test_failed_logins(spark, sf001):
     got = {r.username_folded: (r.n_failed, r.first_ts, r.last_ts, r.known)
            for r in admin.failed_logins_by_account(spark, sf001).collect()}
     assert got == want
+
+
+def test_arrival_quantiles_within_rank_bounds(spark, sf001):
+    emp = {brute.fold(e["pf"]): e for e in rows(sf001, "employees")}
+    deps = {brute.fold(d["code"]): d["code"] for d in rows(sf001, "departments")}
+    xs = collections.defaultdict(list)
+    for r in rows(sf001, "attendance_logs"):
+        e = emp.get(brute.fold(r["pf"]))
+        code = deps.get(brute.fold(e["department_code"])) if e else None
+        if code is not None:
+            t = r["arrival_time"]
+            xs[code].append(t.hour * 3600 + t.minute * 60 + t.second + t.microsecond / 1e6)
+    got = reports.approx_arrival_quantiles(spark, sf001).collect()
+    assert {r.code for r in got} == set(xs)
+    for r in got:
+        vals = sorted(xs[r.code])
+        n = len(vals)
+        assert r.n_rows == n
+        for q, v in [(0.5, r.p50_s), (0.9, r.p90_s)]:
+            lo = sum(1 for x in vals if x < v - 1e-6)
+            hi = sum(1 for x in vals if x <= v + 1e-6)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1

@@ -25,6 +25,7 @@ CASES = {
     "department_headcount": (reports.department_headcount, reports.DEPARTMENT_HEADCOUNT_SQL),
     "on_site_roll_call": (reports.on_site_roll_call, reports.ON_SITE_ROLL_CALL_SQL),
     "orphan_rows": (schema_checks.orphan_rows, schema_checks.ORPHAN_ROWS_SQL),
+    "unique_violations": (schema_checks.unique_violations, schema_checks.UNIQUE_VIOLATIONS_SQL),
     "dedupe_attendance_logs": (schema_checks.dedupe_attendance_logs,
                                schema_checks.DEDUPE_ATTENDANCE_LOGS_SQL),
     "cascade_delete_department": (schema_checks.cascade_delete_department,
@@ -73,3 +74,24 @@ def test_matches_reference_sql(spark, duck, name):
     got = job(spark, root).collect()
     want = con.execute(sql).fetchall()
     assert rowset(got) == rowset(want)
+
+
+def test_export_file_is_latest_first(spark, sf001, tmp_path):
+    import csv
+    import datetime as dt
+    reports.attendance_export(spark, sf001, run_ts=dt.datetime(2026, 3, 30, 12, 0, 1),
+                              out_dir=str(tmp_path))
+    path = tmp_path / "attendance_report_2026-03-30_12-00-01.csv"
+    with open(path, newline="", encoding="utf-8") as f:
+        rows = list(csv.reader(f))
+    assert rows[0] == ["Name", "Pf", "Department Code", "Department", "Arrival", "Checkout"]
+    arrivals = [r[4] for r in rows[1:]]
+    assert arrivals == sorted(arrivals, reverse=True)
+    assert len(arrivals) == reports.attendance_export(spark, sf001, out_dir=str(tmp_path / "b")).count()
+
+
+def test_account_list_is_newest_first(spark, sf001):
+    created = [r.created_at for r in admin.list_accounts(spark, sf001).collect()]
+    known = [c for c in created if c is not None]
+    assert known == sorted(known, reverse=True)
+    assert created[len(known):] == [None] * (len(created) - len(known))
