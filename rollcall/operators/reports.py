@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import datetime_text, days_label, fold, is_casual, seconds_of_day
@@ -204,3 +204,38 @@ def on_site(logs: DataFrame, employees: DataFrame, departments: DataFrame, day)
             .join(dep, "_fdc", "left")
             .select(F.coalesce(F.col("_e.pf"), F.col("_log_pf")).alias("pf"),
                     F.col("_e.name").alias("name"), "department", "arrival_time"))
+
+
+def attendance_streaks(logs: DataFrame) -> DataFrame:
+    """Longest run of consecutive calendar days with a row, per folded staff number.
+
+    Gaps and islands: after reducing to distinct person-days, a day minus its
+    rank within the person is constant along a run of consecutive days. The
+    window only orders one person's distinct days, at most one row per day.
+    The longest run wins; among equally long runs the earliest.
+    """
+    days = (logs.groupBy(fold("pf").alias("_fpf"), "date_only")
+            .agg(F.min("pf").alias("_pf")))
+    rank = F.row_number().over(Window.partitionBy("_fpf").orderBy("date_only"))
+    islands = (days.withColumn("_island", F.date_sub("date_only", rank))
+               .groupBy("_fpf", "_island")
+               .agg(F.count(F.lit(1)).alias("_len"), F.min("date_only").alias("_start"),
+                    F.max("date_only").alias("_end"), F.min("_pf").alias("_pf")))
+    best = F.min(F.struct((-F.col("_len")).alias("_neg_len"), F.col("_start"), F.col("_end")))
+    return (islands.groupBy("_fpf")
+            .agg(best.alias("_b"), F.min("_pf").alias("pf"), F.sum("_len").alias("days_present"),
+                 F.count(F.lit(1)).alias("n_streaks"))
+            .select("pf", (-F.col("_b._neg_len")).cast("long").alias("longest_streak"),
+                    F.col("_b._start").alias("streak_start"), F.col("_b._end").alias("streak_end"),
+                    F.col("days_present").cast("long").alias("days_present"), "n_streaks"))
+
+
+def open_visit_rate(logs: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department and week (Monday start): rows, rows left open, and their share."""
+    linked = link_departments(logs, employees, departments,
+                              ["d_code", "date_only", "checkout_time"])
+    return (linked.groupBy(F.col("d_code").alias("code"),
+                           F.to_date(F.date_trunc("week", "date_only")).alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.count_if(F.col("checkout_time").isNull()).alias("open_visits"))
+            .withColumn("open_rate", F.col("open_visits") / F.col("visits")))

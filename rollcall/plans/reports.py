@@ -200,3 +200,41 @@ SELECT coalesce(e.pf, o.log_pf) AS pf, e.name AS name, d.name AS department, o.a
 FROM o LEFT JOIN employees e ON upper(rtrim(e.pf)) = o.k
 LEFT JOIN departments d ON upper(rtrim(d.code)) = upper(rtrim(e.department_code))
 """
+
+
+def attendance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive present days per staff number."""
+    (logs,) = load(spark, root, "attendance_logs")
+    return R.attendance_streaks(logs)
+
+
+ATTENDANCE_STREAKS_SQL = """
+WITH d AS (SELECT upper(rtrim(pf)) AS k, date_only, min(pf) AS pf
+           FROM attendance_logs GROUP BY 1, 2),
+i AS (SELECT k, pf, date_only,
+             date_only - CAST(row_number() OVER (PARTITION BY k ORDER BY date_only) AS INTEGER) AS island
+      FROM d),
+s AS (SELECT k, island, count(*) AS len, min(date_only) AS s, max(date_only) AS e FROM i GROUP BY 1, 2),
+r AS (SELECT k, len, s, e, row_number() OVER (PARTITION BY k ORDER BY len DESC, s) AS rn,
+             sum(len) OVER (PARTITION BY k) AS days, count(*) OVER (PARTITION BY k) AS n FROM s)
+SELECT (SELECT min(pf) FROM d WHERE d.k = r.k) AS pf, len AS longest_streak, s AS streak_start,
+       e AS streak_end, CAST(days AS BIGINT) AS days_present, n AS n_streaks
+FROM r WHERE rn = 1
+"""
+
+
+def department_open_visit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of visits left open per department."""
+    logs, employees, departments = load(spark, root, "attendance_logs", "employees", "departments")
+    return R.open_visit_rate(logs, employees, departments)
+
+
+DEPARTMENT_OPEN_VISIT_RATE_SQL = """
+SELECT d.code AS code, CAST(date_trunc('week', l.date_only) AS DATE) AS week_start,
+       count(*) AS visits, count(*) FILTER (WHERE l.checkout_time IS NULL) AS open_visits,
+       count(*) FILTER (WHERE l.checkout_time IS NULL) / count(*) AS open_rate
+FROM attendance_logs l
+JOIN employees e ON upper(rtrim(l.pf)) = upper(rtrim(e.pf))
+JOIN departments d ON upper(rtrim(e.department_code)) = upper(rtrim(d.code))
+GROUP BY 1, 2
+"""

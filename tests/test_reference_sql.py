@@ -24,6 +24,9 @@ CASES = {
                                     reports.EMPLOYEE_ATTENDANCE_SUMMARY_SQL),
     "department_headcount": (reports.department_headcount, reports.DEPARTMENT_HEADCOUNT_SQL),
     "on_site_roll_call": (reports.on_site_roll_call, reports.ON_SITE_ROLL_CALL_SQL),
+    "attendance_streaks": (reports.attendance_streaks, reports.ATTENDANCE_STREAKS_SQL),
+    "department_open_visit_rate": (reports.department_open_visit_rate,
+                                   reports.DEPARTMENT_OPEN_VISIT_RATE_SQL),
     "orphan_rows": (schema_checks.orphan_rows, schema_checks.ORPHAN_ROWS_SQL),
     "unique_violations": (schema_checks.unique_violations, schema_checks.UNIQUE_VIOLATIONS_SQL),
     "dedupe_attendance_logs": (schema_checks.dedupe_attendance_logs,
