@@ -63,15 +63,51 @@ def token_in_window(ts_col: str, token_col: str, secret: str = DEFAULT_SECRET,
     return F.coalesce(tok.isin(*codes), F.lit(False))
 
 
-def admit(decoded: DataFrame, lookup: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
+def scan_steps(raw: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """Distinct token steps of a scan table: a one-column read and a hash aggregation."""
+    return raw.select(token_step(ts_col).alias("_step")).distinct()
+
+
+def with_token_check(scans: DataFrame, secret: str = DEFAULT_SECRET, window: int = 1,
+                     ts_col: str = "ts", token_col: str = "token",
+                     steps: DataFrame | None = None) -> DataFrame:
+    """Add ``_token_ok``: the token is the code of the scan's step or a neighbour step.
+
+    Codes are computed once per distinct step that occurs in the scans, not per
+    scan: the steps table has at most one row per 45 seconds of the covered
+    time, whatever the scan volume, and the check is an equi-join on
+    ``(step, token)``. Adaptive execution broadcasts the codes table when its
+    measured size is small and falls back to a shuffle join otherwise.
+    ``steps`` may be any superset of the scans' steps (for instance
+    ``scan_steps`` of the raw table, which avoids re-deriving ``scans``).
+    """
+    key = decode_secret(secret)
+    keyed = scans.withColumn("_step", token_step(ts_col))
+    if steps is None:
+        steps = keyed.select("_step").distinct()
+    spread = F.sequence(F.col("_step") - window, F.col("_step") + window)
+    # Each needed step's code is computed once; the small step table is spread
+    # over the default parallelism so the HMACs do not run in a single task.
+    code_steps = (steps.select(F.explode(spread).alias("_step")).distinct()
+                  .repartition(scans.sparkSession.sparkContext.defaultParallelism))
+    codes = code_steps.select("_step", totp_token("_step", key).alias("_code"))
+    offers = (codes.select(F.explode(spread).alias("_offer_step"), "_code")
+              .distinct().withColumn("_token_ok", F.lit(True)))
+    return (keyed.join(offers, (keyed["_step"] == offers["_offer_step"])
+                       & (keyed[token_col] == offers["_code"]), "left")
+            .drop("_offer_step", "_code", "_step")
+            .withColumn("_token_ok", F.coalesce(F.col("_token_ok"), F.lit(False))))
+
+
+def admit(decoded: DataFrame, lookup: DataFrame, secret: str = DEFAULT_SECRET,
+          steps: DataFrame | None = None) -> DataFrame:
     """Admission decision per scan.
 
     Input: decoded distinct scans (``scan_id, ts, staff_id, token, confirm,
     reason``). Output adds ``pf, name, date_only, reject``; ``reject`` is the
     first failed check or null, and pf/name are set only for admitted scans.
     """
-    checked = decoded.withColumn(
-        "_token_ok", F.when(F.col("reason").isNull(), token_in_window("ts", "token", secret)))
+    checked = with_token_check(decoded, secret, steps=steps)
     lk = lookup.select(F.col("staff_id").alias("_sid"), F.col("pf").alias("_pf"),
                        F.col("name").alias("_name"), "n_employees")
     joined = checked.join(lk, checked["staff_id"] == lk["_sid"], "left")

@@ -58,8 +58,9 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def admitted_scans(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Every distinct scan with its admission decision."""
-    (employees,) = load(spark, root, "employees")
-    return A.admit(decoded_scans(spark, root), A.staff_lookup(employees), secret)
+    employees, raw = load(spark, root, "employees", "scans")
+    return A.admit(decoded_scans(spark, root), A.staff_lookup(employees), secret,
+                   steps=A.scan_steps(raw))
 
 
 def scan_admission(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
@@ -246,9 +247,9 @@ def unknown_staff_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def token_failures_by_staff(spark: SparkSession, root: str) -> DataFrame:
     """Token rejections per uniquely identified employee."""
-    (employees,) = load(spark, root, "employees")
+    employees, raw = load(spark, root, "employees", "scans")
     lookup = A.staff_lookup(employees)
-    adm = A.admit(decoded_scans(spark, root), lookup)
+    adm = A.admit(decoded_scans(spark, root), lookup, steps=A.scan_steps(raw))
     return feed.token_failures(adm, lookup)
 
 

@@ -85,7 +85,7 @@ def start_admission(spark: SparkSession, source: str, employees: DataFrame, out_
         fresh, days = _new_scans(spark, path, batch, batch_id)
         if not days:
             return
-        adm = A.admit(S.decode_bodies(fresh), lookup, secret)
+        adm = A.admit(S.decode_bodies(fresh), lookup, secret, steps=A.scan_steps(fresh))
         X.write_batch(adm.select("scan_id", "ts", "staff_id", "pf", "name", "date_only",
                                  "reject", "day"), path, batch_id)
 
@@ -120,7 +120,7 @@ def start_daily_presence(spark: SparkSession, source: str, employees: DataFrame,
         if not days:
             return
         X.write_batch(fresh.select("scan_id", "day"), seen, batch_id)
-        adm = A.admit(S.decode_bodies(fresh), lookup)
+        adm = A.admit(S.decode_bodies(fresh), lookup, steps=A.scan_steps(fresh))
         new_days = (adm.where(F.col("reject").isNull())
                     .select(F.col("date_only").alias("day"), "pf").distinct())
         earlier = X.earlier_rows(spark, pdays, batch_id, days)
@@ -152,10 +152,10 @@ def start_gate_load(spark: SparkSession, source: str, out_dir: str,
         if not days:
             return
         X.write_batch(fresh.select("scan_id", "day"), seen, batch_id)
-        decoded = S.decode_bodies(fresh)
-        checked = decoded.withColumn(
+        checked = A.with_token_check(S.decode_bodies(fresh), secret,
+                                     steps=A.scan_steps(fresh)).withColumn(
             "reject", F.when(F.col("reason").isNotNull(), "invalid_request")
-            .when(~A.token_in_window("ts", "token", secret), "invalid_token"))
+            .when(~F.col("_token_ok"), "invalid_token"))
         X.write_batch(feed.gate_load(checked).withColumn("day", F.to_date("step_start")),
                       incr, batch_id)
 

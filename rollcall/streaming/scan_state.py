@@ -52,7 +52,8 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
     earlier = X.earlier_rows(spark, received_path, batch_id, days)
     if earlier is not None:
         fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
-    adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret)
+    adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret,
+                  steps=A.scan_steps(fresh))
     X.write_batch(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
                              "confirm", "reject", "day"), received_path, batch_id)
     received = (spark.read.parquet(received_path)
