@@ -146,7 +146,9 @@ def run_process_scans(spark: SparkSession, root: str, out_dir: str | None = None
     adm = write_admission(spark, root, f"{target}/admission", secret)
     every, _ = label_admitted(adm, logs)
     paths = {"outcomes": f"{target}/scan_outcomes", "logs": f"{target}/attendance_logs"}
-    write_table(every, paths["outcomes"], ["date_only"])
+    # Sorted by day inside each file: day filters skip row groups by their
+    # min/max statistics without one small file per day and task.
+    write_table(every.sortWithinPartitions("date_only"), paths["outcomes"])
     written = spark.read.parquet(paths["outcomes"])
     write_table(O.next_logs(logs, written.where(F.col("pf").isNotNull())), paths["logs"],
                 ["date_only"])
