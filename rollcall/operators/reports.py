@@ -39,10 +39,17 @@ def with_staff_category(employees: DataFrame) -> DataFrame:
 
 
 def days_present(logs: DataFrame, start, end) -> DataFrame:
-    """Rows per person in a date range, with the report's day label."""
-    return (in_date_range(logs, start, end)
-            .groupBy(fold("pf").alias("_fpf"))
-            .agg(F.min("pf").alias("pf"), F.count(F.lit(1)).alias("days_present"))
+    """Rows per person in a date range, with the report's day label.
+
+    Rows are first counted per stored spelling (a hash aggregation over the
+    whole range); choosing the smallest spelling per folded person then runs
+    over those few counts only.
+    """
+    per_spelling = (in_date_range(logs, start, end)
+                    .groupBy(fold("pf").alias("_fpf"), "pf")
+                    .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_spelling.groupBy("_fpf")
+            .agg(F.min("pf").alias("pf"), F.sum("_n").cast("long").alias("days_present"))
             .select("pf", "days_present", days_label("days_present").alias("days_label")))
 
 
