@@ -28,13 +28,16 @@ def distinct_events(activity: DataFrame) -> DataFrame:
     return activity.dropDuplicates(["event_id"])
 
 
-def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = False) -> DataFrame:
+def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = False,
+                initial: DataFrame | None = None) -> DataFrame:
     """Add, per browser, the maximum of each value over earlier events (or up to this one).
 
     ``ev`` needs ``client_id``, ``_day``, ``ts`` and ``event_id``. Inside a day a
     window partitioned by (browser, day) supplies the running maximum; the
     maximum of all earlier days comes from a per-day summary, whose window per
-    browser has one row per active day.
+    browser has one row per active day. ``initial`` (``client_id`` and one
+    column per value name) carries maxima of events that precede ``ev``
+    entirely, for resuming from stored summaries.
     """
     end = 0 if inclusive else -1
     in_day = (Window.partitionBy("client_id", "_day").orderBy("ts", "event_id")
@@ -45,6 +48,11 @@ def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = Fals
         *[F.max(v).alias(f"{n}_day") for n, v in values.items()])
     carry = summary.select("client_id", "_day", *[
         F.max(f"{n}_day").over(earlier_days).alias(f"{n}_carry") for n in values])
+    if initial is not None:
+        start = initial.select("client_id", *[F.col(n).alias(f"{n}_init") for n in values])
+        carry = carry.join(start, "client_id", "left").select(
+            "client_id", "_day",
+            *[F.greatest(f"{n}_carry", f"{n}_init").alias(f"{n}_carry") for n in values])
     ev = ev.select("*", *[F.max(v).over(in_day).alias(f"{n}_in") for n, v in values.items()])
     ev = ev.join(carry, ["client_id", "_day"], "left")
     for n in values:
@@ -52,65 +60,115 @@ def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = Fals
     return ev
 
 
-def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
-    """Status of every distinct administrator event.
+# Per-day maxima a browser's later days need to resume the session rules.
+OUTCOME_CARRIES = ["_prev_active", "_term", "_login"]
+# Per-day maxima a browser's later days need to resume gap sessions.
+GAP_CARRIES = ["_prev", "_session"]
 
-    The last activity before an event is the latest earlier login or request
-    (a login opens a segment and is itself an activity, so this never reaches
-    into an earlier session). A request is ``session_expired`` when its gap to
-    that activity exceeds the timeout and the session was still open; the
-    session is open when the latest earlier login comes after the latest
-    earlier terminator (a logout or an expiring request).
+
+def keyed_events(events: DataFrame) -> DataFrame:
+    """Browser events with their day and ``(ts, event_id)`` order key."""
+    return (events.where(F.col("client_id").isNotNull())
+            .withColumn("_day", F.to_date("ts"))
+            .withColumn("_key", F.struct("ts", "event_id")))
+
+
+def label_events(ev: DataFrame, timeout_s: int = 900,
+                 initial: DataFrame | None = None) -> DataFrame:
+    """Session status of browser events, optionally resuming from earlier carries.
+
+    Returns ``event_id, client_id, ts, status, _day`` and the per-event values
+    whose per-day maxima resume the rules later (``OUTCOME_CARRIES``).
     """
-    events = distinct_events(activity).select("event_id", "client_id", "ts", "action")
     act = F.col("action")
-    by_action = (F.when(act == "login", "logged_in").when(act == "logout", "logged_out")
-                 .when(act == "login_failed", "login_failed"))
-    # Events without a browser belong to no session and need no ordering.
-    anonymous = (events.where(F.col("client_id").isNull())
-                 .select("event_id", "client_id", "ts",
-                         F.when(act == "request", "not_logged_in").otherwise(by_action)
-                         .alias("status")))
-    ev = (events.where(F.col("client_id").isNotNull())
-          .withColumn("_day", F.to_date("ts"))
-          .withColumn("_key", F.struct("ts", "event_id")))
-    ev = running_max(ev, {"_prev_active": F.when(act.isin("login", "request"), F.col("ts"))})
+    active = F.when(act.isin("login", "request"), F.col("ts"))
+    ev = running_max(ev.withColumn("_active_v", active), {"_prev_active": F.col("_active_v")},
+                     initial=initial)
     ev = ev.withColumn("_idle", F.coalesce(idle_exceeded("ts", "_prev_active", timeout_s),
                                            F.lit(False)))
     ends = (act == "logout") | ((act == "request") & F.col("_idle"))
-    ev = running_max(ev, {"_term": F.when(ends, F.col("_key")),
-                          "_login": F.when(act == "login", F.col("_key"))})
+    ev = (ev.withColumn("_term_v", F.when(ends, F.col("_key")))
+          .withColumn("_login_v", F.when(act == "login", F.col("_key"))))
+    ev = running_max(ev, {"_term": F.col("_term_v"), "_login": F.col("_login_v")},
+                     initial=initial)
     closed = F.col("_login").isNull() | (F.coalesce(F.col("_term") > F.col("_login"), F.lit(False)))
     request_status = (F.when(closed, "not_logged_in")
                       .when(F.col("_idle"), "session_expired")
                       .otherwise("ok"))
+    by_action = (F.when(act == "login", "logged_in").when(act == "logout", "logged_out")
+                 .when(act == "login_failed", "login_failed"))
     status = F.when(act == "request", request_status).otherwise(by_action)
-    return ev.select("event_id", "client_id", "ts", status.alias("status")).unionByName(anonymous)
+    return ev.select("event_id", "client_id", "ts", status.alias("status"), "_day",
+                     F.col("_active_v").alias("_prev_active"), F.col("_term_v").alias("_term"),
+                     F.col("_login_v").alias("_login"))
 
 
-def activity_sessions(activity: DataFrame, gap_s: int = 900) -> DataFrame:
-    """Gap sessions per browser: an event within ``gap_s`` seconds of the previous one joins it.
+def anonymous_outcomes(events: DataFrame) -> DataFrame:
+    """Events without a browser belong to no session and need no ordering."""
+    act = F.col("action")
+    status = (F.when(act == "request", "not_logged_in").when(act == "login", "logged_in")
+              .when(act == "logout", "logged_out").when(act == "login_failed", "login_failed"))
+    return (events.where(F.col("client_id").isNull())
+            .select("event_id", "client_id", "ts", status.alias("status")))
+
+
+def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Status of every distinct administrator event.
+
+    The last activity before an event is the latest earlier login or request
+    (a login opens a segment and is itself an activity, so this never reaches
+    into an earlier session). A request is ``session_expired`` when its gap to
+    that activity exceeds the timeout and the session was still open; the
+    session is open when the latest earlier login comes after the latest
+    earlier terminator (a logout or an expiring request).
+    """
+    events = distinct_events(activity).select("event_id", "client_id", "ts", "action")
+    labelled = label_events(keyed_events(events), timeout_s)
+    return (labelled.select("event_id", "client_id", "ts", "status")
+            .unionByName(anonymous_outcomes(events)))
+
+
+def gap_session_parts(ev: DataFrame, gap_s: int = 900,
+                      initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(per browser-day pieces of each gap session, per browser-day carries).
 
     An event starts a session when the latest earlier event of its browser is
     more than ``gap_s`` seconds before it; its session is the latest start at
-    or before it. Sessions are then a partially aggregated group-by.
+    or before it. Pieces are ``(client_id, _day, _session, first, last, n)``.
     """
-    ev = (distinct_events(activity).where(F.col("client_id").isNotNull())
-          .select("event_id", "client_id", "ts")
-          .withColumn("_day", F.to_date("ts"))
-          .withColumn("_key", F.struct("ts", "event_id")))
-    ev = running_max(ev, {"_prev": F.col("ts")})
+    ev = running_max(ev, {"_prev": F.col("ts")}, initial=initial)
     starts = F.col("_prev").isNull() | idle_exceeded("ts", "_prev", gap_s)
     ev = ev.withColumn("_start", F.when(starts, F.col("_key")))
-    ev = running_max(ev, {"_session": F.col("_start")}, inclusive=True)
-    return (ev.groupBy("client_id", "_session")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_event"),
-                 F.count(F.lit(1)).alias("n_events"))
+    ev = running_max(ev, {"_session": F.col("_start")}, inclusive=True, initial=initial)
+    pieces = (ev.groupBy("client_id", "_day", "_session")
+              .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
+                   F.count(F.lit(1)).alias("_n")))
+    carries = (ev.groupBy("client_id", "_day")
+               .agg(F.max("ts").alias("_prev"), F.max("_start").alias("_session")))
+    return pieces, carries
+
+
+def sessions_from_parts(pieces: DataFrame, gap_s: int = 900) -> DataFrame:
+    """Merge per-day pieces into whole sessions."""
+    return (pieces.groupBy("client_id", "_session")
+            .agg(F.min("_first").alias("session_start"), F.max("_last").alias("last_event"),
+                 F.sum("_n").cast("long").alias("n_events"))
             .select("client_id", "session_start", "last_event",
                     (F.col("last_event") + F.make_dt_interval(secs=F.lit(gap_s)))
                     .alias("session_end"), "n_events"))
 
 
+def activity_sessions(activity: DataFrame, gap_s: int = 900) -> DataFrame:
+    """Gap sessions per browser: an event within ``gap_s`` seconds of the previous one joins it.
+
+    Sessions are built per browser-day (see ``gap_session_parts``) and merged
+    with a partially aggregated group-by.
+    """
+    ev = keyed_events(distinct_events(activity).select("event_id", "client_id", "ts"))
+    pieces, _ = gap_session_parts(ev, gap_s)
+    return sessions_from_parts(pieces, gap_s)
+
+
 def route_usage(activity: DataFrame) -> DataFrame:
     """Page requests per day and path with distinct browsers."""
     req = distinct_events(activity).where(F.col("action") == "request")

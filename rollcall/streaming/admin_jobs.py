@@ -1,10 +1,13 @@
 """Streaming jobs over administrator activity.
 
 Session rules are sequential per browser, and events may arrive out of
-order. Each micro-batch stores its new distinct events, then recomputes the
-outcomes (or activity sessions) of the browsers it touched from all their
-stored events and writes them under its batch id. The current answer for a
-browser is its latest batch; events without a browser are final at once.
+order. Each micro-batch stores its new distinct events; then, for every
+browser it touched, it recomputes the days from the earliest day that got a
+new event onwards. The rules resume from per-(browser, day) carries stored
+by earlier batches, so a batch reads only summaries of older days, not their
+events. Results are written per (browser, day) under the batch id, and the
+current answer for a browser-day is its latest batch; events without a
+browser are final at once.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ def activity_stream(spark: SparkSession, source: str, max_files: int | None = No
 
 
 def _store_new_events(spark, out_dir, batch, batch_id):
+    """Store a batch's new events; return (events to recompute, touched browsers, anonymous)."""
     events_path = f"{out_dir}/events"
     fresh = SE.distinct_events(batch).withColumn("day", F.to_date("ts"))
     days = X.as_dates(X.touched_values(fresh, "day"))
@@ -39,10 +43,32 @@ def _store_new_events(spark, out_dir, batch, batch_id):
     X.write_batch(fresh, events_path, batch_id)
     stored = spark.read.parquet(events_path).where(F.col("batch_id") <= batch_id)
     mine = stored.where(F.col("batch_id") == batch_id)
-    touched = mine.where(F.col("client_id").isNotNull()).select("client_id").distinct()
-    history = stored.join(touched, "client_id", "left_semi").drop("batch_id", "day")
+    touched = (mine.where(F.col("client_id").isNotNull())
+               .groupBy("client_id").agg(F.min("day").alias("_from")))
+    redo = (stored.where(F.col("day") >= min(days)).join(touched, "client_id")
+            .where(F.col("day") >= F.col("_from")).drop("batch_id", "day", "_from"))
     anonymous = mine.where(F.col("client_id").isNull()).drop("batch_id", "day")
-    return history, anonymous
+    return redo, touched, anonymous, days
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Rows of the latest batch for each (browser, day)."""
+    latest = rows.groupBy("client_id", "day").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["client_id", "day", "batch_id"], "left_semi")
+
+
+def _initial_carries(spark, path, touched, batch_id, names, days):
+    """Maxima of the stored per-day carries before each touched browser's first redone day."""
+    if not X.exists(spark, path):
+        return None
+    rows = (spark.read.parquet(path)
+            .where((F.col("batch_id") < batch_id) & (F.col("day") < max(days)))
+            .join(touched, "client_id").where(F.col("day") < F.col("_from")).drop("_from"))
+    return _latest(rows).groupBy("client_id").agg(*[F.max(n).alias(n) for n in names])
+
+
+def _write_per_day(df: DataFrame, path: str, batch_id: int) -> None:
+    X.write_batch(df.withColumnRenamed("_day", "day"), path, batch_id)
 
 
 def _start(spark, source, out_dir, handle, available_now, interval, max_files):
@@ -60,22 +86,6 @@ def _start(spark, source, out_dir, handle, available_now, interval, max_files):
     return writer.start()
 
 
-def _write_versions(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def latest_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of each browser's latest batch (events without a browser are kept as written)."""
-    rows = spark.read.parquet(path)
-    keyed = rows.where(F.col("client_id").isNotNull())
-    latest = keyed.groupBy("client_id").agg(F.max("batch_id").alias("batch_id"))
-    return (keyed.join(latest, ["client_id", "batch_id"], "left_semi")
-            .unionByName(rows.where(F.col("client_id").isNull()))
-            .drop("batch_id"))
-
-
 def start_session_outcomes(spark: SparkSession, source: str, out_dir: str,
                            timeout_s: int = 900, available_now: bool = False,
                            interval: str | None = None,
@@ -85,32 +95,52 @@ def start_session_outcomes(spark: SparkSession, source: str, out_dir: str,
         got = _store_new_events(spark, out_dir, batch, batch_id)
         if got is None:
             return
-        history, anonymous = got
-        labelled = SE.session_outcomes(history.unionByName(anonymous), timeout_s)
-        _write_versions(labelled, f"{out_dir}/outcomes", batch_id)
+        redo, touched, anonymous, days = got
+        initial = _initial_carries(spark, f"{out_dir}/carries", touched, batch_id,
+                                   SE.OUTCOME_CARRIES, days)
+        labelled = SE.label_events(SE.keyed_events(redo), timeout_s, initial).persist()
+        _write_per_day(labelled.select("event_id", "client_id", "ts", "status", "_day")
+                       .unionByName(SE.anonymous_outcomes(anonymous)
+                                    .withColumn("_day", F.to_date("ts"))),
+                       f"{out_dir}/outcomes", batch_id)
+        _write_per_day(labelled.groupBy("client_id", "_day")
+                       .agg(*[F.max(n).alias(n) for n in SE.OUTCOME_CARRIES]),
+                       f"{out_dir}/carries", batch_id)
+        labelled.unpersist()
 
     return _start(spark, source, out_dir, handle, available_now, interval, max_files)
 
 
 def read_session_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark, f"{out_dir}/outcomes").select(
-        "event_id", "client_id", "ts", "status")
+    rows = spark.read.parquet(f"{out_dir}/outcomes")
+    return (_latest(rows.where(F.col("client_id").isNotNull()))
+            .unionByName(rows.where(F.col("client_id").isNull()))
+            .select("event_id", "client_id", "ts", "status"))
 
 
 def start_admin_sessions(spark: SparkSession, source: str, out_dir: str, gap_s: int = 900,
                          available_now: bool = False, interval: str | None = None,
                          max_files: int | None = None) -> StreamingQuery:
-    """Activity sessions per browser, kept current as events arrive."""
+    """Activity sessions per browser, kept current as events arrive.
+
+    Each browser-day stores the pieces of the sessions it holds; a session
+    that spans days is the merge of its pieces.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         got = _store_new_events(spark, out_dir, batch, batch_id)
         if got is None:
             return
-        history, _ = got
-        _write_versions(SE.activity_sessions(history, gap_s), f"{out_dir}/sessions", batch_id)
+        redo, touched, _, days = got
+        initial = _initial_carries(spark, f"{out_dir}/carries", touched, batch_id,
+                                   SE.GAP_CARRIES, days)
+        pieces, carries = SE.gap_session_parts(SE.keyed_events(redo), gap_s, initial)
+        _write_per_day(pieces, f"{out_dir}/pieces", batch_id)
+        _write_per_day(carries, f"{out_dir}/carries", batch_id)
 
     return _start(spark, source, out_dir, handle, available_now, interval, max_files)
 
 
-def read_admin_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_versions(spark, f"{out_dir}/sessions").select(
+def read_admin_sessions(spark: SparkSession, out_dir: str, gap_s: int = 900) -> DataFrame:
+    pieces = _latest(spark.read.parquet(f"{out_dir}/pieces"))
+    return SE.sessions_from_parts(pieces, gap_s).select(
         "client_id", "session_start", "last_event", "session_end", "n_events")

@@ -116,3 +116,31 @@ def test_incremental_runs_with_a_failed_run_equal_batch(spark, small, tmp_path):
     assert sorted(scan_state.read_outcomes(spark, state).collect()) == before
     want = {r.scan_id: r.status for r in gate.process_scans(spark, small).collect()}
     assert {r.scan_id: r.status for r in before} == want
+
+
+def test_admin_streams_with_events_late_by_days(spark, tmp_path):
+    import random
+
+    from rollcall import schemas
+    from rollcall.operators import sessions
+    from tests.test_sessions_random import generated_activity
+
+    rows = generated_activity(7, n=500)
+    random.Random(3).shuffle(rows)
+    source = str(tmp_path / "source")
+    chunks = []
+    for i in range(6):
+        part = rows[i::6]
+        path = str(tmp_path / "chunks" / f"part{i:03d}")
+        spark.createDataFrame(part, schemas.ADMIN_ACTIVITY).coalesce(1).write.parquet(path)
+        chunks.append(path)
+    so, se = str(tmp_path / "so"), str(tmp_path / "se")
+    run_in_two_sessions(lambda now: admin_jobs.start_session_outcomes(
+        spark, source, so, available_now=now, max_files=1), chunks, source)
+    run_in_two_sessions(lambda now: admin_jobs.start_admin_sessions(
+        spark, source, se, available_now=now, max_files=1), chunks, source)
+    batch = spark.createDataFrame(rows, schemas.ADMIN_ACTIVITY)
+    assert sorted(admin_jobs.read_session_outcomes(spark, so).collect()) == sorted(
+        sessions.session_outcomes(batch).collect())
+    assert sorted(admin_jobs.read_admin_sessions(spark, se).collect()) == sorted(
+        sessions.activity_sessions(batch).collect())
