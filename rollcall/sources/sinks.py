@@ -48,9 +48,10 @@ def write_csv_report(df: DataFrame, out_dir: str, run_ts: dt.datetime,
     Executors write ordered part files in parallel (row order of ``df`` is kept
     across parts because a sorted DataFrame is range partitioned). With
     ``single_file`` the parts are then joined into one named file: on file
-    systems that support it this is a metadata-only concatenation, elsewhere
-    the bytes are streamed once through the Spark driver. The header row is
-    always written, also for an empty report.
+    systems that support it (HDFS) this is a metadata-only concatenation,
+    elsewhere the bytes are streamed once through the Spark driver with
+    constant memory. The header row is always written, also for an empty
+    report.
     """
     spark = df.sparkSession
     name = report_name(run_ts)
@@ -63,20 +64,46 @@ def write_csv_report(df: DataFrame, out_dir: str, run_ts: dt.datetime,
     statuses = sorted((s for s in fs.listStatus(parts_path)
                        if s.getPath().getName().startswith("part-")),
                       key=lambda s: s.getPath().getName())
-    target = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")
-    out = fs.create(target, True)
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/{name}")
+    header_bytes = bytearray(_csv_header(columns).encode("utf-8"))
+    parts = [st.getPath() for st in statuses if st.getLen() > 0]
+    _write_bytes(fs, target, header_bytes)
+    if parts and not _concat(spark, fs, target, parts):
+        out = fs.create(target, True)
+        try:
+            out.write(header_bytes)
+            for part in parts:
+                stream = fs.open(part)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
+                finally:
+                    stream.close()
+        finally:
+            out.close()
+    fs.delete(parts_path, True)
+    return f"{out_dir.rstrip('/')}/{name}"
+
+
+def _write_bytes(fs, path, data: bytearray) -> None:
+    out = fs.create(path, True)
     try:
-        out.write(bytearray(_csv_header(columns).encode("utf-8")))
-        for status in statuses:
-            stream = fs.open(status.getPath())
-            try:
-                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
-            finally:
-                stream.close()
+        out.write(data)
     finally:
         out.close()
-    fs.delete(parts_path, True)
-    return f"{out_dir.rstrip('/')}/{name}"
+
+
+def _concat(spark, fs, target, parts) -> bool:
+    """Join part files onto ``target`` without copying, where the file system can."""
+    gateway = spark.sparkContext._gateway
+    array = gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(parts))
+    for i, part in enumerate(parts):
+        array[i] = part
+    try:
+        fs.concat(target, array)
+        return True
+    except Exception:
+        return False
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
