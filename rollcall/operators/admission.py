@@ -53,16 +53,6 @@ def ambiguous_ids(employees: DataFrame) -> DataFrame:
             .where(F.col("n_employees") > 1))
 
 
-def token_in_window(ts_col: str, token_col: str, secret: str = DEFAULT_SECRET,
-                    window: int = 1):
-    """True when the token equals the code of the scan's step or a neighbour step."""
-    key = decode_secret(secret)
-    step = token_step(ts_col)
-    codes = [totp_token(step + d, key) for d in range(-window, window + 1)]
-    tok = F.col(token_col)
-    return F.coalesce(tok.isin(*codes), F.lit(False))
-
-
 def scan_steps(raw: DataFrame, ts_col: str = "ts") -> DataFrame:
     """Distinct token steps of a scan table: a one-column read and a hash aggregation."""
     return raw.select(token_step(ts_col).alias("_step")).distinct()

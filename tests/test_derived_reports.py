@@ -141,3 +141,17 @@ def test_arrival_quantiles_within_rank_bounds(spark, sf001):
             lo = sum(1 for x in vals if x < v - 1e-6)
             hi = sum(1 for x in vals if x <= v + 1e-6)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_stored_schedule_check_agrees_with_secret_check(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rollcall.operators import admission as A
+
+    decoded = gate.decoded_scans(spark, sf001).where(F.col("reason").isNull())
+    schedule = gate.token_schedule(spark, sf001, out_dir=str(tmp_path / "t"))
+    by_table = {r.scan_id: r.token_ok
+                for r in A.verify_against_schedule(decoded, schedule).collect()}
+    by_secret = {r.scan_id: r._token_ok for r in A.with_token_check(decoded).collect()}
+    assert by_table == by_secret
+    assert 0 < sum(by_table.values()) < len(by_table)
