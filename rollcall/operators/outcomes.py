@@ -108,33 +108,50 @@ def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame
             .select("scan_id", "ts", "pf", "name", "date_only", "confirm", status.alias("status")))
 
 
-def next_logs(logs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The attendance table after applying labelled scans.
+def group_effects(labelled: DataFrame) -> DataFrame:
+    """Per person-day: the check-in scan (time and id) and the checkout scan time, if any."""
+    checked_in = F.col("status") == "checked_in"
+    return (labelled.groupBy("pf", "date_only")
+            .agg(F.min(F.when(checked_in, F.col("ts"))).alias("_in_ts"),
+                 F.min(F.when(checked_in, F.col("scan_id"))).alias("_in_id"),
+                 F.min(F.when(F.col("status") == "checked_out", F.col("ts"))).alias("_out")))
+
 
-    Open rows of a person-day with a ``checked_out`` scan get that scan's time
-    (whole seconds) as checkout; every other stored row, copies included, is
-    kept as is. Each person-day with a ``checked_in`` scan and no stored row
-    gets a new row whose id is the check-in scan's id, so a retry writes the
-    same ids.
+def apply_checkouts(logs: DataFrame, effects: DataFrame) -> DataFrame:
+    """Set the checkout (whole seconds) of open rows whose person-day checked out.
+
+    Rows that already have a checkout keep it, so applying twice is harmless.
     """
-    checked_in = F.col("status") == "checked_in"
-    groups = (labelled.groupBy("pf", "date_only")
-              .agg(F.min(F.when(checked_in, F.col("ts"))).alias("_in_ts"),
-                   F.min(F.when(checked_in, F.col("scan_id"))).alias("_in_id"),
-                   F.min(F.when(F.col("status") == "checked_out", F.col("ts"))).alias("_out")))
-    closes = (groups.where(F.col("_out").isNotNull())
+    closes = (effects.where(F.col("_out").isNotNull())
               .groupBy(fold("pf").alias("_fpf"), "date_only")
               .agg(F.min(F.date_trunc("second", F.col("_out"))).alias("_close")))
-    kept = (logs.withColumn("_fpf", fold("pf"))
+    return (logs.withColumn("_fpf", fold("pf"))
             .join(closes, ["_fpf", "date_only"], "left")
             .select("id", "pf", "arrival_time", "date_only",
                     F.coalesce(F.col("checkout_time"), F.col("_close")).alias("checkout_time")))
-    opened = (groups.where(F.col("_in_id").isNotNull())
-              .withColumn("_fpf", fold("pf"))
-              .join(logs.select(fold("pf").alias("_fpf"), "date_only"),
-                    ["_fpf", "date_only"], "left_anti")
-              .select(F.col("_in_id").alias("id"), "pf",
-                      F.date_trunc("second", F.col("_in_ts")).alias("arrival_time"),
-                      "date_only",
-                      F.date_trunc("second", F.col("_out")).alias("checkout_time")))
-    return kept.unionByName(opened)
+
+
+def insert_arrivals(logs: DataFrame, effects: DataFrame) -> DataFrame:
+    """New rows for person-days that checked in and have no stored row.
+
+    The new row's id is the check-in scan's id, so a retry writes the same ids.
+    """
+    return (effects.where(F.col("_in_id").isNotNull())
+            .withColumn("_fpf", fold("pf"))
+            .join(logs.select(fold("pf").alias("_fpf"), "date_only"),
+                  ["_fpf", "date_only"], "left_anti")
+            .select(F.col("_in_id").alias("id"), "pf",
+                    F.date_trunc("second", F.col("_in_ts")).alias("arrival_time"),
+                    "date_only",
+                    F.date_trunc("second", F.col("_out")).alias("checkout_time")))
+
+
+def next_logs(logs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The attendance table after applying labelled scans.
+
+    Every stored row is kept, copies included, with open rows closed by a
+    ``checked_out`` scan; each person-day with a ``checked_in`` scan and no
+    stored row gets a new row.
+    """
+    effects = group_effects(labelled)
+    return apply_checkouts(logs, effects).unionByName(insert_arrivals(logs, effects))
