@@ -28,13 +28,12 @@ def distinct_scans(raw: DataFrame) -> DataFrame:
     """One row per scan_id: copies and redeliveries collapse to the earliest arrival.
 
     The row that arrived first supplies ``ts`` and ``body``, so the result
-    does not depend on copies agreeing. Copies are rare, so a map-side partial
-    aggregation would sort every input split for almost no reduction; the rows
-    are hash-partitioned by scan_id first and aggregated once after the
-    shuffle.
+    does not depend on copies agreeing. The aggregation is partial on the map
+    side, so even a scan_id delivered millions of times reaches the shuffle
+    as one row per input split.
     """
     first = F.min_by(F.struct("ts", "body"), "ingested_at")
-    return (raw.repartition("scan_id").groupBy("scan_id")
+    return (raw.groupBy("scan_id")
             .agg(first.alias("_f"), F.min("ingested_at").alias("ingested_at"))
             .select("scan_id", F.col("_f.ts").alias("ts"), "ingested_at",
                     F.col("_f.body").alias("body")))
