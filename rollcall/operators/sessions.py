@@ -6,10 +6,10 @@ request is served and refreshes the timer. State is per browser (client_id).
 
 Both jobs reduce the sequential rules to running maxima over a browser's
 events in ``(ts, event_id)`` order. Running maxima are computed per browser
-and day with window functions, plus a carry from the browser's earlier days
-taken from a per-day summary (one row per browser and day). No window ever
+and hour with window functions, plus a carry from the browser's earlier hours
+taken from a per-hour summary (one row per browser and hour). No window ever
 spans a browser's whole history, so a browser with a third of all events is
-still spread over as many tasks as it has active days.
+still spread over as many tasks as it has active hours.
 """
 
 from __future__ import annotations
@@ -32,29 +32,30 @@ def running_max(ev: DataFrame, values: dict[str, Column], inclusive: bool = Fals
                 initial: DataFrame | None = None) -> DataFrame:
     """Add, per browser, the maximum of each value over earlier events (or up to this one).
 
-    ``ev`` needs ``client_id``, ``_day``, ``ts`` and ``event_id``. Inside a day a
-    window partitioned by (browser, day) supplies the running maximum; the
-    maximum of all earlier days comes from a per-day summary, whose window per
-    browser has one row per active day. ``initial`` (``client_id`` and one
-    column per value name) carries maxima of events that precede ``ev``
-    entirely, for resuming from stored summaries.
+    ``ev`` needs ``client_id``, ``_slot`` (the hour of ``ts``), ``ts`` and
+    ``event_id``. Inside an hour a window partitioned by (browser, hour)
+    supplies the running maximum; the maximum of all earlier hours comes from
+    a per-hour summary, whose window per browser has at most 24 rows per
+    active day. ``initial`` (``client_id`` and one column per value name)
+    carries maxima of events that precede ``ev`` entirely, for resuming from
+    stored summaries.
     """
     end = 0 if inclusive else -1
-    in_day = (Window.partitionBy("client_id", "_day").orderBy("ts", "event_id")
-              .rowsBetween(Window.unboundedPreceding, end))
-    earlier_days = (Window.partitionBy("client_id").orderBy("_day")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    summary = ev.groupBy("client_id", "_day").agg(
-        *[F.max(v).alias(f"{n}_day") for n, v in values.items()])
-    carry = summary.select("client_id", "_day", *[
-        F.max(f"{n}_day").over(earlier_days).alias(f"{n}_carry") for n in values])
+    in_slot = (Window.partitionBy("client_id", "_slot").orderBy("ts", "event_id")
+               .rowsBetween(Window.unboundedPreceding, end))
+    earlier_slots = (Window.partitionBy("client_id").orderBy("_slot")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    summary = ev.groupBy("client_id", "_slot").agg(
+        *[F.max(v).alias(f"{n}_slot") for n, v in values.items()])
+    carry = summary.select("client_id", "_slot", *[
+        F.max(f"{n}_slot").over(earlier_slots).alias(f"{n}_carry") for n in values])
     if initial is not None:
         start = initial.select("client_id", *[F.col(n).alias(f"{n}_init") for n in values])
         carry = carry.join(start, "client_id", "left").select(
-            "client_id", "_day",
+            "client_id", "_slot",
             *[F.greatest(f"{n}_carry", f"{n}_init").alias(f"{n}_carry") for n in values])
-    ev = ev.select("*", *[F.max(v).over(in_day).alias(f"{n}_in") for n, v in values.items()])
-    ev = ev.join(carry, ["client_id", "_day"], "left")
+    ev = ev.select("*", *[F.max(v).over(in_slot).alias(f"{n}_in") for n, v in values.items()])
+    ev = ev.join(carry, ["client_id", "_slot"], "left")
     for n in values:
         ev = ev.withColumn(n, F.greatest(f"{n}_in", f"{n}_carry")).drop(f"{n}_in", f"{n}_carry")
     return ev
@@ -70,6 +71,7 @@ def keyed_events(events: DataFrame) -> DataFrame:
     """Browser events with their day and ``(ts, event_id)`` order key."""
     return (events.where(F.col("client_id").isNotNull())
             .withColumn("_day", F.to_date("ts"))
+            .withColumn("_slot", F.date_trunc("hour", "ts"))
             .withColumn("_key", F.struct("ts", "event_id")))
 
 
