@@ -63,18 +63,14 @@ def stored_visits(logs: DataFrame) -> DataFrame:
                     key_scan_id(F.col("_k")).alias("_s_id"), "_s_checkout"))
 
 
-def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame:
-    """Status of each admitted scan.
+def keyed_scans(admitted: DataFrame) -> DataFrame:
+    """Admitted scans with their ``(ts, scan_id)`` order key."""
+    return admitted.select("scan_id", "ts", "pf", "name", "date_only", "confirm",
+                           order_key().alias("_key"))
 
-    ``admitted`` has ``scan_id, ts, pf, name, date_only, confirm`` with one row
-    per scan_id. ``logs`` is the stored attendance table, or None for empty
-    history. A stored row that this state machine itself created from the
-    group's first scan (its id is that scan's id and its arrival that scan's
-    time) counts as no stored row, so applying the same scans twice changes
-    nothing.
-    """
-    keyed = admitted.select("scan_id", "ts", "pf", "name", "date_only", "confirm",
-                            order_key().alias("_key"))
+
+def group_keys(keyed: DataFrame) -> DataFrame:
+    """Per person-day: first scan key, first and second confirmed scan keys."""
     first = (keyed.groupBy("pf", "date_only")
              .agg(F.min("_key").alias("_k1"),
                   F.min(F.when(F.col("confirm"), F.col("_key"))).alias("_c1")))
@@ -82,30 +78,78 @@ def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame
     second = (confirmed.join(first.select("pf", "date_only", "_c1"), ["pf", "date_only"])
               .where(F.col("_key") > F.col("_c1"))
               .groupBy("pf", "date_only").agg(F.min("_key").alias("_c2")))
-    summary = first.join(second, ["pf", "date_only"], "left")
+    return first.join(second, ["pf", "date_only"], "left")
+
+
+def merge_group_keys(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Keys of the union of two disjoint scan sets of the same person-days.
+
+    The two smallest confirmed keys of a union are among the two smallest of
+    each part, so per-person-day keys can be maintained incrementally.
+    """
+    o = old.select("pf", "date_only", F.col("_k1").alias("_k1o"), F.col("_c1").alias("_c1o"),
+                   F.col("_c2").alias("_c2o"))
+    confirmed = F.array_sort(F.array_compact(F.array("_c1", "_c2", "_c1o", "_c2o")))
+    return (new.join(o, ["pf", "date_only"], "left")
+            .select("pf", "date_only", F.least("_k1", "_k1o").alias("_k1"),
+                    F.try_element_at(confirmed, F.lit(1)).alias("_c1"),
+                    F.try_element_at(confirmed, F.lit(2)).alias("_c2")))
+
+
+def with_state(keys: DataFrame, logs: DataFrame | None) -> DataFrame:
+    """Add the stored-row state (``none``, ``open``, ``closed``) and the checkout key.
+
+    A stored row that this state machine itself created from the group's
+    first scan (its id is that scan's id and its arrival that scan's time)
+    counts as no stored row, so applying the same scans twice changes nothing.
+    """
     if logs is not None:
-        stored = stored_visits(logs)
-        summary = (summary.withColumn("_fpf", fold("pf"))
-                   .join(stored, ["_fpf", "date_only"], "left").drop("_fpf"))
+        keys = (keys.withColumn("_fpf", fold("pf"))
+                .join(stored_visits(logs), ["_fpf", "date_only"], "left").drop("_fpf"))
         own = ((F.col("_s_id") == key_scan_id(F.col("_k1")))
                & (F.col("_s_arrival") == F.date_trunc("second", key_ts(F.col("_k1")))))
         state = (F.when(F.col("_s_id").isNull() | own, "none")
                  .when(F.col("_s_checkout").isNull(), "open").otherwise("closed"))
+        keys = keys.withColumn("_state", state).drop("_s_id", "_s_arrival", "_s_checkout")
     else:
-        state = F.lit("none")
-    summary = summary.withColumn("_state", state)
+        keys = keys.withColumn("_state", F.lit("none"))
     checkout_key = (F.when(F.col("_state") == "open", F.col("_c1"))
                     .when(F.col("_c1") == F.col("_k1"), F.col("_c2"))
                     .otherwise(F.col("_c1")))
-    summary = summary.select("pf", "date_only", "_state", "_k1", checkout_key.alias("_ck"))
+    return keys.withColumn("_ck", checkout_key)
+
+
+def status_column() -> F.Column:
+    """Status of a scan from its key and its group's ``_state``, ``_k1`` and ``_ck``."""
     key, ck = F.col("_key"), F.col("_ck")
-    status = (F.when(F.col("_state") == "closed", "completed")
-              .when((F.col("_state") == "none") & (key == F.col("_k1")), "checked_in")
-              .when(ck.isNull() | (key < ck), "confirm_checkout")
-              .when(key == ck, "checked_out")
-              .otherwise("completed"))
+    return (F.when(F.col("_state") == "closed", "completed")
+            .when((F.col("_state") == "none") & (key == F.col("_k1")), "checked_in")
+            .when(ck.isNull() | (key < ck), "confirm_checkout")
+            .when(key == ck, "checked_out")
+            .otherwise("completed"))
+
+
+def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame:
+    """Status of each admitted scan.
+
+    ``admitted`` has ``scan_id, ts, pf, name, date_only, confirm`` with one row
+    per scan_id. ``logs`` is the stored attendance table, or None for empty
+    history.
+    """
+    keyed = keyed_scans(admitted)
+    summary = with_state(group_keys(keyed), logs).select("pf", "date_only", "_state", "_k1", "_ck")
     return (keyed.join(summary, ["pf", "date_only"])
-            .select("scan_id", "ts", "pf", "name", "date_only", "confirm", status.alias("status")))
+            .select("scan_id", "ts", "pf", "name", "date_only", "confirm",
+                    status_column().alias("status")))
+
+
+def effects_from_keys(keys: DataFrame) -> DataFrame:
+    """Per person-day effects (check-in scan, checkout time) from keys with state."""
+    checks_in = F.col("_state") == "none"
+    return keys.select("pf", "date_only",
+                       F.when(checks_in, key_ts(F.col("_k1"))).alias("_in_ts"),
+                       F.when(checks_in, key_scan_id(F.col("_k1"))).alias("_in_id"),
+                       F.when(F.col("_state") != "closed", key_ts(F.col("_ck"))).alias("_out"))
 
 
 def group_effects(labelled: DataFrame) -> DataFrame:
