@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
-from rollcall.streaming import admin_jobs, scan_jobs, scan_state
+from rollcall.streaming import admin_jobs, scan_groups, scan_jobs
 
 
 def table_source(root: str, name: str) -> str:
@@ -64,7 +64,7 @@ def stream_scan_outcomes(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_outcomes")
     _finish(scan_jobs.start_scan_outcomes(spark, table_source(root, "scans"), employees, logs,
                                           out, available_now=True))
-    return scan_state.read_outcomes(spark, out)
+    return scan_groups.read_outcomes(spark, out)
 
 
 def stream_session_outcomes(spark: SparkSession, root: str) -> DataFrame:

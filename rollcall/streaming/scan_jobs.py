@@ -12,7 +12,7 @@ from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.sources import scans as S
 from rollcall.streaming import exactly_once as X
-from rollcall.streaming import scan_state
+from rollcall.streaming import scan_groups
 
 
 def scan_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -176,14 +176,16 @@ def start_scan_outcomes(spark: SparkSession, source: str, employees: DataFrame,
                         max_files: int | None = None) -> StreamingQuery:
     """Run the check-in/check-out rules on the live feed, keeping outcomes and logs current.
 
-    Every micro-batch recomputes the days it touches (see ``scan_state``), so
-    late scans correct the statuses of their day and a replayed batch
-    rewrites the same partitions.
+    Each micro-batch merges its scans into per-person-day keys and relabels
+    only person-days whose keys changed (see ``scan_groups``), so late scans
+    correct the statuses they affect and a replayed batch rewrites the same
+    partitions. Read the results with ``scan_groups.read_outcomes`` and
+    ``scan_groups.read_logs``.
     """
-    scan_state.init_state(spark, state_dir, logs)
+    scan_groups.init_state(spark, state_dir, logs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scan_state.apply_increment(spark, state_dir, batch, batch_id, employees, secret)
+        scan_groups.apply_batch(spark, state_dir, batch, batch_id, employees, secret)
 
     return _start(scan_stream(spark, source, max_files), handle, f"{state_dir}/_checkpoint",
                   available_now, interval)

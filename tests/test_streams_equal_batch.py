@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import admin, gate, incremental
 from rollcall.plans.common import load
-from rollcall.streaming import admin_jobs, scan_jobs, scan_state
+from rollcall.streaming import admin_jobs, scan_groups, scan_jobs, scan_state
 
 
 def split_into_files(spark, root, name, order_col, parts, folder):
@@ -52,11 +52,11 @@ def test_scan_outcomes_stream_equals_batch(spark, small, tmp_path):
     state = str(tmp_path / "state")
     run_in_two_sessions(lambda now: scan_jobs.start_scan_outcomes(
         spark, source, employees, logs, state, available_now=now, max_files=1), chunks, source)
-    got = {r.scan_id: r.status for r in scan_state.read_outcomes(spark, state).collect()}
+    got = {r.scan_id: r.status for r in scan_groups.read_outcomes(spark, state).collect()}
     want = {r.scan_id: r.status for r in gate.process_scans(spark, small).collect()}
     assert got == want
     cols = ["pf", "arrival_time", "date_only", "checkout_time"]
-    assert sorted(scan_state.read_logs(spark, state).select(cols).collect()) == sorted(
+    assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
         gate.attendance_logs_from_scans(spark, small).select(cols).collect())
 
 
@@ -144,3 +144,55 @@ def test_admin_streams_with_events_late_by_days(spark, tmp_path):
         sessions.session_outcomes(batch).collect())
     assert sorted(admin_jobs.read_admin_sessions(spark, se).collect()) == sorted(
         sessions.activity_sessions(batch).collect())
+
+
+def test_scan_outcomes_stream_with_scans_late_by_days(spark, tmp_path):
+    import json
+    import random
+
+    from rollcall import schemas
+    from rollcall.operators.admission import DEFAULT_SECRET
+    from tests import brute
+    from tests.test_state_machine_random import generated
+
+    scans, logs = generated(11, n=900)
+    key = brute.b32(DEFAULT_SECRET)
+    rng = random.Random(5)
+    order = list(range(len(scans)))
+    rng.shuffle(order)
+    base = min(s["ts"] for s in scans)
+    raw = []
+    for rank, i in enumerate(order):
+        s = scans[i]
+        body = json.dumps({"staff_id": s["pf"].lower(), "token": brute.totp(key, brute.step_of(s["ts"])),
+                           "confirm": s["confirm"]})
+        raw.append((s["scan_id"], s["ts"], base + dt.timedelta(days=4, seconds=rank), body))
+    people = sorted({s["pf"] for s in scans})
+    employees = spark.createDataFrame([(p, None, p.lower(), None, None) for p in people],
+                                      schemas.EMPLOYEES)
+    stored = spark.createDataFrame(
+        [(r["id"], r["pf"], r["arrival_time"], r["date_only"], r["checkout_time"]) for r in logs],
+        schemas.ATTENDANCE_LOGS)
+    chunks = []
+    for b in range(8):
+        path = str(tmp_path / "chunks" / f"part{b:03d}")
+        part = sorted(raw, key=lambda r: r[2])[b::8]
+        spark.createDataFrame(part, schemas.SCANS).coalesce(1).write.parquet(path)
+        chunks.append(path)
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    run_in_two_sessions(lambda now: scan_jobs.start_scan_outcomes(
+        spark, source, employees, stored, state, available_now=now, max_files=1), chunks, source)
+    got = {r.scan_id: r.status for r in scan_groups.read_outcomes(spark, state).collect()}
+    adm = brute.admission([dict(scan_id=r[0], ts=r[1], ingested_at=r[2], body=r[3]) for r in raw],
+                          [dict(pf=p, id_number=None, name=p.lower()) for p in people],
+                          DEFAULT_SECRET)
+    assert got == brute.process(adm, logs)
+    from rollcall.operators import outcomes as O
+    labelled = O.label_scans(spark.createDataFrame(
+        [(a["scan_id"], a["ts"], a["pf"], a["name"], a["date_only"], a["confirm"])
+         for a in adm.values() if a["reject"] is None],
+        "scan_id long, ts timestamp, pf string, name string, date_only date, confirm boolean"),
+        stored)
+    cols = ["pf", "arrival_time", "date_only", "checkout_time"]
+    assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
+        O.next_logs(stored, labelled).select(cols).collect())
