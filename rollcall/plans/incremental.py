@@ -1,9 +1,9 @@
 """Scheduled incremental processing of the scan table with a bookmark.
 
 Each run takes the scans whose ``ingested_at`` lies after the bookmark of the
-last committed run and up to its own cut-off, applies them to the outcome and
-attendance tables (recomputing the days they touch), and only then commits
-a new bookmark. A run that fails before committing is simply run again: it
+last committed run and up to its own cut-off, merges them into the outcome
+and attendance tables (relabelling the person-days whose keys they change,
+see ``streaming.scan_groups``), and only then commits a new bookmark. A run that fails before committing is simply run again: it
 reuses its run number, so its writes replace those of the failed attempt.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
 from rollcall.streaming import exactly_once as X
-from rollcall.streaming import scan_state
+from rollcall.streaming import scan_groups
 
 
 def last_bookmark(spark: SparkSession, state_dir: str) -> tuple[int, dt.datetime | None]:
@@ -38,13 +38,13 @@ def run_once(spark: SparkSession, root: str, state_dir: str, cutoff: dt.datetime
              commit: bool = True) -> int:
     """Process scans ingested after the bookmark and up to ``cutoff``; return the run number."""
     scans, employees, logs = load(spark, root, "scans", "employees", "attendance_logs")
-    scan_state.init_state(spark, state_dir, logs)
+    scan_groups.init_state(spark, state_dir, logs)
     done, since = last_bookmark(spark, state_dir)
     run = done + 1
     window = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")
     if since is not None:
         window = window & (F.col("ingested_at") > F.lit(since).cast("timestamp"))
-    scan_state.apply_increment(spark, state_dir, scans.where(window), run, employees)
+    scan_groups.apply_batch(spark, state_dir, scans.where(window), run, employees)
     if commit:
         commit_bookmark(spark, state_dir, run, cutoff)
     return run
@@ -64,4 +64,4 @@ def incremental_scan_batch(spark: SparkSession, root: str, runs: int = 4,
     target = state_dir or new_work_dir(spark, "incremental")
     for cut in cutoffs(spark, root, runs):
         run_once(spark, root, target, cut)
-    return scan_state.read_outcomes(spark, target)
+    return scan_groups.read_outcomes(spark, target)

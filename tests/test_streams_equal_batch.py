@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import admin, gate, incremental
 from rollcall.plans.common import load
-from rollcall.streaming import admin_jobs, scan_groups, scan_jobs, scan_state
+from rollcall.streaming import admin_jobs, scan_groups, scan_jobs
 
 
 def split_into_files(spark, root, name, order_col, parts, folder):
@@ -111,9 +111,9 @@ def test_incremental_runs_with_a_failed_run_equal_batch(spark, small, tmp_path):
     again = incremental.run_once(spark, small, state, cuts[1])
     assert failed == again
     incremental.run_once(spark, small, state, cuts[2])
-    before = sorted(scan_state.read_outcomes(spark, state).collect())
+    before = sorted(scan_groups.read_outcomes(spark, state).collect())
     incremental.run_once(spark, small, state, cuts[2] + dt.timedelta(seconds=1))
-    assert sorted(scan_state.read_outcomes(spark, state).collect()) == before
+    assert sorted(scan_groups.read_outcomes(spark, state).collect()) == before
     want = {r.scan_id: r.status for r in gate.process_scans(spark, small).collect()}
     assert {r.scan_id: r.status for r in before} == want
 
@@ -196,3 +196,12 @@ def test_scan_outcomes_stream_with_scans_late_by_days(spark, tmp_path):
     cols = ["pf", "arrival_time", "date_only", "checkout_time"]
     assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
         O.next_logs(stored, labelled).select(cols).collect())
+
+
+def test_incremental_attendance_table_equals_batch(spark, small, tmp_path):
+    state = str(tmp_path / "state")
+    for cut in incremental.cutoffs(spark, small, 4):
+        incremental.run_once(spark, small, state, cut)
+    cols = ["pf", "arrival_time", "date_only", "checkout_time"]
+    assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
+        gate.attendance_logs_from_scans(spark, small).select(cols).collect())
