@@ -64,6 +64,7 @@ def stream_scan_outcomes(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "stream_outcomes")
     _finish(scan_jobs.start_scan_outcomes(spark, table_source(root, "scans"), employees, logs,
                                           out, available_now=True))
+    scan_groups.write_logs_snapshot(spark, out, f"{out}/attendance_logs")
     return scan_groups.read_outcomes(spark, out)
 
 

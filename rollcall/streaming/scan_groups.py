@@ -140,3 +140,14 @@ def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
                        "left_anti"))
     cols = ["id", "pf", "arrival_time", "date_only", "checkout_time"]
     return untouched.select(cols).unionByName(current.select(cols))
+
+
+def write_logs_snapshot(spark: SparkSession, state_dir: str, out_path: str) -> DataFrame:
+    """Materialise the current attendance table at ``out_path``, partitioned by day.
+
+    Run it on a schedule (or when a finite feed is drained); readers then use
+    a plain table instead of the versioned view.
+    """
+    write_table(read_logs(spark, state_dir), out_path, ["date_only"])
+    return spark.read.parquet(out_path).select(
+        "id", "pf", "arrival_time", "date_only", "checkout_time")

@@ -58,6 +58,9 @@ def test_scan_outcomes_stream_equals_batch(spark, small, tmp_path):
     cols = ["pf", "arrival_time", "date_only", "checkout_time"]
     assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
         gate.attendance_logs_from_scans(spark, small).select(cols).collect())
+    snapshot = scan_groups.write_logs_snapshot(spark, state, str(tmp_path / "snapshot"))
+    assert sorted(snapshot.select(cols).collect()) == sorted(
+        scan_groups.read_logs(spark, state).select(cols).collect())
 
 
 def test_ingest_admission_presence_and_load_streams(spark, small, tmp_path):
