@@ -60,6 +60,7 @@ def test_decode_rules(spark):
 
 
 def test_csv_report_bytes(spark, tmp_path):
+    # made-up staff rows with commas, quotes, padding and accents
     rows = [("O'BRIEN, \"AL\"", "PF1", "ENV ", "R&D", "2026-02-10 08:00:00", None),
             ("ÉMILE", "CA2", "OPS", "", "2026-02-09 07:00:00", "2026-02-09 17:00:00")]
     df = spark.createDataFrame(rows, "name string, pf string, department_code string, "
@@ -119,6 +120,7 @@ def test_credential_rules(spark):
 
 
 def test_integrity_checks_on_seeded_rows(spark):
+    # made-up rows seeded with one violation of each kind
     deps = spark.createDataFrame([("HRM", "Human"), ("hrm ", "Dup"), (None, "x" * 101)],
                                  schemas.DEPARTMENTS)
     emps = spark.createDataFrame([
