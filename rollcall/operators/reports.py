@@ -246,3 +246,21 @@ def open_visit_rate(logs: DataFrame, employees: DataFrame, departments: DataFram
             .agg(F.count(F.lit(1)).alias("visits"),
                  F.count_if(F.col("checkout_time").isNull()).alias("open_visits"))
             .withColumn("open_rate", F.col("open_visits") / F.col("visits")))
+
+
+def late_arrivals(logs: DataFrame, start, end, cutoff_s: int = 9 * 3600) -> DataFrame:
+    """Per staff number in a date range: arrivals, arrivals after a time of day, their share.
+
+    ``cutoff_s`` is seconds after midnight on the site clock (09:00 by
+    default); an arrival exactly at the cut-off is on time. Counted per
+    stored spelling first (hash aggregation), then per folded person.
+    """
+    late = seconds_of_day("arrival_time") > F.lit(float(cutoff_s))
+    per_spelling = (in_date_range(logs, start, end)
+                    .groupBy(fold("pf").alias("_fpf"), "pf")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late")))
+    return (per_spelling.groupBy("_fpf")
+            .agg(F.min("pf").alias("pf"), F.sum("_n").cast("long").alias("arrivals"),
+                 F.sum("_late").cast("long").alias("late_arrivals"))
+            .select("pf", "arrivals", "late_arrivals",
+                    (F.col("late_arrivals") / F.col("arrivals")).alias("late_share")))

@@ -238,3 +238,20 @@ JOIN employees e ON upper(rtrim(l.pf)) = upper(rtrim(e.pf))
 JOIN departments d ON upper(rtrim(e.department_code)) = upper(rtrim(d.code))
 GROUP BY 1, 2
 """
+
+
+def late_arrivals(spark: SparkSession, root: str, start=DEFAULT_RANGE[0], end=DEFAULT_RANGE[1],
+                  cutoff_s: int = 9 * 3600) -> DataFrame:
+    """Arrivals after 09:00 per staff number in a date range, for punctuality reviews."""
+    (logs,) = load(spark, root, "attendance_logs")
+    return R.late_arrivals(logs, start, end, cutoff_s)
+
+
+LATE_ARRIVALS_SQL = """
+SELECT min(pf) AS pf, count(*) AS arrivals,
+       count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(date_trunc('day', arrival_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') > 32400000000) AS late_arrivals,
+       count(*) FILTER (WHERE epoch_us(arrival_time) - epoch_us(date_trunc('day', arrival_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC') > 32400000000) / count(*) AS late_share
+FROM attendance_logs
+WHERE date_only BETWEEN DATE '2026-02-09' AND DATE '2026-02-15'
+GROUP BY upper(rtrim(pf))
+"""
