@@ -49,3 +49,24 @@ def test_labels_match_replay_on_generated_scans(spark):
         again = {r.scan_id: r.status
                  for r in O.label_scans(adm.repartition(7).orderBy(F.rand(seed)), stored).collect()}
         assert again == got
+
+
+def test_group_keys_merge_over_any_split(spark):
+    import random
+
+    scans, _ = generated(4, n=800)
+    rng = random.Random(9)
+    schema = "scan_id long, ts timestamp, pf string, name string, date_only date, confirm boolean"
+    rows = [(s["scan_id"], s["ts"], s["pf"], s["name"], s["date_only"], s["confirm"]) for s in scans]
+    whole = O.group_keys(O.keyed_scans(spark.createDataFrame(rows, schema)))
+    for _ in range(2):
+        cut = [rng.random() < 0.3 for _ in rows]
+        old = [r for r, c in zip(rows, cut) if c]
+        new = [r for r, c in zip(rows, cut) if not c]
+        old_keys = O.group_keys(O.keyed_scans(spark.createDataFrame(old, schema)))
+        new_keys = O.group_keys(O.keyed_scans(spark.createDataFrame(new, schema)))
+        # groups seen only in the old part keep their old keys
+        merged = O.merge_group_keys(new_keys, old_keys).unionByName(
+            old_keys.join(new_keys.select("pf", "date_only"), ["pf", "date_only"], "left_anti"))
+        cols = ["pf", "date_only", "_k1", "_c1", "_c2"]
+        assert sorted(merged.select(cols).collect()) == sorted(whole.select(cols).collect())
