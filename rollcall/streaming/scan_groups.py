@@ -8,8 +8,10 @@ Each micro-batch therefore
 
 * stores its new distinct scans with their admission decision,
 * merges the new scans' keys into the stored keys of the person-days it touches,
-* labels its new scans, and relabels older scans only of person-days whose
-  keys or state changed (a late earlier scan, a first checkout),
+* labels its new scans, and relabels older scans only where their label can
+  change: all of a person-day whose first scan or stored state changed, else
+  those at or after the earlier of the old and new checkout keys (so a
+  normal checkout relabels nothing and the batch reads only its own scans),
 * writes a new version of the attendance rows of the person-days it touches.
 
 Work per batch follows the batch and the person-days it changes, not the
@@ -45,6 +47,24 @@ def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(latest, [*keys, "batch_id"], "left_semi")
 
 
+def _relabel_from(merged: DataFrame, before: DataFrame) -> DataFrame:
+    """Person-days whose older scans may change label, with the smallest key that may.
+
+    With the first scan and the stored state unchanged, a scan's label
+    depends only on its position relative to the checkout key, so only scans
+    at or after the earlier of the old and new checkout keys can change. A
+    changed first scan or state relabels the whole person-day.
+    """
+    b = before.select(*GROUP, F.col("_k1").alias("_k1o"), F.col("_ck").alias("_cko"),
+                      F.col("_state").alias("_so"))
+    everything = ~(F.col("_k1").eqNullSafe(F.col("_k1o")) & F.col("_state").eqNullSafe(F.col("_so")))
+    moved = ~F.col("_ck").eqNullSafe(F.col("_cko"))
+    start = (F.when(everything, F.lit(0).cast("decimal(38,0)"))
+             .when(moved, F.least("_ck", "_cko")))
+    return (merged.join(b, GROUP).select(*GROUP, start.alias("_from"))
+            .where(F.col("_from").isNotNull()))
+
+
 def apply_batch(spark: SparkSession, state_dir: str, raw: DataFrame, batch_id: int,
                 employees: DataFrame, secret: str = A.DEFAULT_SECRET) -> None:
     """Apply one micro-batch of raw scan rows (idempotent for a given batch id)."""
@@ -87,19 +107,16 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
     else:
         merged = new_keys
     merged = O.with_state(merged, base).persist()
+    relabel = admitted.where(F.col("batch_id") == batch_id)
     if old_keys is not None:
-        before = O.with_state(old_keys, base).select(
-            *GROUP, F.col("_k1").alias("_k1o"), F.col("_ck").alias("_cko"),
-            F.col("_state").alias("_so"))
-        changed = (merged.join(before, GROUP)
-                   .where(~(F.col("_k1").eqNullSafe(F.col("_k1o"))
-                            & F.col("_ck").eqNullSafe(F.col("_cko"))
-                            & F.col("_state").eqNullSafe(F.col("_so"))))
-                   .select(*GROUP).withColumn("_changed", F.lit(True)))
-        relabel = (admitted.join(changed, GROUP, "left")
-                   .where((F.col("batch_id") == batch_id) | F.col("_changed").isNotNull()))
-    else:
-        relabel = admitted.where(F.col("batch_id") == batch_id)
+        changed = _relabel_from(merged, O.with_state(old_keys, base)).persist()
+        if changed.count() > 0:
+            older = (O.keyed_scans(admitted.where(F.col("batch_id") < batch_id))
+                     .join(changed, GROUP).where(F.col("_key") >= F.col("_from"))
+                     .select("scan_id").withColumn("_old", F.lit(True)))
+            relabel = admitted.join(older, "scan_id", "left").where(
+                (F.col("batch_id") == batch_id) | F.col("_old").isNotNull()).drop("_old")
+        changed.unpersist()
     labels = (O.keyed_scans(relabel)
               .join(merged.select(*GROUP, "_state", "_k1", "_ck"), GROUP)
               .select("scan_id", "ts", "pf", "name", "date_only",
