@@ -1,4 +1,4 @@
-"""Schema contract checks that plain Parquet files do not enforce.
+"""Checks of the declared schema rules that plain Parquet files do not enforce.
 
 Keys, NOT NULL, maximum lengths and foreign keys of the attendance schema
 become queries returning the violating rows. Text keys compare folded
