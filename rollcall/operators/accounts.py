@@ -138,3 +138,15 @@ def last_logins(masters: DataFrame, activity: DataFrame) -> DataFrame:
     return (masters.withColumn("_k", fold("username")).join(logins, "_k", "left")
             .select("username", "last_login",
                     F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_logins")))
+
+
+def session_lengths(masters: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per typed login name (folded): sessions, total and longest active time, roster match."""
+    roster = masters.select(fold("username").alias("username_folded"),
+                            F.col("username").alias("account"))
+    per_name = (sessions.groupBy(fold("username").alias("username_folded"))
+                .agg(F.count(F.lit(1)).alias("n_sessions"),
+                     F.sum("active_s").alias("total_active_s"),
+                     F.max("active_s").alias("longest_active_s")))
+    return per_name.join(roster, "username_folded", "left").select(
+        "username_folded", "account", "n_sessions", "total_active_s", "longest_active_s")

@@ -100,7 +100,9 @@ def label_events(ev: DataFrame, timeout_s: int = 900,
     by_action = (F.when(act == "login", "logged_in").when(act == "logout", "logged_out")
                  .when(act == "login_failed", "login_failed"))
     status = F.when(act == "request", request_status).otherwise(by_action)
+    session = F.coalesce(F.col("_login_v"), F.col("_login"))
     return ev.select("event_id", "client_id", "ts", status.alias("status"), "_day",
+                     session.alias("_session_key"),
                      F.col("_active_v").alias("_prev_active"), F.col("_term_v").alias("_term"),
                      F.col("_login_v").alias("_login"))
 
@@ -130,6 +132,25 @@ def session_outcomes(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
             .unionByName(anonymous_outcomes(events)))
 
 
+def login_sessions(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Each successful login with the active time of the session it started.
+
+    The session's events are those whose latest login is this one; its active
+    time runs from the login to the last request it served (zero when none).
+    """
+    events = distinct_events(activity).select("event_id", "client_id", "ts", "action", "username")
+    labelled = label_events(keyed_events(events), timeout_s)
+    served = (labelled.where(F.col("status") == "ok")
+              .groupBy("client_id", "_session_key").agg(F.max("ts").alias("_last_served")))
+    logins = (events.where((F.col("action") == "login") & F.col("client_id").isNotNull())
+              .select("client_id", "username", "ts",
+                      F.struct("ts", "event_id").alias("_session_key")))
+    active = F.unix_micros(F.coalesce("_last_served", "ts")) - F.unix_micros("ts")
+    return (logins.join(served, ["client_id", "_session_key"], "left")
+            .select("client_id", "username", F.col("ts").alias("login_ts"),
+                    (active / F.lit(1_000_000.0)).alias("active_s")))
+
+
 def gap_session_parts(ev: DataFrame, gap_s: int = 900,
                       initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(per browser-day pieces of each gap session, per browser-day carries).

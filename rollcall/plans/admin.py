@@ -145,3 +145,9 @@ SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, path, count(*) AS n_requests,
        count(DISTINCT client_id) AS n_clients
 FROM r GROUP BY 1, 2
 """
+
+
+def session_lengths_by_account(spark: SparkSession, root: str, timeout_s: int = 900) -> DataFrame:
+    """Sessions and active time per login name, to see how accounts are used."""
+    activity, masters = load(spark, root, "admin_activity", "masters")
+    return AC.session_lengths(masters, SE.login_sessions(activity, timeout_s))

@@ -244,3 +244,30 @@ def replay_accounts(masters, changes):
             else:
                 out[c["change_id"]] = "not_found"
     return out, roster
+
+
+def login_sessions(events, timeout_s=900):
+    """(client, login event id) -> (username, active seconds) by sequential replay."""
+    distinct = {e["event_id"]: e for e in events if e["client_id"] is not None}
+    by_client = {}
+    for e in distinct.values():
+        by_client.setdefault(e["client_id"], []).append(e)
+    out = {}
+    for c, evs in by_client.items():
+        evs.sort(key=lambda e: (e["ts"], e["event_id"]))
+        last = current = None
+        for e in evs:
+            a = e["action"]
+            if a == "login":
+                current, last = e, e["ts"]
+                out[(c, e["event_id"])] = (e["username"], 0.0)
+            elif a == "logout":
+                last = None
+            elif a == "request" and last is not None:
+                if (e["ts"] - last).total_seconds() > timeout_s:
+                    last = None
+                else:
+                    last = e["ts"]
+                    out[(c, current["event_id"])] = (
+                        current["username"], (e["ts"] - current["ts"]).total_seconds())
+    return out

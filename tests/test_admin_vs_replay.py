@@ -48,3 +48,18 @@ def test_account_replay(spark, root):
         assert r.id == stored[r.username] if r.username in stored and r.id <= top else r.id > top
     plain = {c["password"] for c in changes if c["password"]}
     assert not plain & {r.password for r in table}
+
+
+def test_login_sessions_match_replay(spark, root):
+    from rollcall.operators import sessions as SE
+    from rollcall.plans.common import load
+
+    (activity,) = load(spark, root, "admin_activity")
+    want = brute.login_sessions(rows(root, "admin_activity"))
+    got = SE.login_sessions(activity).collect()
+    assert len(got) == len(want)
+    assert sorted(((r.client_id, r.username, round(r.active_s, 6)) for r in got), key=repr) == sorted(
+        ((c, u, round(a, 6)) for (c, _), (u, a) in want.items()), key=repr)
+    assert any(r.active_s > 0 for r in got)
+    table = admin.session_lengths_by_account(spark, root).collect()
+    assert sum(r.n_sessions for r in table) == len(want)
