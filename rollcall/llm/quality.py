@@ -176,6 +176,12 @@ def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str =
     return joined.select(*docs.columns, (1 / (1 + F.exp(-odds))).alias(free_name(docs, "poor")))
 
 
+def remove_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without those that are more likely poor than not."""
+    judged = judge(docs, labels)
+    return judged.filter(F.col(judged.columns[-1]) <= 0.5).select(*docs.columns)
+
+
 def poor_labels(spark: SparkSession, root: str) -> DataFrame:
     """Documents labelled as of low quality or as toxic are poor."""
     return read_table(spark, root, "labels").select(
