@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from rollcall.session import new_work_dir
 from rollcall.sources.tables import read_table
 
 FILE_BYTES = 16 << 20
+_STEP = 1 << 14
 RECORD_ID = "urn:page:"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -77,25 +79,33 @@ def write_warc(pages: DataFrame, folder: str, min_bytes: int = 0, file_bytes: in
     spark = pages.sparkSession
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 rows = batch.slice(at, 64).to_pylist()
-                members = [record(r["page_id"], r["url"], r["html"].encode(), r["refers_to"], date) for r in rows]
-                starts = []
-                for m in members:
-                    starts.append(before)
-                    before += len(m)
                 yield pa.record_batch({
                     "page_id": pa.array([r["page_id"] for r in rows], pa.int64()),
-                    "part": pa.array([part] * len(rows), pa.int32()), "before": pa.array(starts, pa.int64()),
-                    "size": pa.array(map(len, members), pa.int64()), "member": pa.array(members, pa.binary())})
-
-    # A page's revisits and ties sort by all that a record holds, so files don't depend on the partitions.
-    order = ["page_id", "url", "html"]
-    members = stored(_with_first_page(pages.filter("page_id IS NOT NULL"), min_bytes)
-                     .repartitionByRange(*order).sortWithinPartitions(*order)
-                     .mapInArrow(build, "page_id long, part int, before long, size long, member binary"), "records")
+                    "member": pa.array([record(r["page_id"], r["url"], r["html"].encode(), r["refers_to"], date)
+                                        for r in rows], pa.binary())})
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the partition and the compressed size of the records before this one in it."""
+        part, total = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = total + np.cumsum(np.array(batch.column("size")), dtype=np.int64)
+            yield pa.record_batch({
+                "page_id": batch.column("page_id"), "part": pa.array(np.full(batch.num_rows, part, np.int32)),
+                "before": pa.array(ends - np.array(batch.column("size"))),
+                "size": batch.column("size"), "member": batch.column("member")})
+            total = int(ends[-1]) if len(ends) else total
+
+    # Records are compressed before they are moved. Those that repeat an id go by their content.
+    order = ["page_id", "content"]
+    members = stored(
+        _with_first_page(pages.filter("page_id IS NOT NULL"), min_bytes)
+        .mapInArrow(build, "page_id long, member binary")
+        .withColumns({"content": F.xxhash64("member"), "size": F.octet_length("member").cast("long")})
+        .repartitionByRange(*order).sortWithinPartitions(*order).select("page_id", "size", "member")
+        .mapInArrow(place, "page_id long, part int, before long, size long, member binary"), "records")
     offsets, total = [], 0
     for part, size in sorted(members.groupBy("part").agg(F.sum("size")).collect()):
         offsets.append((part, total))
@@ -131,13 +141,17 @@ def write_warc(pages: DataFrame, folder: str, min_bytes: int = 0, file_bytes: in
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields and block of every record, one gzip member at a time."""
-    rest = memoryview(archive)
-    while len(rest):
-        member = zlib.decompressobj(31)
-        data = member.decompress(rest)
-        if not member.eof:
-            raise ValueError("the archive ends within a record")
-        rest = rest[len(rest) - len(member.unused_data):]
+    view, at = memoryview(archive), 0
+    while at < len(view):
+        member, parts = zlib.decompressobj(31), []
+        # In small steps, since what follows the member is copied each time.
+        while not member.eof:
+            if at >= len(view):
+                raise ValueError("the archive ends within a record")
+            parts.append(member.decompress(view[at:at + _STEP]))
+            at = min(at + _STEP, len(view))
+        at -= len(member.unused_data)
+        data = b"".join(parts)
         if data:
             head, _, body = data.partition(b"\r\n\r\n")
             fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
