@@ -14,7 +14,12 @@ def scan_url(base, token) -> Column:
 
 
 def token_from_url(url) -> Column:
-    """First ``token`` query parameter of a link, percent-decoded; null if absent."""
+    """First ``token`` query parameter of a link, percent-decoded; null if absent.
+
+    The rest of the link may be malformed.
+    """
     url = F.col(url) if isinstance(url, str) else url
-    raw = F.try_parse_url(url, F.lit("QUERY"), F.lit("token"))
-    return F.try_url_decode(raw)
+    pattern = r"^[^?#]*\?(?:[^#]*?&)?token=([^&#]*)"
+    # A plus sign stands for itself in percent-encoding.
+    raw = F.replace(F.regexp_extract(url, pattern, 1), F.lit("+"), F.lit("%2B"))
+    return F.when(url.rlike(pattern), F.try_url_decode(raw))

@@ -29,29 +29,27 @@ def decoded_scans(spark: SparkSession, root: str) -> DataFrame:
     return S.decode_bodies(S.distinct_scans(raw))
 
 
-def ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write the typed scan table and the quarantine table; return their paths."""
+def ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write the typed scan table and the quarantine table; return them as read back."""
     decoded = decoded_scans(spark, root)
     target = out_dir or new_work_dir(spark, "ingest")
-    decoded = decoded.withColumn("_day", F.to_date("ts"))
-    paths = {"typed": f"{target}/typed_scans", "quarantine": f"{target}/scan_quarantine"}
-    write_table(S.typed_scans(decoded.drop("_day")).withColumn("day", F.to_date("ts")),
-                paths["typed"], ["day"])
-    write_table(S.quarantined_scans(decoded.drop("_day")).withColumn("day", F.to_date("ts")),
-                paths["quarantine"], ["day"])
-    return paths
+    tables = {"typed_scans": S.typed_scans(decoded), "scan_quarantine": S.quarantined_scans(decoded)}
+    for name, rows in tables.items():
+        rows = rows.withColumn("day", F.to_date("ts"))
+        write_table(rows, f"{target}/{name}", ["day"])
+        # An empty partitioned table has no file to take the schema from.
+        tables[name] = spark.read.schema(rows.schema).parquet(f"{target}/{name}").drop("day")
+    return tables
 
 
 def ingest_scans(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed check-in requests as typed rows (written as the typed scan table)."""
-    paths = ingest(spark, root)
-    return spark.read.parquet(paths["typed"]).drop("day")
+    return ingest(spark, root)["typed_scans"]
 
 
 def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Raw scans whose body fails the request schema, with the first failed rule."""
-    paths = ingest(spark, root)
-    return spark.read.parquet(paths["quarantine"]).drop("day")
+    return ingest(spark, root)["scan_quarantine"]
 
 
 # ---------------------------------------------------------------- admission
@@ -190,7 +188,7 @@ def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None
     rebuilt = O.next_logs(empty, labelled)
     result = kept.unionByName(rebuilt)
     write_table(result, f"{target}/attendance_logs", ["date_only"])
-    return spark.read.parquet(f"{target}/attendance_logs").select("id", "pf", "arrival_time", "date_only",
+    return spark.read.schema(result.schema).parquet(f"{target}/attendance_logs").select("id", "pf", "arrival_time", "date_only",
                                              "checkout_time")
 
 
@@ -215,11 +213,15 @@ FROM scans GROUP BY scan_id HAVING count(*) > 1
 """
 
 
+def first_arrivals(raw: DataFrame) -> DataFrame:
+    """When each scan was made and first arrived; bodies are not read."""
+    return raw.groupBy("scan_id").agg(F.min("ts").alias("ts"), F.min("ingested_at").alias("ingested_at"))
+
+
 def late_scan_counts(spark: SparkSession, root: str, lateness_s: int = 3600) -> DataFrame:
     """Per day: scans, scans later than the lateness bound, and the largest lag."""
     (raw,) = load(spark, root, "scans")
-    return feed.late_counts(S.distinct_scans(raw).select("scan_id", "ts", "ingested_at"),
-                            lateness_s)
+    return feed.late_counts(first_arrivals(raw), lateness_s)
 
 
 LATE_SCAN_COUNTS_SQL = """
@@ -234,7 +236,7 @@ FROM s GROUP BY 1
 def scan_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate lag percentiles per day."""
     (raw,) = load(spark, root, "scans")
-    return feed.lag_quantiles(S.distinct_scans(raw).select("scan_id", "ts", "ingested_at"))
+    return feed.lag_quantiles(first_arrivals(raw))
 
 
 def top_scanned_ids(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -265,9 +267,11 @@ def gate_load_per_step(spark: SparkSession, root: str) -> DataFrame:
 def scan_time_range(spark: SparkSession, root: str) -> tuple[dt.datetime, dt.datetime]:
     """Earliest scan minus one step and latest scan plus one step (two values)."""
     (raw,) = load(spark, root, "scans")
-    row = raw.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    step = dt.timedelta(seconds=STEP_SECONDS)
-    return row["lo"] - step, row["hi"] + step
+    # Collected timestamps would be in the zone of the machine, so counts from the epoch are.
+    row = raw.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    epoch, step = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(seconds=STEP_SECONDS)
+    return (epoch + dt.timedelta(microseconds=row[0]) - step,
+            epoch + dt.timedelta(microseconds=row[1]) + step)
 
 
 def _epoch_step(t: dt.datetime) -> int:

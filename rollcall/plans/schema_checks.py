@@ -77,8 +77,9 @@ def dedupe_attendance_logs(spark: SparkSession, root: str, out_dir: str | None =
     """One row per person and day, written as the cleaned attendance table."""
     (logs,) = load(spark, root, "attendance_logs")
     target = out_dir or new_work_dir(spark, "dedupe_logs")
-    write_table(U.dedupe_logs(logs), target, ["date_only"])
-    return spark.read.parquet(target).select("id", "pf", "arrival_time", "date_only",
+    clean = U.dedupe_logs(logs)
+    write_table(clean, target, ["date_only"])
+    return spark.read.schema(clean.schema).parquet(target).select("id", "pf", "arrival_time", "date_only",
                                              "checkout_time")
 
 
@@ -95,7 +96,7 @@ def cascade_delete_department(spark: SparkSession, root: str, codes: list[str] |
     """Delete departments with their staff and attendance; write the next tables."""
     departments, employees, logs = load(spark, root, "departments", "employees",
                                         "attendance_logs")
-    nxt, removed = U.cascade_delete(departments, employees, logs, codes or ["HRM"])
+    nxt, removed = U.cascade_delete(departments, employees, logs, ["HRM"] if codes is None else codes)
     target = out_dir or new_work_dir(spark, "cascade_delete")
     for name, df in nxt.items():
         write_table(df, f"{target}/{name}")

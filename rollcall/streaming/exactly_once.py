@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table has been written at ``path`` and has rows: empty partitioned tables have no files."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
 def touched_values(df: DataFrame, column: str) -> list:

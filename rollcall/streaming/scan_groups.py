@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import fold
 from rollcall.operators import admission as A
 from rollcall.operators import outcomes as O
+from rollcall.schemas import TABLES
 from rollcall.sources import scans as S
 from rollcall.sources.tables import write_table
 from rollcall.streaming import exactly_once as X
@@ -97,7 +98,7 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
         F.lit(None).cast("string").alias("name"), "date_only", F.col("reject").alias("status"))
     admitted = received.where(F.col("reject").isNull())
     new_keys = O.group_keys(O.keyed_scans(admitted.where(F.col("batch_id") == batch_id)))
-    base = spark.read.parquet(f"{state_dir}/base_logs").where(F.col("date_only").isin(days))
+    base = spark.read.schema(TABLES["attendance_logs"]).parquet(f"{state_dir}/base_logs").where(F.col("date_only").isin(days))
 
     old_keys = X.earlier_rows(spark, keys_path, batch_id, days)
     if old_keys is not None:
@@ -145,7 +146,7 @@ def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current attendance table: stored rows, replaced per person-day by the latest version."""
-    base = spark.read.parquet(f"{state_dir}/base_logs").select(
+    base = spark.read.schema(TABLES["attendance_logs"]).parquet(f"{state_dir}/base_logs").select(
         "id", "pf", "arrival_time", "date_only", "checkout_time")
     path = f"{state_dir}/attendance_versions"
     if not X.exists(spark, path):
