@@ -45,13 +45,29 @@ def _member(name: str) -> tuple[Column, Column]:
     return value, F.schema_of_variant(value)
 
 
+def _parsed(body: str) -> Column:
+    """The JSON value that makes up a whole body, or null.
+
+    The parser stops after the first value, so the body is parsed as the only
+    element of an array: text after it breaks the array or adds an element. A
+    body with a closing bracket could end the array itself; it must also parse
+    as an object's member, which no such text survives.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    whole = F.variant_get(array, "$[1]", "variant").isNull() & (~F.contains(F.col(body), F.lit("]")) | member.isNotNull())
+    return F.when(whole, F.variant_get(array, "$[0]", "variant"))
+
+
 def decode_bodies(scans: DataFrame) -> DataFrame:
     """Add ``staff_id``, ``token``, ``confirm`` and ``reason`` to rows with a ``body``.
 
     ``reason`` is null for a well-formed request, else the first failed rule.
     ``staff_id`` is trimmed of surrounding Unicode white space and upper-cased;
     ``token`` is kept exactly as sent; ``confirm`` is false when absent or null.
+    Of a repeated member the last one counts.
     """
+    scans.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.col("_v")
     sid, sid_t = _member("staff_id")
     tok, tok_t = _member("token")
@@ -68,7 +84,7 @@ def decode_bodies(scans: DataFrame) -> DataFrame:
                     "missing_field")
               .when((sid_t != "STRING") | (tok_t != "STRING") | ~confirm_ok, "bad_type")
               .when(staff == "", "blank_staff_id"))
-    return (scans.withColumn("_v", F.try_parse_json("body"))
+    return (scans.withColumn("_v", _parsed("body"))
             .withColumn("reason", reason)
             .withColumn("staff_id", F.when(F.col("reason").isNull(), staff))
             .withColumn("token", F.when(F.col("reason").isNull(),

@@ -16,12 +16,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files and folders in ``path``."""
+    p, fs = _folder(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` and has rows: empty partitioned tables have no files."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
+    return bool(_names(spark, path))
+
+
+BOOKMARK = "run long, attempt long, cutoff timestamp"
+
+
+def bookmarks(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """One row per committed run: its number, the attempt that succeeded and its cut-off."""
+    path = f"{state_dir}/bookmark"
+    return spark.read.schema(BOOKMARK).parquet(path) if exists(spark, path) else None
+
+
+def new_attempt(spark: SparkSession, state_dir: str) -> int:
+    """Claim the next batch id of a scheduled job; every attempt at a run writes under its own."""
+    attempt = max(map(int, _names(spark, f"{state_dir}/attempts")), default=0) + 1
+    p, fs = _folder(spark, f"{state_dir}/attempts/{attempt}")
+    fs.mkdirs(p)
+    return attempt
+
+
+def without_failed(rows: DataFrame, state_dir: str, current: int | None = None) -> DataFrame:
+    """``rows`` without those of attempts that no bookmark names, apart from the ``current`` one.
+
+    Streams claim no attempts: a replayed batch has the same rows and
+    overwrites its own, so all their rows count.
+    """
+    attempts = {int(n) for n in _names(rows.sparkSession, f"{state_dir}/attempts")}
+    if attempts:
+        done = bookmarks(rows.sparkSession, state_dir)
+        attempts -= {current, *(r.attempt for r in done.select("attempt").collect())} if done else {current}
+    return rows.where(~F.col("batch_id").isin(sorted(attempts))) if attempts else rows
 
 
 def touched_values(df: DataFrame, column: str) -> list:

@@ -18,7 +18,8 @@ Work per batch follows the batch and the person-days it changes, not the
 size of the day. Tables are partitioned by ``day`` and ``batch_id``; the
 current outcome of a scan, the current keys and attendance rows of a
 person-day are those of the latest batch that wrote them, and a replayed
-batch overwrites its own partitions.
+batch overwrites its own partitions. Scheduled runs write each attempt under
+its own batch id; attempts that were never committed are not read.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from rollcall.sources.tables import write_table
 from rollcall.streaming import exactly_once as X
 
 GROUP = ["pf", "date_only"]
+OUTCOMES = "scan_id long, ts timestamp, pf string, name string, date_only date, status string"
 
 
 def init_state(spark: SparkSession, state_dir: str, logs: DataFrame) -> None:
@@ -84,12 +86,13 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
     keys_path = f"{state_dir}/group_keys"
     earlier = X.earlier_rows(spark, received_path, batch_id, days)
     if earlier is not None:
+        earlier = X.without_failed(earlier, state_dir, batch_id)
         fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
     adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret,
                   steps=A.scan_steps(fresh))
     X.write_batch(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
                              "confirm", "reject", "day"), received_path, batch_id)
-    received = (spark.read.parquet(received_path)
+    received = (X.without_failed(spark.read.parquet(received_path), state_dir, batch_id)
                 .where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
                 .withColumn("date_only", F.col("day")))
     new = received.where(F.col("batch_id") == batch_id)
@@ -102,7 +105,7 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
 
     old_keys = X.earlier_rows(spark, keys_path, batch_id, days)
     if old_keys is not None:
-        old_keys = _latest(old_keys, GROUP).join(new_keys.select(*GROUP), GROUP, "left_semi") \
+        old_keys = _latest(X.without_failed(old_keys, state_dir, batch_id), GROUP).join(new_keys.select(*GROUP), GROUP, "left_semi") \
             .select(*GROUP, "_k1", "_c1", "_c2")
         merged = O.merge_group_keys(new_keys, old_keys)
     else:
@@ -140,7 +143,10 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
 
 def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current status of every scan received so far."""
-    rows = spark.read.parquet(f"{state_dir}/outcomes")
+    path = f"{state_dir}/outcomes"
+    if not X.exists(spark, path):
+        return spark.createDataFrame([], OUTCOMES)
+    rows = X.without_failed(spark.read.parquet(path), state_dir)
     return _latest(rows, ["scan_id"]).select("scan_id", "ts", "pf", "name", "date_only", "status")
 
 
@@ -151,7 +157,7 @@ def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/attendance_versions"
     if not X.exists(spark, path):
         return base
-    versions = spark.read.parquet(path)
+    versions = X.without_failed(spark.read.parquet(path), state_dir)
     current = _latest(versions, ["_fpf", "date_only"])
     untouched = (base.withColumn("_fpf", fold("pf"))
                  .join(versions.select("_fpf", "date_only").distinct(), ["_fpf", "date_only"],

@@ -23,10 +23,14 @@ members = st.fixed_dictionaries(
 
 def render(obj, kind):
     text = json.dumps(obj, ensure_ascii=kind == 0)
-    return {0: text, 1: text, 2: text[:-3], 3: json.dumps([obj]), 4: "null"}[kind]
+    return {0: text, 1: text, 2: text[:-3], 3: json.dumps([obj]), 4: "null",
+            5: '{"device": 1, "device": [2], ' + text[1:] if obj else text}[kind]
 
 
-bodies = st.builds(render, members, st.sampled_from([0, 0, 1, 1, 2, 3, 4]))
+# Text after the value, made up to break the parser: some of it closes what a parser may have open.
+TAILS = ["", "", "", "", " ", "\n", " garbage", "}", "]", "] x", "} x", ", 1", ',"a":1', "]]", ", null", "{}"]
+bodies = st.builds(lambda text, tail: text + tail,
+                   st.builds(render, members, st.sampled_from([0, 0, 1, 1, 2, 3, 4, 5, 5])), st.sampled_from(TAILS))
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

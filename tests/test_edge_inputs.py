@@ -5,7 +5,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from rollcall.functions.links import token_from_url
-from rollcall.plans import gate, schema_checks
+from rollcall.plans import gate, incremental, schema_checks
 
 
 def emptied(spark, root, folder, *names):
@@ -23,6 +23,7 @@ def test_empty_tables_are_read_back(spark, sf001, tmp_path):
     assert schema_checks.dedupe_attendance_logs(spark, root).count() == 0
     assert gate.scan_quarantine(spark, root).count() == 0
     assert gate.ingest_scans(spark, root).count() == 0
+    assert incremental.incremental_scan_batch(spark, root).count() == 0
 
 
 def test_no_department_to_delete(spark, sf001):

@@ -121,6 +121,40 @@ def test_incremental_runs_with_a_failed_run_equal_batch(spark, small, tmp_path):
     assert {r.scan_id: r.status for r in before} == want
 
 
+def test_runs_killed_after_any_write_lose_nothing(spark, small, tmp_path, monkeypatch):
+    from rollcall.streaming import exactly_once
+
+    class Killed(Exception):
+        pass
+
+    write, left = exactly_once.write_batch, []
+
+    def write_until_killed(*args, **kwargs):
+        write(*args, **kwargs)
+        if left:
+            left[0] -= 1
+            if not left[0]:
+                raise Killed
+
+    monkeypatch.setattr(exactly_once, "write_batch", write_until_killed)
+    cuts = incremental.cutoffs(spark, small, 6)
+    state = str(tmp_path / "state")
+    # Writes before the failure, its cut-off and that of the next attempt: earlier, equal and later ones.
+    for writes, failed, retried in [(1, 1, 0), (2, 2, 2), (3, 3, 4), (4, 5, 4)]:
+        left[:] = [writes]
+        with pytest.raises(Killed):
+            incremental.run_once(spark, small, state, cuts[failed])
+        left.clear()
+        incremental.run_once(spark, small, state, cuts[retried])
+    incremental.run_once(spark, small, state, cuts[5])
+    incremental.run_once(spark, small, state, cuts[0])
+    got = {r.scan_id: r.status for r in scan_groups.read_outcomes(spark, state).collect()}
+    assert got == {r.scan_id: r.status for r in gate.process_scans(spark, small).collect()}
+    cols = ["pf", "arrival_time", "date_only", "checkout_time"]
+    assert sorted(scan_groups.read_logs(spark, state).select(cols).collect()) == sorted(
+        gate.attendance_logs_from_scans(spark, small).select(cols).collect())
+
+
 def test_admin_streams_with_events_late_by_days(spark, tmp_path):
     import random
 
