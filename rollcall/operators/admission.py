@@ -3,9 +3,9 @@
 A typed staff ID may be a staff number (``pf``) or a national ID number. The
 lookup table has one row per folded ID with the number of distinct employees
 offering it, so resolving a scan is a single equi-join (an OR join on two
-columns would plan as a nested loop). The lookup is one row per key, so a hot
-badge on the scan side is split by adaptive skew-join handling, or the
-lookup is broadcast when its measured size is small.
+columns would plan as a nested loop). It is broadcast when its measured size
+is small. A larger one is joined by a shuffle, where adaptive execution splits
+a hot badge only if the lookup was written to a table first.
 """
 
 from __future__ import annotations
