@@ -5,7 +5,8 @@ lookup table has one row per folded ID with the number of distinct employees
 offering it, so resolving a scan is a single equi-join (an OR join on two
 columns would plan as a nested loop). It is broadcast when its measured size
 is small. A larger one is joined by a shuffle, where adaptive execution splits
-a hot badge only if the lookup was written to a table first.
+a hot badge only if the lookup was written to a table first, as the batch jobs
+do.
 """
 
 from __future__ import annotations

@@ -15,6 +15,7 @@ sends a third of all scans costs no more than any other key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import fold
 
+# Parts into which the confirmed scans of a person-day are dealt.
+PARTS = 64
+
 STATUSES = ["checked_in", "confirm_checkout", "checked_out", "completed"]
 
 _ID_SPAN = Decimal(10 ** 20)
@@ -70,15 +74,23 @@ def keyed_scans(admitted: DataFrame) -> DataFrame:
 
 
 def group_keys(keyed: DataFrame) -> DataFrame:
-    """Per person-day: first scan key, first and second confirmed scan keys."""
-    first = (keyed.groupBy("pf", "date_only")
-             .agg(F.min("_key").alias("_k1"),
-                  F.min(F.when(F.col("confirm"), F.col("_key"))).alias("_c1")))
-    confirmed = keyed.where(F.col("confirm")).select("pf", "date_only", "_key")
-    second = (confirmed.join(first.select("pf", "date_only", "_c1"), ["pf", "date_only"])
-              .where(F.col("_key") > F.col("_c1"))
-              .groupBy("pf", "date_only").agg(F.min("_key").alias("_c2")))
-    return first.join(second, ["pf", "date_only"], "left")
+    """Per person-day: first scan key, first and second confirmed scan keys.
+
+    The two smallest confirmed keys come from parts of each person-day: the two
+    smallest of the whole are among those of its parts, and no task gets all
+    scans of a hot badge.
+    """
+    part = ["pf", "date_only", "_part"]
+    first = keyed.groupBy("pf", "date_only").agg(F.min("_key").alias("_k1"))
+    confirmed = keyed.where(F.col("confirm")).select(
+        "pf", "date_only", F.pmod(F.xxhash64("_key"), F.lit(PARTS)).alias("_part"), "_key")
+    least = confirmed.groupBy(*part).agg(F.min("_key").alias("_least"))
+    second = (confirmed.join(least, part).where(F.col("_key") > F.col("_least"))
+              .groupBy(*part).agg(F.min("_key").alias("_least")))
+    both = (least.unionByName(second).groupBy("pf", "date_only")
+            .agg(F.sort_array(F.collect_list("_least")).alias("_c"))
+            .select("pf", "date_only", F.get("_c", F.lit(0)).alias("_c1"), F.get("_c", F.lit(1)).alias("_c2")))
+    return first.join(both, ["pf", "date_only"], "left")
 
 
 def merge_group_keys(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -129,15 +141,18 @@ def status_column() -> F.Column:
             .otherwise("completed"))
 
 
-def label_scans(admitted: DataFrame, logs: DataFrame | None = None) -> DataFrame:
+def label_scans(admitted: DataFrame, logs: DataFrame | None = None,
+                save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Status of each admitted scan.
 
     ``admitted`` has ``scan_id, ts, pf, name, date_only, confirm`` with one row
     per scan_id. ``logs`` is the stored attendance table, or None for empty
-    history.
+    history. ``save`` may write the summary of one row per person-day and
+    return it as read back, so that a hot badge can be split in the join to it.
     """
     keyed = keyed_scans(admitted)
-    summary = with_state(group_keys(keyed), logs).select("pf", "date_only", "_state", "_k1", "_ck")
+    summary = save(with_state(group_keys(keyed), logs)
+                   .select("pf", "date_only", "_state", "_k1", "_ck"))
     return (keyed.join(summary, ["pf", "date_only"])
             .select("scan_id", "ts", "pf", "name", "date_only", "confirm",
                     status_column().alias("status")))

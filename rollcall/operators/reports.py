@@ -264,3 +264,47 @@ def late_arrivals(logs: DataFrame, start, end, cutoff_s: int = 9 * 3600) -> Data
                  F.sum("_late").cast("long").alias("late_arrivals"))
             .select("pf", "arrivals", "late_arrivals",
                     (F.col("late_arrivals") / F.col("arrivals")).alias("late_share")))
+
+
+def weekly_timesheet(logs: DataFrame, employees: DataFrame) -> DataFrame:
+    """Days and seconds on site per employee and week, from one row per person and day.
+
+    A visit counts in the week of its day. Days without a checkout, or with one
+    before the arrival, are unfinished and add no time.
+    """
+    lasted = F.unix_micros("checkout_time") - F.unix_micros("arrival_time")
+    staff = employees.select(fold("pf").alias("_fpf"), "pf", "name")
+    return (logs.select(fold("pf").alias("_fpf"), F.to_date(F.date_trunc("week", "date_only")).alias("week_start"),
+                        F.when(lasted >= 0, F.floor(lasted / 1_000_000)).alias("_seconds"))
+            .groupBy("_fpf", "week_start")
+            .agg(F.count("*").alias("n_days"), F.count_if(F.col("_seconds").isNull()).alias("n_unfinished"),
+                 F.coalesce(F.sum("_seconds"), F.lit(0)).alias("seconds_on_site"))
+            .join(staff, "_fpf")
+            .select("pf", "name", "week_start", "n_days", "n_unfinished", "seconds_on_site"))
+
+
+def peak_occupancy(logs: DataFrame) -> DataFrame:
+    """Largest number of people on site at one instant of each day, and the first such instant.
+
+    Someone without a checkout stays until the day's end. Overlapping rows of
+    one person count once. Arrivals and departures are summed per instant
+    before they are put in order, so a day sorts its instants, not its people.
+    """
+    visits = logs.select(
+        fold("pf").alias("_fpf"), F.col("arrival_time").alias("_from"),
+        F.coalesce("checkout_time", F.date_add("date_only", 1).cast("timestamp")).alias("_to")) \
+        .where("_to > _from").groupBy("_fpf", "_from").agg(F.max("_to").alias("_to"))
+    earlier = Window.partitionBy("_fpf").orderBy("_from")
+    reached = F.max("_to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # What an earlier visit already covers is cut off.
+    alone = visits.withColumn("_from", F.greatest("_from", reached)).where("_to > _from")
+    last_day = F.to_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = alone.withColumn("day", F.explode(F.sequence(F.to_date("_from"), last_day)))
+    midnight, next_midnight = F.col("day").cast("timestamp"), F.date_add("day", 1).cast("timestamp")
+    changes = days.select("day", F.explode(F.array(
+        F.struct(F.greatest("_from", midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.least("_to", next_midnight).alias("at"), F.lit(-1).alias("change")))).alias("_c")) \
+        .groupBy("day", "_c.at").agg(F.sum("_c.change").alias("change"))
+    present = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    return (changes.withColumn("peak", present).groupBy("day")
+            .agg(F.max("peak").alias("peak"), F.min_by("at", F.struct(-F.col("peak"), "at")).alias("peak_start")))

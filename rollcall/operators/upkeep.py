@@ -21,6 +21,40 @@ def dedupe_logs(logs: DataFrame) -> DataFrame:
                     F.col("_r.checkout_time").alias("checkout_time")))
 
 
+def repair_employees(employees: DataFrame, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Employees that meet the table's keys, and what was set aside for it.
+
+    Of rows whose pf fold alike the earliest created stays, then the smallest
+    pf. An id_number that another kept employee has too, as pf or id_number, is
+    cleared for all its holders. A department code takes its stored spelling or
+    is cleared if it names no department. The second table has the stored row
+    once per ``problem``: ``repeated_pf``, ``shared_id_number`` or
+    ``unknown_department``.
+    """
+    fields = ["created_at", "pf", "id_number", "name", "department_code"]
+    kept = employees.groupBy(fold("pf").alias("_fpf")).agg(F.min(F.struct(*fields)).alias("_r")) \
+        .select("_fpf", "_r.*")
+    shared = (kept.select(F.explode(F.array_distinct(F.array_compact(
+                  F.array("_fpf", fold("id_number"))))).alias("_id"))
+              .groupBy("_id").count().where(F.col("count") > 1).select("_id", F.lit(True).alias("_shared")))
+    codes = departments.groupBy(fold("code").alias("_dep")).agg(F.min("code").alias("_code"))
+    checked = (kept.withColumn("_id", fold("id_number")).join(shared, "_id", "left")
+               .withColumn("_dep", fold("department_code")).join(codes, "_dep", "left"))
+    repaired = checked.select(
+        "pf", F.when(F.col("_shared").isNull(), F.col("id_number")).alias("id_number"), "name",
+        F.col("_code").alias("department_code"), "created_at")
+    dropped = (employees.withColumn("_fpf", fold("pf"))
+               .join(kept.select("_fpf", F.struct(*fields).alias("_r")), "_fpf")
+               .where(~F.struct(*fields).eqNullSafe(F.col("_r"))))
+    aside = [(dropped, "repeated_pf"),
+             (checked.where("_shared"), "shared_id_number"),
+             (checked.where("department_code IS NOT NULL AND _code IS NULL"), "unknown_department")]
+    first, *others = [rows.select(*employees.columns, F.lit(problem).alias("problem")) for rows, problem in aside]
+    for rows in others:
+        first = first.unionByName(rows)
+    return repaired, first
+
+
 def cascade_delete(departments: DataFrame, employees: DataFrame, logs: DataFrame,
                    codes: list[str]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete departments by code with their staff and those staff's attendance.

@@ -12,10 +12,12 @@ from rollcall.functions.totp import STEP_SECONDS, decode_secret, totp_token
 from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.operators import outcomes as O
+from rollcall.operators.reports import weekly_timesheet as weekly
+from rollcall.operators.upkeep import dedupe_logs
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
 from rollcall.sources import scans as S
-from rollcall.sources.tables import write_table
+from rollcall.sources.tables import stored, write_table
 
 DEFAULT_SECRET = A.DEFAULT_SECRET
 DEFAULT_BASE_URL = "https://gate.example.test:8000"
@@ -57,8 +59,8 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def admitted_scans(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Every distinct scan with its admission decision."""
     employees, raw = load(spark, root, "employees", "scans")
-    return A.admit(decoded_scans(spark, root), A.staff_lookup(employees), secret,
-                   steps=A.scan_steps(raw))
+    return A.admit(decoded_scans(spark, root), stored(A.staff_lookup(employees), "staff_lookup"),
+                   secret, steps=A.scan_steps(raw))
 
 
 def scan_admission(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
@@ -106,9 +108,14 @@ FROM ids GROUP BY k HAVING count(*) > 1
 
 # ---------------------------------------------------------------- state machine
 
+def person_days(df: DataFrame) -> DataFrame:
+    """Write a summary of one row per person and day."""
+    return stored(df, "person_days")
+
+
 def label_admitted(adm: DataFrame, logs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """(all scans with status, labelled admitted scans) from an admission table."""
-    labelled = O.label_scans(adm.where(F.col("reject").isNull()), logs)
+    labelled = O.label_scans(adm.where(F.col("reject").isNull()), logs, person_days)
     rejected = adm.where(F.col("reject").isNotNull()).select(
         "scan_id", "ts", F.lit(None).cast("string").alias("pf"),
         F.lit(None).cast("string").alias("name"), "date_only", F.col("reject").alias("status"))
@@ -167,6 +174,12 @@ def attendance_logs_from_scans(spark: SparkSession, root: str) -> DataFrame:
         "id", "pf", "arrival_time", "date_only", "checkout_time")
 
 
+def weekly_timesheet(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's weekly time on site after all scans, with the days left to settle."""
+    (employees,) = load(spark, root, "employees")
+    return weekly(dedupe_logs(attendance_logs_from_scans(spark, root)), employees)
+
+
 def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Rebuild the rows of chosen days from all raw scans; other days stay as stored.
@@ -182,7 +195,7 @@ def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None
     else:
         days = spark.createDataFrame([(d,) for d in dates], "date_only date")
     admitted = adm.where(F.col("reject").isNull()).join(days, "date_only", "left_semi")
-    labelled = O.label_scans(admitted, None)
+    labelled = O.label_scans(admitted, None, person_days)
     kept = logs.join(days, "date_only", "left_anti")
     empty = logs.limit(0)
     rebuilt = O.next_logs(empty, labelled)
@@ -252,7 +265,7 @@ def unknown_staff_ids(spark: SparkSession, root: str) -> DataFrame:
 def token_failures_by_staff(spark: SparkSession, root: str) -> DataFrame:
     """Token rejections per uniquely identified employee."""
     employees, raw = load(spark, root, "employees", "scans")
-    lookup = A.staff_lookup(employees)
+    lookup = stored(A.staff_lookup(employees), "staff_lookup")
     adm = A.admit(decoded_scans(spark, root), lookup, steps=A.scan_steps(raw))
     return feed.token_failures(adm, lookup)
 

@@ -255,3 +255,26 @@ FROM attendance_logs
 WHERE date_only BETWEEN DATE '2026-02-09' AND DATE '2026-02-15'
 GROUP BY upper(rtrim(pf))
 """
+
+
+def peak_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Largest number of people on site at once per day, for evacuation and canteen planning."""
+    (logs,) = load(spark, root, "attendance_logs")
+    return R.peak_occupancy(logs)
+
+
+PEAK_OCCUPANCY_SQL = """
+WITH visits AS (
+  SELECT upper(rtrim(pf)) AS pf, arrival_time AT TIME ZONE 'UTC' AS a,
+         coalesce(checkout_time AT TIME ZONE 'UTC', date_only + INTERVAL 1 DAY) AS z
+  FROM attendance_logs),
+present AS (SELECT * FROM visits WHERE z > a),
+instants AS (
+  SELECT a AS t FROM present
+  UNION
+  SELECT unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, z - INTERVAL 1 MICROSECOND,
+                                INTERVAL 1 DAY)) FROM present),
+counted AS (SELECT t, count(DISTINCT pf) AS n FROM instants JOIN present ON a <= t AND t < z GROUP BY t)
+SELECT CAST(t AS DATE) AS day, n AS peak, t AS peak_start FROM counted
+QUALIFY row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY n DESC, t) = 1
+"""

@@ -91,6 +91,32 @@ SELECT id, pf, arrival_time, date_only, checkout_time FROM (
 """
 
 
+def repair_employees(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """An employees table in which every staff ID names one person; removed values are written beside it."""
+    employees, departments = load(spark, root, "employees", "departments")
+    target = out_dir or new_work_dir(spark, "repair_employees")
+    repaired, aside = U.repair_employees(employees, departments)
+    write_table(aside, f"{target}/set_aside")
+    write_table(repaired, f"{target}/employees")
+    return spark.read.schema(repaired.schema).parquet(f"{target}/employees")
+
+
+REPAIR_EMPLOYEES_SQL = """
+WITH kept AS (
+  SELECT * FROM employees
+  QUALIFY row_number() OVER (PARTITION BY upper(rtrim(pf)) ORDER BY created_at, pf) = 1),
+ids AS (
+  SELECT pf, upper(rtrim(pf)) AS id FROM kept
+  UNION
+  SELECT pf, upper(rtrim(id_number)) FROM kept WHERE id_number IS NOT NULL),
+shared AS (SELECT id FROM ids GROUP BY id HAVING count(*) > 1)
+SELECT pf, CASE WHEN upper(rtrim(id_number)) NOT IN (SELECT id FROM shared) THEN id_number END AS id_number,
+       name, (SELECT min(code) FROM departments d
+              WHERE upper(rtrim(d.code)) = upper(rtrim(k.department_code))) AS department_code, created_at
+FROM kept k
+"""
+
+
 def cascade_delete_department(spark: SparkSession, root: str, codes: list[str] | None = None,
                               out_dir: str | None = None) -> DataFrame:
     """Delete departments with their staff and attendance; write the next tables."""

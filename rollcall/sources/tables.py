@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import schemas
+from rollcall.session import new_work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,3 +30,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and return it as read back.
+
+    Besides cutting lineage, this lets adaptive execution split a hot key in a
+    join to the table, which it can't where the join reuses the partitioning of
+    the aggregation that made the table.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/table"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,10 +1,12 @@
 """Reports derived from admission, decoding and the stored tables, against brute force."""
 
 import collections
+import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
 
+from rollcall.operators import reports as R
 from rollcall.plans import admin, gate, reports
 from tests import brute
 
@@ -155,3 +157,17 @@ def test_stored_schedule_check_agrees_with_secret_check(spark, sf001, tmp_path):
     by_secret = {r.scan_id: r._token_ok for r in A.with_token_check(decoded).collect()}
     assert by_table == by_secret
     assert 0 < sum(by_table.values()) < len(by_table)
+
+
+def test_weekly_timesheet_rows(spark):
+    t = dt.datetime
+    logs = spark.createDataFrame([
+        (1, "pf1 ", t(2026, 3, 2, 8), dt.date(2026, 3, 2), t(2026, 3, 2, 9, 0, 1)),
+        (2, "PF1", t(2026, 3, 8, 23), dt.date(2026, 3, 8), t(2026, 3, 9, 1)),
+        (3, "PF1", t(2026, 3, 9, 8), dt.date(2026, 3, 9), None),
+        (4, "PF1", t(2026, 3, 10, 8), dt.date(2026, 3, 10), t(2026, 3, 10, 7)),
+        (5, "PF9", t(2026, 3, 10, 8), dt.date(2026, 3, 10), None)],
+        "id long, pf string, arrival_time timestamp, date_only date, checkout_time timestamp")
+    staff = spark.createDataFrame([("Pf1", "A"), ("PF2", "B")], "pf string, name string")
+    assert sorted(map(tuple, R.weekly_timesheet(logs, staff).collect())) == [
+        ("Pf1", "A", dt.date(2026, 3, 2), 2, 0, 3601 + 7200), ("Pf1", "A", dt.date(2026, 3, 9), 2, 2, 0)]

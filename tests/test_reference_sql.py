@@ -27,6 +27,8 @@ CASES = {
     "attendance_streaks": (reports.attendance_streaks, reports.ATTENDANCE_STREAKS_SQL),
     "department_open_visit_rate": (reports.department_open_visit_rate,
                                    reports.DEPARTMENT_OPEN_VISIT_RATE_SQL),
+    "peak_occupancy": (reports.peak_occupancy, reports.PEAK_OCCUPANCY_SQL),
+    "repair_employees": (schema_checks.repair_employees, schema_checks.REPAIR_EMPLOYEES_SQL),
     "late_arrivals": (reports.late_arrivals, reports.LATE_ARRIVALS_SQL),
     "orphan_rows": (schema_checks.orphan_rows, schema_checks.ORPHAN_ROWS_SQL),
     "unique_violations": (schema_checks.unique_violations, schema_checks.UNIQUE_VIOLATIONS_SQL),
