@@ -63,6 +63,13 @@ def test_near_copies(docs, empty):
     assert rows(near_copies.near_copies(empty)) == []
 
 
+def test_near_copies_within_a_template(spark):
+    """Pairs at 0.85 in a family whose other members are alike at only 0.7."""
+    texts = [f"{prose(200)} {prose(20, 1000 * (i // 2 + 1))} {prose(18, 100_000 + 100 * i)}" for i in range(160)]
+    found = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(160)}
+
+
 def test_repeated_passages(docs, empty):
     found = {(r.doc_id, r.start, r.words, *r.first_ids) for r in passages.repeated_passages(docs).collect()}
     assert found == {(9, 0, 300, 8), (10, 0, 60, 8), (11, 0, 60, 8)}
