@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -9,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm import quality
 from rollcall.llm.exact_copies import lower_ascii
 from rollcall.llm.tables import stored
 from rollcall.sources.tables import read_table
@@ -95,19 +97,18 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES,
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every row of ``pages`` (``page_id``, ``url``).
 
     The longest fitting rule decides; the trees decide the rest. They learn
-    from ``labelled`` (``url``, ``blocked``) or else from the URLs that the
-    rules decide. Where all labels agree, so does the verdict; without labels
-    it is allow. A null URL, or one without ``://``, has an empty host and path
+    from ``labelled`` (``url``, ``blocked``), never from the rules, which know
+    one verdict for most suffixes. Where all labels agree, so does the verdict;
+    without labels it is allow. A null URL, or one without ``://``, has an empty host and path
     and fits no rule. Repeated rows are judged alike.
     """
     parts = [host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")]
     urls = pages.select("page_id", "url", *parts).withColumn(
         "found", apply_rules(F.col("host"), F.col("path"), rules))
-    examples = urls.filter("found IS NOT NULL").withColumn(
-        "blocked", (F.col("found.verdict") == "block").cast("int")) if labelled is None \
-        else labelled.filter("blocked IS NOT NULL").select(
-            "url", *parts, F.col("blocked").cast("int").alias("blocked"))
-    trees, suffixes, share = train(examples.select("url", "host", "path", "blocked"))
+    if labelled is None:
+        labelled = pages.sparkSession.createDataFrame([], "url string, blocked boolean")
+    trees, suffixes, share = train(labelled.filter("blocked IS NOT NULL").select(
+        "url", *parts, F.col("blocked").cast("int").alias("blocked")))
     if trees is None:
         judged = urls.withColumn("prediction", F.lit(float(share == 1)))
     else:
@@ -120,6 +121,20 @@ def _predict(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
     return trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features))
 
 
+def labels_from_text(pages: DataFrame, docs: DataFrame, poor: DataFrame) -> DataFrame:
+    """``url`` and ``blocked`` of every row of ``pages`` (``url``, ``html``): is its text more likely poor than not?
+
+    The words of ``docs`` (``doc_id``, ``text``) that ``poor`` labels tell
+    poor texts from good ones. Pages without HTML get a null.
+    """
+    bad, total = poor.agg(F.count_if("poor"), F.count("poor")).first()
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    odds = quality.evidence(quality.train(docs, poor))(text) + math.log((bad + 0.5) / (total - bad + 0.5))
+    return pages.select("url", F.when(F.col("html").isNotNull(), odds > 0).alias("blocked"))
+
+
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on the URL of every page."""
-    return judge_urls(read_table(spark, root, "pages"))
+    pages = read_table(spark, root, "pages")
+    labelled = labels_from_text(pages, read_table(spark, root, "documents"), quality.poor_labels(spark, root))
+    return judge_urls(pages, labelled=stored(labelled, "page-labels"))

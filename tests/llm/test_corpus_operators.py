@@ -143,6 +143,21 @@ def test_url_rules_and_verdicts(spark):
     assert rows(url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"))) == []
 
 
+def test_url_verdicts_follow_page_texts(spark):
+    """Made-up pages: those under /win/ have poor texts, on every suffix."""
+    good, bad = "fine clear useful " * 7, "FREE!! win!! cash!! " * 7
+    corpus = spark.createDataFrame([(i, good if i % 2 else bad, i % 2 == 0) for i in range(400)],
+                                   "doc_id long, text string, poor boolean")
+    urls = [f"http://a{i}.{('com', 'org')[i % 2]}/{'win/x/y' if i % 4 < 2 else 'en'}/{i}" for i in range(200)]
+    pages = spark.createDataFrame([(i, u, f"<p>{bad if '/win/' in u else good}</p>") for i, u in enumerate(urls)]
+                                  + [(200, "http://example.com/de/1", None)], "page_id long, url string, html string")
+    labelled = url_filter.labels_from_text(pages, corpus, corpus.select("doc_id", "poor"))
+    out = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, labelled=labelled).collect()}
+    assert out == {i: "block" if i == 200 or "/win/" in urls[i] else "allow" for i in range(201)}
+    unlabelled = {r.page_id: r.verdict for r in url_filter.judge_urls(pages).collect()}
+    assert unlabelled == {i: "block" if i == 200 else "allow" for i in range(201)}
+
+
 def test_warc_round_trip(spark, tmp_path):
     noise = "".join(map(chr, RNG.integers(32, 1000, 50_000)))
     pages = spark.createDataFrame([(3, "http://a/é", "same"), (1, None, "same"), (2, "u\r\nv", None), (5, "w", ""),
