@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import quality
 from rollcall.llm.exact_copies import lower_ascii
-from rollcall.llm.tables import stored
+from rollcall.llm.tables import if_small, stored
 from rollcall.sources.tables import read_table
 
 TRAINING_ROWS = 20_000
-SUFFIXES = 1000
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_share"]
 
 
@@ -61,7 +60,7 @@ def lexical(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
     entropy = F.aggregate(counts, F.lit(0.0), lambda total, n: total - F.when(
         n > 0, n / size * F.log2(n / size)).otherwise(0.0))
     return urls.withColumn("suffix", F.substring_index("host", ".", -1)) \
-        .join(F.broadcast(suffixes), "suffix", "left").withColumns({
+        .join(suffixes, "suffix", "left").withColumns({
             "length": F.char_length(url).cast("double"),
             "depth": F.size(F.split("path", "/")).cast("double"),
             "digits": F.char_length(F.regexp_replace(url, "[^0-9]", "")) / size,
@@ -74,16 +73,16 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
     """Fit on up to ``rows`` labelled URLs (``url``, ``host``, ``path``, ``blocked`` as 0 or 1).
 
     The sample is the same for the same URLs. Returns the trees, the table of
-    at most ``SUFFIXES`` suffix shares and the global share; the trees are None
-    if the URLs have fewer than two classes.
+    suffix shares and the global share, both from all labelled URLs; the trees
+    are None if the sample has fewer than two classes.
     """
     sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(rows), "labelled-urls")
-    blocked, total = sample.agg(F.sum("blocked"), F.count("*")).first()
+    blocked, total = labelled.agg(F.sum("blocked"), F.count("*")).first()
     share = (blocked or 0) / max(total, 1)
-    suffixes = stored(sample.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
-        F.count("*").alias("n"), ((F.sum("blocked") + 10 * share) / (F.count("*") + 10)).alias("suffix_share"))
-        .orderBy(F.desc("n"), "suffix").limit(SUFFIXES).drop("n"), "suffix-shares")
-    if not 0 < share < 1:
+    suffixes = if_small(stored(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
+        ((F.sum("blocked") + 10 * share) / (F.count("*") + 10)).alias("suffix_share")), "suffix-shares"))
+    least, most = sample.agg(F.min("blocked"), F.max("blocked")).first()
+    if least == most:
         return None, suffixes, share
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
         lexical(sample, suffixes, share))
@@ -110,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = SITE_RULES,
     trees, suffixes, share = train(labelled.filter("blocked IS NOT NULL").select(
         "url", *parts, F.col("blocked").cast("int").alias("blocked")))
     if trees is None:
-        judged = urls.withColumn("prediction", F.lit(float(share == 1)))
+        judged = urls.withColumn("prediction", F.lit(float(share > 0.5)))
     else:
         judged = _predict(trees, lexical(urls, suffixes, share))
     return judged.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce(

@@ -158,6 +158,13 @@ def test_url_verdicts_follow_page_texts(spark):
     assert unlabelled == {i: "block" if i == 200 else "allow" for i in range(201)}
 
 
+def test_suffix_shares_count_all_labelled_urls(spark):
+    labelled = spark.createDataFrame([(f"http://a.s{i % 40}/{i}", f"a.s{i % 40}", f"/{i}", i % 40 % 2) for i in range(400)],
+                                     "url string, host string, path string, blocked int")
+    _, suffixes, share = url_filter.train(labelled, rows=20)
+    assert share == 0.5 and dict(rows(suffixes)) == {f"s{i}": (10 * (i % 2) + 5) / 20 for i in range(40)}
+
+
 def test_warc_round_trip(spark, tmp_path):
     noise = "".join(map(chr, RNG.integers(32, 1000, 50_000)))
     pages = spark.createDataFrame([(3, "http://a/é", "same"), (1, None, "same"), (2, "u\r\nv", None), (5, "w", ""),
