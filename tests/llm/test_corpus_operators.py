@@ -70,6 +70,29 @@ def test_near_copies_within_a_template(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(160)}
 
 
+def test_near_copies_equal_a_comparison_of_all_pairs(spark):
+    """Copies of a text that isn't there, some further from each other than a link allows, and a template with sub-families."""
+    copies = []
+    for i in range(300):
+        words = [f"c{k}" for k in range(300)]
+        for k in RNG.choice(300, RNG.integers(1, 8), replace=False):
+            words[k] = f"c{k}edit{i}"
+        copies.append(" ".join(words))
+    template = [f"{prose(200)} {prose(25, 1000 * (i // 5 + 1))} {prose(RNG.integers(8, 20), 1_000_000 + 100 * i)}" for i in range(300)]
+    texts = [*copies, *template, *(prose(50, 2_000_000 + 100 * i) for i in range(50))]
+    classes = {r.doc_id: r.class_id for r in near_copies.near_copies(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    shingles = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    for family in (range(300), range(300, 600)):
+        alike = [(i, j, len(shingles[i] & shingles[j]) / len(shingles[i] | shingles[j]))
+                 for i in family for j in range(i + 1, family.stop)]
+        # Weights for rarity move a pair's similarity by less than 0.01.
+        links = [classes[i] == classes[j] for i, j, s in alike if s >= 0.81]
+        assert len(links) > 500 and sum(links) >= 0.9 * len(links)
+    # The template alone links no two documents of different sub-families.
+    assert len({classes[i] for i in range(300, 600)}) >= 60 and all(classes[i] == i for i in range(600, 650))
+
+
 def test_repeated_passages(docs, empty):
     found = {(r.doc_id, r.start, r.words, *r.first_ids) for r in passages.repeated_passages(docs).collect()}
     assert found == {(9, 0, 300, 8), (10, 0, 60, 8), (11, 0, 60, 8)}
