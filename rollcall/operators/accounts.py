@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import fold
+from rollcall.functions.text import fold, idle_exceeded
+from rollcall.operators.numbering import numbered
+from rollcall.operators.sessions import time_slot
 
 ACCOUNT_ACTIONS = ["add", "delete", "change_password"]
 
@@ -92,9 +94,8 @@ def roster_after(masters: DataFrame, replayed: DataFrame) -> DataFrame:
     added = per_key.where(F.col("_last") & F.col("_add").isNotNull())
     later_upd = F.struct(F.col("_upd.ts"), F.col("_upd.change_id")) > F.struct(
         F.col("_add.ts"), F.col("_add.change_id"))
-    by_add = Window.orderBy(F.col("_add.ts"), F.col("_add.change_id"))
-    created = (added.crossJoin(max_id)
-               .select((F.col("_max") + F.row_number().over(by_add)).cast("long").alias("id"),
+    created = (numbered(added, F.col("_add.ts"), F.col("_add.change_id")).join(F.broadcast(max_id))
+               .select((F.col("_max") + F.col("number") + 1).cast("long").alias("id"),
                        F.col("_add.username").alias("username"),
                        F.when(F.col("_upd").isNotNull() & later_upd, F.col("_upd.password_hash"))
                        .otherwise(F.col("_add.password_hash")).alias("password"),
@@ -102,6 +103,26 @@ def roster_after(masters: DataFrame, replayed: DataFrame) -> DataFrame:
     return kept.unionByName(created)
 
 
+def audit_changes(changes: DataFrame, spans: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Each account change with the browsers that were signed in as its actor at that time.
+
+    ``spans`` are those of ``sessions.signed_in_spans`` with the same timeout. A
+    span reaches into the next slot of that length at most, so changes meet
+    spans by name and slot, and a busy account is spread over its active time.
+    """
+    offered = spans.select(fold("username").alias("_name"), "client_id", "login_ts", "active_ts", "next_ts", F.explode(
+        F.array(time_slot("active_ts", timeout_s), time_slot("active_ts", timeout_s) + 1)).alias("_slot"))
+    asked = changes.select("change_id", "ts", fold("actor").alias("_name"), time_slot("ts", timeout_s).alias("_slot"))
+    current = ((F.col("ts") >= F.col("active_ts")) & ~idle_exceeded("ts", "active_ts", timeout_s)
+               & (F.col("next_ts").isNull() | (F.col("ts") < F.col("next_ts"))))
+    latest = F.min(F.struct((-F.unix_micros("active_ts")).alias("order"), "client_id", "login_ts"))
+    found = (asked.join(offered, ["_name", "_slot"]).where(current)
+             .groupBy("change_id").agg(F.count("*").alias("n"), latest.alias("_at")))
+    return (changes.join(found, "change_id", "left")
+            .select("change_id", "ts", "actor", "action", "username", F.coalesce("n", F.lit(0)).cast("long").alias("n_browsers"),
+                    F.col("_at.client_id").alias("client_id"), F.col("_at.login_ts").alias("login_ts")))
+
+
 def login_attempts(activity: DataFrame) -> DataFrame:
     """Distinct login and failed-login events."""
     return (activity.where(F.col("action").isin("login", "login_failed"))

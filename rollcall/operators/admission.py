@@ -90,6 +90,12 @@ def with_token_check(scans: DataFrame, secret: str = DEFAULT_SECRET, window: int
             .withColumn("_token_ok", F.coalesce(F.col("_token_ok"), F.lit(False))))
 
 
+def check_tokens(decoded: DataFrame, secret: str = DEFAULT_SECRET, steps: DataFrame | None = None) -> DataFrame:
+    """Decoded scans with ``reject`` for a malformed request or a wrong token; employees are not looked up."""
+    return with_token_check(decoded, secret, steps=steps).withColumn(
+        "reject", F.when(F.col("reason").isNotNull(), "invalid_request").when(~F.col("_token_ok"), "invalid_token"))
+
+
 def admit(decoded: DataFrame, lookup: DataFrame, secret: str = DEFAULT_SECRET,
           steps: DataFrame | None = None) -> DataFrame:
     """Admission decision per scan.

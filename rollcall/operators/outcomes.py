@@ -108,27 +108,38 @@ def merge_group_keys(new: DataFrame, old: DataFrame) -> DataFrame:
                     F.try_element_at(confirmed, F.lit(2)).alias("_c2")))
 
 
-def with_state(keys: DataFrame, logs: DataFrame | None) -> DataFrame:
-    """Add the stored-row state (``none``, ``open``, ``closed``) and the checkout key.
+def with_stored_visit(keys: DataFrame, logs: DataFrame) -> DataFrame:
+    """Add the stored row of each person-day: ``_s_id``, ``_s_arrival`` and ``_s_checkout``, null if there is none."""
+    return (keys.withColumn("_fpf", fold("pf"))
+            .join(stored_visits(logs), ["_fpf", "date_only"], "left").drop("_fpf"))
+
+
+def resolve_state(keys: DataFrame) -> DataFrame:
+    """Add ``_state`` (``none``, ``open``, ``closed``) and the checkout key ``_ck`` from keys and stored row.
 
     A stored row that this state machine itself created from the group's
     first scan (its id is that scan's id and its arrival that scan's time)
     counts as no stored row, so applying the same scans twice changes nothing.
     """
-    if logs is not None:
-        keys = (keys.withColumn("_fpf", fold("pf"))
-                .join(stored_visits(logs), ["_fpf", "date_only"], "left").drop("_fpf"))
-        own = ((F.col("_s_id") == key_scan_id(F.col("_k1")))
-               & (F.col("_s_arrival") == F.date_trunc("second", key_ts(F.col("_k1")))))
-        state = (F.when(F.col("_s_id").isNull() | own, "none")
-                 .when(F.col("_s_checkout").isNull(), "open").otherwise("closed"))
-        keys = keys.withColumn("_state", state).drop("_s_id", "_s_arrival", "_s_checkout")
-    else:
-        keys = keys.withColumn("_state", F.lit("none"))
-    checkout_key = (F.when(F.col("_state") == "open", F.col("_c1"))
-                    .when(F.col("_c1") == F.col("_k1"), F.col("_c2"))
-                    .otherwise(F.col("_c1")))
-    return keys.withColumn("_ck", checkout_key)
+    own = ((F.col("_s_id") == key_scan_id(F.col("_k1")))
+           & (F.col("_s_arrival") == F.date_trunc("second", key_ts(F.col("_k1")))))
+    keys = keys.withColumn("_state", F.when(F.col("_s_id").isNull() | own, "none")
+                           .when(F.col("_s_checkout").isNull(), "open").otherwise("closed"))
+    return with_checkout_key(keys)
+
+
+def with_checkout_key(keys: DataFrame) -> DataFrame:
+    """Add ``_ck``, the key of the scan that checks out, given the state."""
+    return keys.withColumn("_ck", F.when(F.col("_state") == "open", F.col("_c1"))
+                           .when(F.col("_c1") == F.col("_k1"), F.col("_c2"))
+                           .otherwise(F.col("_c1")))
+
+
+def with_state(keys: DataFrame, logs: DataFrame | None) -> DataFrame:
+    """Add the stored-row state and the checkout key; without ``logs`` nothing is stored."""
+    if logs is None:
+        return with_checkout_key(keys.withColumn("_state", F.lit("none")))
+    return resolve_state(with_stored_visit(keys, logs)).drop("_s_id", "_s_arrival", "_s_checkout")
 
 
 def status_column() -> F.Column:

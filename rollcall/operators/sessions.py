@@ -151,6 +151,33 @@ def login_sessions(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
                     (active / F.lit(1_000_000.0)).alias("active_s")))
 
 
+def signed_in_spans(activity: DataFrame, timeout_s: int = 900) -> DataFrame:
+    """Times at which a browser was signed in: one row per login and served request.
+
+    From ``active_ts`` on, for ``timeout_s`` seconds at most and only before
+    ``next_ts``, the browser ``client_id`` is in the session that ``username``
+    began at ``login_ts``. Spans of one browser don't overlap.
+    """
+    events = distinct_events(activity).select("event_id", "client_id", "ts", "action", "username")
+    # The login's username travels in its key, after the parts that order it.
+    keyed = keyed_events(events).withColumn("_key", F.struct("ts", "event_id", "username"))
+    changes = label_events(keyed, timeout_s).where(
+        F.col("status").isin("logged_in", "logged_out", "ok", "session_expired")) \
+        .withColumn("_slot", time_slot("ts", timeout_s))
+    # What ends a span comes within the timeout, so in the same slot or first in the next one.
+    following = changes.groupBy("client_id", (F.col("_slot") - 1).alias("_slot")).agg(F.min("ts").alias("_following"))
+    within = Window.partitionBy("client_id", "_slot").orderBy("ts", "event_id")
+    return (changes.withColumn("_next", F.lead("ts").over(within)).join(following, ["client_id", "_slot"], "left")
+            .where(F.col("status").isin("logged_in", "ok"))
+            .select("client_id", F.col("_session_key.username").alias("username"), F.col("_session_key.ts").alias("login_ts"),
+                    F.col("ts").alias("active_ts"), F.coalesce("_next", "_following").alias("next_ts")))
+
+
+def time_slot(ts, seconds: int) -> Column:
+    """Number of the ``seconds`` long stretch since the epoch that holds a time."""
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+
+
 def gap_session_parts(ev: DataFrame, gap_s: int = 900,
                       initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(per browser-day pieces of each gap session, per browser-day carries).

@@ -151,3 +151,9 @@ def session_lengths_by_account(spark: SparkSession, root: str, timeout_s: int =
     """Sessions and active time per login name, to see how accounts are used."""
     activity, masters = load(spark, root, "admin_activity", "masters")
     return AC.session_lengths(masters, SE.login_sessions(activity, timeout_s))
+
+
+def account_change_audit(spark: SparkSession, root: str, timeout_s: int = 900) -> DataFrame:
+    """The browser session in which each account change was made; none exposes a change without a sign-in."""
+    changes, activity = load(spark, root, "account_changes", "admin_activity")
+    return AC.audit_changes(changes, SE.signed_in_spans(activity, timeout_s), timeout_s)

@@ -10,25 +10,28 @@ from pyspark.sql import functions as F
 from rollcall.functions.links import scan_url, token_from_url as url_token
 from rollcall.functions.totp import STEP_SECONDS, decode_secret, totp_token
 from rollcall.operators import admission as A
-from rollcall.operators import feed
+from rollcall.operators import corrections, feed
 from rollcall.operators import outcomes as O
 from rollcall.operators.reports import weekly_timesheet as weekly
 from rollcall.operators.upkeep import dedupe_logs
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
 from rollcall.sources import scans as S
-from rollcall.sources.tables import stored, write_table
+from rollcall.schemas import ATTENDANCE_LOGS
+from rollcall.sources.tables import read_written, stored, write_table
 
 DEFAULT_SECRET = A.DEFAULT_SECRET
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_BASE_URL = "https://gate.example.test:8000"
 
 
 # ---------------------------------------------------------------- decoding
 
-def decoded_scans(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct scans with their decoded request fields and quarantine reason."""
+def decoded_scans(spark: SparkSession, root: str, dates: list | None = None) -> DataFrame:
+    """Distinct scans, of chosen ``dates`` only or all, with their decoded request fields and quarantine reason."""
     (raw,) = load(spark, root, "scans")
-    return S.decode_bodies(S.distinct_scans(raw))
+    scans = S.distinct_scans(raw)
+    return S.decode_bodies(scans if dates is None else scans.where(F.to_date("ts").isin(dates)))
 
 
 def ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, DataFrame]:
@@ -56,10 +59,11 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- admission
 
-def admitted_scans(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    """Every distinct scan with its admission decision."""
+def admitted_scans(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
+                   dates: list | None = None) -> DataFrame:
+    """Every distinct scan (of chosen ``dates``) with its admission decision."""
     employees, raw = load(spark, root, "employees", "scans")
-    return A.admit(decoded_scans(spark, root), stored(A.staff_lookup(employees), "staff_lookup"),
+    return A.admit(decoded_scans(spark, root, dates), stored(A.staff_lookup(employees), "staff_lookup"),
                    secret, steps=A.scan_steps(raw))
 
 
@@ -124,8 +128,8 @@ def label_admitted(adm: DataFrame, logs: DataFrame | None) -> tuple[DataFrame, D
     return every, labelled
 
 
-def write_admission(spark: SparkSession, root: str, path: str,
-                    secret: str = DEFAULT_SECRET) -> DataFrame:
+def write_admission(spark: SparkSession, root: str, path: str, secret: str = DEFAULT_SECRET,
+                    dates: list | None = None) -> DataFrame:
     """Write the admission decisions once and return the written table.
 
     Labelling reads the admitted scans several times (group keys, then the
@@ -133,8 +137,8 @@ def write_admission(spark: SparkSession, root: str, path: str,
     token checks and staff resolution each time also cuts the lineage, so a
     lost executor costs a re-read rather than a re-run of the whole feed.
     """
-    adm = admitted_scans(spark, root, secret).select(
-        "scan_id", "ts", "staff_id", "pf", "name", "date_only", "confirm", "reject")
+    adm = admitted_scans(spark, root, secret, dates).select(
+        "scan_id", "ts", "ingested_at", "staff_id", "pf", "name", "date_only", "confirm", "reject")
     write_table(adm, path)
     return spark.read.parquet(path)
 
@@ -170,8 +174,7 @@ def process_scans(spark: SparkSession, root: str) -> DataFrame:
 def attendance_logs_from_scans(spark: SparkSession, root: str) -> DataFrame:
     """The attendance table after applying all scans to the stored one."""
     paths = run_process_scans(spark, root)
-    return spark.read.parquet(paths["logs"]).select(
-        "id", "pf", "arrival_time", "date_only", "checkout_time")
+    return read_written(spark, paths["logs"], ATTENDANCE_LOGS)
 
 
 def weekly_timesheet(spark: SparkSession, root: str) -> DataFrame:
@@ -184,25 +187,41 @@ def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None
                              out_dir: str | None = None) -> DataFrame:
     """Rebuild the rows of chosen days from all raw scans; other days stay as stored.
 
-    Without ``dates`` every day that has a scan is rebuilt. The chosen days
-    are a semi-join key, never collected to the driver.
+    Without ``dates`` every day that has a scan is rebuilt.
     """
     (logs,) = load(spark, root, "attendance_logs")
     target = out_dir or new_work_dir(spark, "restate")
-    adm = write_admission(spark, root, f"{target}/admission")
-    if dates is None:
-        days = adm.select(F.to_date("ts").alias("date_only")).distinct()
-    else:
-        days = spark.createDataFrame([(d,) for d in dates], "date_only date")
-    admitted = adm.where(F.col("reject").isNull()).join(days, "date_only", "left_semi")
-    labelled = O.label_scans(admitted, None, person_days)
-    kept = logs.join(days, "date_only", "left_anti")
-    empty = logs.limit(0)
-    rebuilt = O.next_logs(empty, labelled)
-    result = kept.unionByName(rebuilt)
-    write_table(result, f"{target}/attendance_logs", ["date_only"])
-    return spark.read.schema(result.schema).parquet(f"{target}/attendance_logs").select("id", "pf", "arrival_time", "date_only",
-                                             "checkout_time")
+    days, rebuilt = scanned_logs(spark, root, dates, f"{target}/admission")
+    write_table(logs.join(days, "date_only", "left_anti").unionByName(rebuilt), f"{target}/attendance_logs", ["date_only"])
+    return read_written(spark, f"{target}/attendance_logs", ATTENDANCE_LOGS)
+
+
+def scanned_logs(spark: SparkSession, root: str, dates: list | None, path: str) -> tuple[DataFrame, DataFrame]:
+    """(chosen days, the attendance rows that raw scans alone support on them); admission is written to ``path``.
+
+    Without ``dates`` every day that has a scan is chosen. Only scans of the
+    chosen days are decoded.
+    """
+    adm = write_admission(spark, root, path, dates=dates)
+    days = adm.select("date_only").distinct() if dates is None else spark.createDataFrame(
+        [(d,) for d in dates], "date_only date").distinct()
+    (logs,) = load(spark, root, "attendance_logs")
+    return days, O.next_logs(logs.limit(0), O.label_scans(adm.where(F.col("reject").isNull()), None, person_days))
+
+
+def attendance_reconciliation(spark: SparkSession, root: str, dates: list | None = None) -> DataFrame:
+    """Stored attendance against what the raw scans support, per person and day of ``dates`` (default: days with scans)."""
+    (logs,) = load(spark, root, "attendance_logs")
+    days, scanned = scanned_logs(spark, root, dates, f"{new_work_dir(spark, 'reconciliation')}/admission")
+    return corrections.reconcile(logs.join(days, "date_only", "left_semi"), scanned)
+
+
+def late_scan_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Scans per day, and those whose status a later arrival changed."""
+    (logs,) = load(spark, root, "attendance_logs")
+    adm = write_admission(spark, root, f"{new_work_dir(spark, 'corrections')}/admission")
+    return corrections.corrections_daily(adm, corrections.corrected_statuses(
+        adm.where(F.col("reject").isNull()), logs, person_days))
 
 
 def scan_status_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -272,28 +291,42 @@ def token_failures_by_staff(spark: SparkSession, root: str) -> DataFrame:
 
 def gate_load_per_step(spark: SparkSession, root: str) -> DataFrame:
     """Scans and token rejections per 45-second token step."""
-    return feed.gate_load(admitted_scans(spark, root))
+    (raw,) = load(spark, root, "scans")
+    return feed.gate_load(A.check_tokens(decoded_scans(spark, root), steps=A.scan_steps(raw)))
 
 
 # ---------------------------------------------------------------- tokens and links
 
-def scan_time_range(spark: SparkSession, root: str) -> tuple[dt.datetime, dt.datetime]:
-    """Earliest scan minus one step and latest scan plus one step (two values)."""
+def scan_time_range(spark: SparkSession, root: str) -> tuple[dt.datetime, dt.datetime] | None:
+    """Earliest scan minus one step and latest scan plus one step (two values); None without scans."""
     (raw,) = load(spark, root, "scans")
     # Collected timestamps would be in the zone of the machine, so counts from the epoch are.
     row = raw.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    epoch, step = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(seconds=STEP_SECONDS)
-    return (epoch + dt.timedelta(microseconds=row[0]) - step,
-            epoch + dt.timedelta(microseconds=row[1]) + step)
+    if row[0] is None:
+        return None
+    step = dt.timedelta(seconds=STEP_SECONDS)
+    return (EPOCH + dt.timedelta(microseconds=row[0]) - step,
+            EPOCH + dt.timedelta(microseconds=row[1]) + step)
 
 
 def _epoch_step(t: dt.datetime) -> int:
     if t.tzinfo is None:
         t = t.replace(tzinfo=dt.timezone.utc)
-    micros = (t - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    micros = (t - EPOCH) // dt.timedelta(microseconds=1)
     return micros // (STEP_SECONDS * 1_000_000)
 
 
+def schedule_between(spark: SparkSession, root: str, secret: str, start: dt.datetime | None,
+                     end: dt.datetime | None) -> DataFrame:
+    """The token schedule of a range; what isn't given is taken from the scans, no steps if there are none."""
+    if start is None or end is None:
+        found = scan_time_range(spark, root)
+        if found is None:
+            return build_token_schedule(spark, secret, EPOCH, EPOCH).limit(0)
+        start, end = start or found[0], end or found[1]
+    return build_token_schedule(spark, secret, start, end)
+
+
 def build_token_schedule(spark: SparkSession, secret: str, start: dt.datetime,
                          end: dt.datetime) -> DataFrame:
     """``(step, valid_from, token)`` for every 45 s step from start to end, inclusive."""
@@ -312,10 +345,7 @@ def token_schedule(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
     The folder is created with owner-only permissions before writing, since
     the tokens let anyone check in during their step.
     """
-    if start is None or end is None:
-        lo, hi = scan_time_range(spark, root)
-        start, end = start or lo, end or hi
-    sched = build_token_schedule(spark, secret, start, end)
+    sched = schedule_between(spark, root, secret, start, end)
     target = out_dir or new_work_dir(spark, "token_schedule")
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
@@ -330,10 +360,7 @@ def qr_scan_urls(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
                  start: dt.datetime | None = None, end: dt.datetime | None = None,
                  base: str = DEFAULT_BASE_URL) -> DataFrame:
     """The link the gate display encodes for each token step."""
-    if start is None or end is None:
-        lo, hi = scan_time_range(spark, root)
-        start, end = start or lo, end or hi
-    sched = build_token_schedule(spark, secret, start, end)
+    sched = schedule_between(spark, root, secret, start, end)
     return sched.select("step", "valid_from", scan_url(base, "token").alias("url"))
 
 

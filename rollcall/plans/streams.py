@@ -28,8 +28,7 @@ def stream_ingest_scans(spark: SparkSession, root: str) -> DataFrame:
     """Decode arriving scans into typed rows, quarantining bad bodies."""
     out = new_work_dir(spark, "stream_ingest")
     _finish(scan_jobs.start_ingest(spark, table_source(root, "scans"), out, available_now=True))
-    return spark.read.parquet(f"{out}/typed").select(
-        "scan_id", "ts", "ingested_at", "staff_id", "token", "confirm")
+    return scan_jobs.read_typed(spark, out)
 
 
 def stream_admit_scans(spark: SparkSession, root: str) -> DataFrame:
@@ -77,8 +76,9 @@ def stream_session_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_admin_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Activity sessions of arriving administrator events."""
+    """Activity sessions of arriving administrator events, each shown once."""
     out = new_work_dir(spark, "stream_admin_sessions")
     _finish(admin_jobs.start_admin_sessions(spark, table_source(root, "admin_activity"), out,
                                             available_now=True))
+    admin_jobs.close_open_sessions(spark, out)
     return admin_jobs.read_admin_sessions(spark, out)

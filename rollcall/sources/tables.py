@@ -32,6 +32,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a job wrote, as the columns of ``schema``.
+
+    A job without rows to write may leave no file to take the schema from, or
+    no folder at all; both are an empty table.
+    """
+    empty = spark.createDataFrame([], schema)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return empty
+    return spark.read.schema(empty.schema).parquet(path).select(empty.columns)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared folder and return it as read back.
 

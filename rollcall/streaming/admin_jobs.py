@@ -8,6 +8,12 @@ by earlier batches, so a batch reads only summaries of older days, not their
 events. Results are written per (browser, day) under the batch id, and the
 current answer for a browser-day is its latest batch; events without a
 browser are final at once.
+
+Activity sessions are shown once, when they are closed: when no event that
+could still arrive in time can extend them. The time up to which sessions are
+closed, the horizon, follows the latest event at a fixed distance, the allowed
+lateness. An event from before the horizon is too late for the sessions shown;
+it is kept apart, never merged.
 """
 
 from __future__ import annotations
@@ -19,9 +25,19 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall import schemas
 from rollcall.session import use_site_zone
 from rollcall.operators import sessions as SE
+from rollcall.sources.tables import read_written
 from rollcall.streaming import exactly_once as X
 
 
+OUTCOMES = "event_id long, client_id string, ts timestamp, status string, day date, batch_id long"
+PIECES = ("client_id string, _session struct<ts: timestamp, event_id: long>, _first timestamp, _last timestamp, _n long, "
+          "day date, batch_id long")
+SESSIONS = "client_id string, session_start timestamp, last_event timestamp, session_end timestamp, n_events long"
+HORIZON = "horizon long, batch_id long"
+# An event may arrive this many seconds after a later one before its session is closed.
+LATENESS_S = 3 * 86400
+
+
 def activity_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     use_site_zone(spark)
     reader = spark.readStream.schema(schemas.ADMIN_ACTIVITY)
@@ -112,21 +128,54 @@ def start_session_outcomes(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_session_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = spark.read.parquet(f"{out_dir}/outcomes")
+    rows = read_written(spark, f"{out_dir}/outcomes", OUTCOMES)
     return (_latest(rows.where(F.col("client_id").isNotNull()))
             .unionByName(rows.where(F.col("client_id").isNull()))
             .select("event_id", "client_id", "ts", "status"))
 
 
+def _horizon(spark: SparkSession, out_dir: str, batch_id: int) -> int | None:
+    """Time (microseconds since the epoch) up to which batches before ``batch_id`` have closed sessions."""
+    rows = read_written(spark, f"{out_dir}/horizon", HORIZON).where(F.col("batch_id") < batch_id)
+    return rows.agg(F.max("horizon")).first()[0]
+
+
+def _close(spark: SparkSession, out_dir: str, pieces: DataFrame, since: int | None, until: int, gap_s: int,
+           batch_id: int) -> None:
+    """Show the sessions that end from ``since`` until before ``until``, then move the horizon there.
+
+    Every session end falls between two horizons once, so no session is shown
+    twice. A repeated batch writes the same rows to the same place.
+    """
+    def closing(end):
+        return (end < until) & (F.lit(since is None) | (end >= (since or 0)))
+
+    # Only days from the earliest start of a session that may close now are read.
+    start = pieces.where(closing(F.unix_micros("_last") + gap_s * 1_000_000)).agg(F.to_date(F.min("_session.ts"))).first()[0]
+    if start is not None:
+        whole = SE.sessions_from_parts(pieces.where(F.col("day") >= F.lit(start)), gap_s)
+        X.write_batch(whole.where(closing(F.unix_micros("session_end"))).withColumn("day", F.to_date("session_start")),
+                      f"{out_dir}/sessions", batch_id)
+    spark.createDataFrame([(until,)], "horizon long").coalesce(1).write.mode("overwrite").parquet(
+        f"{out_dir}/horizon/batch_id={batch_id}")
+
+
 def start_admin_sessions(spark: SparkSession, source: str, out_dir: str, gap_s: int = 900,
-                         available_now: bool = False, interval: str | None = None,
+                         lateness_s: int = LATENESS_S, available_now: bool = False, interval: str | None = None,
                          max_files: int | None = None) -> StreamingQuery:
-    """Activity sessions per browser, kept current as events arrive.
+    """Activity sessions per browser, each shown once, when it is closed.
 
     Each browser-day stores the pieces of the sessions it holds; a session
-    that spans days is the merge of its pieces.
+    that spans days is the merge of its pieces. Events that arrive more than
+    ``lateness_s`` seconds behind the latest one may find their session closed;
+    they are written to ``too_late``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        since, time = _horizon(spark, out_dir, batch_id), F.unix_micros("ts")
+        if since is not None:
+            late = SE.distinct_events(batch.where(time < since))
+            X.write_batch(late.withColumn("day", F.to_date("ts")), f"{out_dir}/too_late", batch_id)
+            batch = batch.where(time >= since)
         got = _store_new_events(spark, out_dir, batch, batch_id)
         if got is None:
             return
@@ -136,11 +185,26 @@ def start_admin_sessions(spark: SparkSession, source: str, out_dir: str, gap_s:
         pieces, carries = SE.gap_session_parts(SE.keyed_events(redo), gap_s, initial)
         _write_per_day(pieces, f"{out_dir}/pieces", batch_id)
         _write_per_day(carries, f"{out_dir}/carries", batch_id)
+        until = batch.agg(F.max(time)).first()[0] - lateness_s * 1_000_000
+        known = read_written(spark, f"{out_dir}/pieces", PIECES).where(F.col("batch_id") <= batch_id)
+        _close(spark, out_dir, _latest(known), since, max(until, since or until), gap_s, batch_id)
 
     return _start(spark, source, out_dir, handle, available_now, interval, max_files)
 
 
-def read_admin_sessions(spark: SparkSession, out_dir: str, gap_s: int = 900) -> DataFrame:
-    pieces = _latest(spark.read.parquet(f"{out_dir}/pieces"))
-    return SE.sessions_from_parts(pieces, gap_s).select(
-        "client_id", "session_start", "last_event", "session_end", "n_events")
+def close_open_sessions(spark: SparkSession, out_dir: str, gap_s: int = 900) -> None:
+    """Show all sessions that are still open, once a finite feed has been read to its end.
+
+    Later events may only follow if they begin new sessions.
+    """
+    pieces = read_written(spark, f"{out_dir}/pieces", PIECES)
+    last, batch_id = pieces.agg(F.max(F.unix_micros("_last")), F.max("batch_id")).first()
+    if last is not None:
+        # A negative number, as the stream counts its own batches upwards.
+        _close(spark, out_dir, _latest(pieces), _horizon(spark, out_dir, batch_id + 1), last + gap_s * 1_000_000 + 1,
+               gap_s, -1 - batch_id)
+
+
+def read_admin_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The sessions closed so far; rows are only ever added."""
+    return read_written(spark, f"{out_dir}/sessions", SESSIONS)

@@ -32,7 +32,7 @@ from rollcall.operators import admission as A
 from rollcall.operators import outcomes as O
 from rollcall.schemas import TABLES
 from rollcall.sources import scans as S
-from rollcall.sources.tables import write_table
+from rollcall.sources.tables import read_written, write_table
 from rollcall.streaming import exactly_once as X
 
 GROUP = ["pf", "date_only"]
@@ -173,5 +173,4 @@ def write_logs_snapshot(spark: SparkSession, state_dir: str, out_path: str) -> D
     a plain table instead of the versioned view.
     """
     write_table(read_logs(spark, state_dir), out_path, ["date_only"])
-    return spark.read.parquet(out_path).select(
-        "id", "pf", "arrival_time", "date_only", "checkout_time")
+    return read_written(spark, out_path, TABLES["attendance_logs"])

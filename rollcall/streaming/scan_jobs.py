@@ -11,9 +11,14 @@ from rollcall.session import use_site_zone
 from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.sources import scans as S
+from rollcall.sources.tables import read_written, stored
 from rollcall.streaming import exactly_once as X
 from rollcall.streaming import scan_groups
 
+TYPED = "scan_id long, ts timestamp, ingested_at timestamp, staff_id string, token string, confirm boolean"
+ADMISSION = "scan_id long, ts timestamp, staff_id string, pf string, name string, date_only date, reject string"
+LOAD = "step long, step_start timestamp, n_scans long, n_invalid_token long"
+
 
 def scan_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Raw scan rows as a stream from a folder (or glob) of Parquet files."""
@@ -70,6 +75,11 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, available_now:
                   available_now, interval)
 
 
+def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed scans stored so far."""
+    return read_written(spark, f"{out_dir}/typed", TYPED)
+
+
 def start_admission(spark: SparkSession, source: str, employees: DataFrame, out_dir: str,
                     secret: str = A.DEFAULT_SECRET, available_now: bool = False,
                     interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
@@ -78,7 +88,7 @@ def start_admission(spark: SparkSession, source: str, employees: DataFrame, out_
     A scan's decision depends only on its own row and the employees, so a
     redelivery needs no more than the check that its id was written before.
     """
-    lookup = A.staff_lookup(employees)
+    lookup = stored(A.staff_lookup(employees), "staff_lookup")
     path = f"{out_dir}/admission"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -94,8 +104,7 @@ def start_admission(spark: SparkSession, source: str, employees: DataFrame, out_
 
 
 def read_admission(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/admission").select(
-        "scan_id", "ts", "staff_id", "pf", "name", "date_only", "reject")
+    return read_written(spark, f"{out_dir}/admission", ADMISSION)
 
 
 def daily_presence_from_admission(admission: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def start_daily_presence(spark: SparkSession, source: str, employees: DataFrame,
 
     The live count per day is a read of the ``person_days`` table grouped by day.
     """
-    lookup = A.staff_lookup(employees)
+    lookup = stored(A.staff_lookup(employees), "staff_lookup")
     seen, pdays = f"{out_dir}/seen", f"{out_dir}/person_days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -133,7 +142,7 @@ def start_daily_presence(spark: SparkSession, source: str, employees: DataFrame,
 
 
 def read_daily_presence(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/person_days")
+    return (read_written(spark, f"{out_dir}/person_days", "pf string, day date")
             .groupBy(F.col("day").alias("date_only")).agg(F.count(F.lit(1)).alias("present")))
 
 
@@ -152,10 +161,7 @@ def start_gate_load(spark: SparkSession, source: str, out_dir: str,
         if not days:
             return
         X.write_batch(fresh.select("scan_id", "day"), seen, batch_id)
-        checked = A.with_token_check(S.decode_bodies(fresh), secret,
-                                     steps=A.scan_steps(fresh)).withColumn(
-            "reject", F.when(F.col("reason").isNotNull(), "invalid_request")
-            .when(~F.col("_token_ok"), "invalid_token"))
+        checked = A.check_tokens(S.decode_bodies(fresh), secret, steps=A.scan_steps(fresh))
         X.write_batch(feed.gate_load(checked).withColumn("day", F.to_date("step_start")),
                       incr, batch_id)
 
@@ -164,7 +170,7 @@ def start_gate_load(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_gate_load(spark: SparkSession, out_dir: str) -> DataFrame:
-    return (spark.read.parquet(f"{out_dir}/increments")
+    return (read_written(spark, f"{out_dir}/increments", LOAD)
             .groupBy("step", "step_start")
             .agg(F.sum("n_scans").cast("long").alias("n_scans"),
                  F.sum("n_invalid_token").cast("long").alias("n_invalid_token")))

@@ -271,3 +271,30 @@ def login_sessions(events, timeout_s=900):
                     out[(c, current["event_id"])] = (
                         current["username"], (e["ts"] - current["ts"]).total_seconds())
     return out
+
+
+def change_audit(changes, events, timeout_s=900):
+    """change_id -> (browsers signed in as the actor, latest active one, its login time), one change at a time."""
+    by_client, out = {}, {}
+    for e in {e["event_id"]: e for e in events if e["client_id"] is not None}.values():
+        by_client.setdefault(e["client_id"], []).append(e)
+    for evs in by_client.values():
+        evs.sort(key=lambda e: (e["ts"], e["event_id"]))
+    for c in changes:
+        found = []
+        for client, evs in by_client.items():
+            login = last = None
+            for e in evs:
+                if e["ts"] > c["ts"]:
+                    break
+                if e["action"] == "login":
+                    login, last = e, e["ts"]
+                elif e["action"] == "logout":
+                    last = None
+                elif e["action"] == "request" and last is not None:
+                    last = e["ts"] if (e["ts"] - last).total_seconds() <= timeout_s else None
+            if (last is not None and (c["ts"] - last).total_seconds() <= timeout_s
+                    and login["username"] is not None and fold(login["username"]) == fold(c["actor"])):
+                found.append((-(last - EPOCH) // dt.timedelta(microseconds=1), client, login["ts"]))
+        out[c["change_id"]] = (len(found), *(min(found)[1:] if found else (None, None)))
+    return out

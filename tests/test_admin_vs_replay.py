@@ -63,3 +63,39 @@ def test_login_sessions_match_replay(spark, root):
     assert any(r.active_s > 0 for r in got)
     table = admin.session_lengths_by_account(spark, root).collect()
     assert sum(r.n_sessions for r in table) == len(want)
+
+
+def utc(t):
+    return t and t.replace(tzinfo=dt.timezone.utc)
+
+
+def test_change_audit_matches_replay(spark, root):
+    want = brute.change_audit(rows(root, "account_changes"), rows(root, "admin_activity"))
+    got = {r.change_id: (r.n_browsers, r.client_id, utc(r.login_ts)) for r in admin.account_change_audit(spark, root).collect()}
+    assert got == want
+
+
+def test_change_audit_on_made_up_sessions(spark):
+    """Several browsers per account, changes at the very moment of an event, and gaps of exactly the timeout."""
+    import random
+
+    from rollcall import schemas
+    from rollcall.operators import accounts, sessions
+    from tests.test_sessions_random import generated_activity
+
+    rng = random.Random(4)
+    events = [dict(zip(schemas.ADMIN_ACTIVITY.names, r)) for r in generated_activity(5, n=1500)[:1500]]
+    for e in events:
+        # Browsers that take turns on one clock, so that several are signed in at once.
+        e["client_id"] = e["client_id"] and rng.choice(["b1", "b2", "b3"])
+        e["username"] = rng.choice(["ann", "Ann ", "bob", None]) if e["action"] == "login" else None
+    times = [rng.choice(events)["ts"] + dt.timedelta(seconds=rng.choice([0, 0, 1, 300, 899, 900, 901])) for _ in range(600)]
+    changes = [dict(change_id=i, ts=t, actor=rng.choice(["ANN", "bob", "eve"]), action="add", username="x", password=None,
+                    password_hash=None) for i, t in enumerate(times)]
+    got = accounts.audit_changes(
+        spark.createDataFrame([tuple(c.values()) for c in changes], schemas.ACCOUNT_CHANGES),
+        sessions.signed_in_spans(spark.createDataFrame([tuple(e.values()) for e in events], schemas.ADMIN_ACTIVITY)))
+    aware = [dict(e, ts=utc(e["ts"])) for e in events]
+    want = brute.change_audit([dict(c, ts=utc(c["ts"])) for c in changes], aware)
+    assert {r.change_id: (r.n_browsers, r.client_id, utc(r.login_ts)) for r in got.collect()} == want
+    assert len({n for n, *_ in want.values()}) > 2

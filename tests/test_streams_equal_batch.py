@@ -97,14 +97,39 @@ def test_admin_streams_equal_batch(spark, small, tmp_path):
     so, se = str(tmp_path / "so"), str(tmp_path / "se")
     run_in_two_sessions(lambda now: admin_jobs.start_session_outcomes(
         spark, source, so, available_now=now, max_files=1), chunks, source)
-    run_in_two_sessions(lambda now: admin_jobs.start_admin_sessions(
-        spark, source, se, available_now=now, max_files=1), chunks, source)
+    later, shown = str(tmp_path / "later"), []
+    for upto in (1, 2, 3, 4, 5, 6):
+        feed(chunks, later, upto)
+        admin_jobs.start_admin_sessions(spark, later, se, available_now=True).awaitTermination()
+        shown.append(set(admin_jobs.read_admin_sessions(spark, se).collect()))
+    admin_jobs.close_open_sessions(spark, se)
+    admin_jobs.close_open_sessions(spark, se)
+    # A session that has been shown never changes.
+    shown.append(set(admin_jobs.read_admin_sessions(spark, se).collect()))
+    assert shown[0] and all(a <= b for a, b in zip(shown, shown[1:])) and len(set(map(len, shown))) > 4
     assert sorted(admin_jobs.read_session_outcomes(spark, so).collect()) == sorted(
         admin.session_outcomes(spark, small).collect())
     assert sorted(admin_jobs.read_admin_sessions(spark, se).collect()) == sorted(
         admin.admin_sessions(spark, small).collect())
 
 
+def test_event_too_late_for_its_session_is_kept_apart(spark, tmp_path):
+    from rollcall import schemas
+
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    events = [[(1, 0), (2, 600), (3, 9000)], [(4, 700), (5, 8500), (6, 9100)]]
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for part, rows in enumerate(events):
+        path = str(tmp_path / "chunks" / f"part{part}")
+        spark.createDataFrame([(i, "c", day + dt.timedelta(seconds=s), "request", None, "/") for i, s in rows],
+                              schemas.ADMIN_ACTIVITY).coalesce(1).write.parquet(path)
+        feed([path], source, 1)
+        admin_jobs.start_admin_sessions(spark, source, out, lateness_s=3600, available_now=True).awaitTermination()
+    admin_jobs.close_open_sessions(spark, out)
+    assert sorted(r.n_events for r in admin_jobs.read_admin_sessions(spark, out).collect()) == [2, 3]
+    assert [r.event_id for r in spark.read.parquet(f"{out}/too_late").collect()] == [4]
+
+
 def test_incremental_runs_with_a_failed_run_equal_batch(spark, small, tmp_path):
     state = str(tmp_path / "state")
     cuts = incremental.cutoffs(spark, small, 3)
@@ -175,7 +200,8 @@ def test_admin_streams_with_events_late_by_days(spark, tmp_path):
     run_in_two_sessions(lambda now: admin_jobs.start_session_outcomes(
         spark, source, so, available_now=now, max_files=1), chunks, source)
     run_in_two_sessions(lambda now: admin_jobs.start_admin_sessions(
-        spark, source, se, available_now=now, max_files=1), chunks, source)
+        spark, source, se, lateness_s=100 * 86400, available_now=now, max_files=1), chunks, source)
+    admin_jobs.close_open_sessions(spark, se)
     batch = spark.createDataFrame(rows, schemas.ADMIN_ACTIVITY)
     assert sorted(admin_jobs.read_session_outcomes(spark, so).collect()) == sorted(
         sessions.session_outcomes(batch).collect())
