@@ -80,7 +80,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tupl
                                    "poor": part.column("poor").take(pa.array(row.astype(np.int64)))})
 
     known = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                   .select("text", "poor"), "labelled")
+                   .dropDuplicates(["doc_id"]).select("text", "poor"), "labelled")
     poor, total = known.agg(F.count_if("poor"), F.count("*")).first()
     good = total - poor
     odds = F.log((F.col("p") + 0.5) / (poor + 1)) - F.log((F.col("g") + 0.5) / (good + 1))
@@ -132,25 +132,34 @@ def evidence(model: tuple[np.ndarray, np.ndarray, float]):
 
 def site_priors(labelled: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """Shrunken shares of poor documents per (host, path) and per host, and the global share."""
-    def strength(groups: DataFrame, share: float) -> float:
-        """Prior rows that a group's share is worth, by the method of moments."""
-        k, n, squares, spread = groups.agg(
-            F.count("*"), F.sum("n"), F.sum(F.col("n") * F.col("n")),
-            F.sum(F.col("n") * F.pow(F.col("p") / F.col("n") - share, 2))).first()
-        free = n - squares / n - (k - 1)
-        alike = (spread / (share * (1 - share)) - (k - 1)) / free if free > 0 else 0
-        return 1 / min(max(alike, 1e-3), 0.5) - 1
+    def strength(groups: DataFrame) -> float:
+        """Prior rows that a parent's share is worth to its groups, by the method of moments.
+
+        ``groups`` has ``n`` rows and ``p`` poor ones per group, ``all_n`` and
+        ``all_p`` of its parent, and the ``prior`` share that scales the
+        variance. Groups vary around their own parent, so parents that differ
+        don't make their groups look varied.
+        """
+        share = F.col("all_p") / F.col("all_n")
+        extra, free = groups.agg(
+            F.sum(F.col("n") * F.pow(F.col("p") / F.col("n") - share, 2) / (F.col("prior") * (1 - F.col("prior")))
+                  - 1 + F.col("n") / F.col("all_n")),
+            F.sum(F.col("n") - F.col("n") * F.col("n") / F.col("all_n"))).first()
+        return 1 / min(max(extra / free if free else 0, 1e-3), 0.5) - 1
 
     paths = stored(labelled.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count_if("poor").alias("p")), "site-labels")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
     n, p = hosts.agg(F.sum("n"), F.sum("p")).first()
     share = ((p or 0) + 0.5) / ((n or 0) + 1)
-    by_host, by_path = (strength(hosts, share), strength(paths, share)) if n else (1.0, 1.0)
-    hosts = hosts.select("host", ((F.col("p") + by_host * share) / (F.col("n") + by_host)).alias("host_share"))
-    paths = paths.join(if_small(hosts), "host").select("host", "path", (
-        (F.col("p") + by_path * F.col("host_share")) / (F.col("n") + by_path)).alias("path_share"))
-    return stored(paths, "path-priors"), stored(hosts, "host-priors"), share
+    by_host = strength(hosts.select("n", "p", F.lit(n or 1).alias("all_n"), F.lit(p or 0).alias("all_p"), F.lit(share).alias("prior")))
+    hosts = stored(hosts.select("host", F.col("n").alias("all_n"), F.col("p").alias("all_p"), (
+        (F.col("p") + by_host * share) / (F.col("n") + by_host)).alias("prior")), "host-priors")
+    paths = paths.join(if_small(hosts), "host")
+    by_path = strength(paths)
+    paths = paths.select("host", "path", ((F.col("p") + by_path * F.col("prior")) / (F.col("n") + by_path)).alias("path_share"))
+    hosts = hosts.select("host", F.col("prior").alias("host_share"))
+    return stored(paths, "path-priors"), hosts, share
 
 
 def judge(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang") -> DataFrame:

@@ -28,7 +28,7 @@ class Rule(NamedTuple):
 
 
 SITE_RULES = (Rule("net", "/", "block"), Rule("example.net", "/en/", "allow"),
-              Rule("example.com", "/de/", "block"), Rule("org", "/fr", "allow"))
+              Rule("example.com", "/de/", "block"), Rule("org", "/fr/", "allow"))
 
 
 def host_of(url: Column) -> Column:
@@ -72,11 +72,12 @@ def lexical(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS):
     """Fit on up to ``rows`` labelled URLs (``url``, ``host``, ``path``, ``blocked`` as 0 or 1).
 
-    The sample is the same for the same URLs. Returns the trees, the table of
+    The sample is the same for the same URLs and holds each once. Returns the trees, the table of
     suffix shares and the global share, both from all labelled URLs; the trees
     are None if the sample has fewer than two classes.
     """
-    sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(rows), "labelled-urls")
+    sample = stored(labelled.groupBy("url", "host", "path").agg(F.max("blocked").alias("blocked"))
+                    .orderBy(F.xxhash64("url"), "url").limit(rows), "labelled-urls")
     blocked, total = labelled.agg(F.sum("blocked"), F.count("*")).first()
     share = (blocked or 0) / max(total, 1)
     suffixes = if_small(stored(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(

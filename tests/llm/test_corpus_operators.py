@@ -129,6 +129,20 @@ def test_quality_on_held_out_documents(spark, docs, empty):
     assert rows(quality.judge(empty, labels)) == []
 
 
+def test_sparse_paths_take_their_hosts_share(spark):
+    """Hosts differ, the paths of a host don't; on another host they do."""
+    rows = [("low", f"p{i % 300}", bool(RNG.random() < 0.08)) for i in range(3600)]
+    rows += [("high", f"p{i}", bool(RNG.random() < 0.8)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "host string, path string, poor boolean")
+    paths, hosts, _ = quality.site_priors(table)
+    share = dict(map(tuple, hosts.select("host", "host_share").collect()))
+    assert abs(share["low"] - 0.08) < 0.03 and abs(share["high"] - 0.8) < 0.05
+    assert all(abs(r.path_share - share[r.host]) < 0.06 for r in paths.collect())
+    varied = spark.createDataFrame([("mixed", f"p{i % 20}", i % 20 < 10) for i in range(4000)], "host string, path string, poor boolean")
+    found = {r.path: r.path_share for r in quality.site_priors(varied)[0].collect()}
+    assert all(abs(found[f"p{i}"] - (i < 10)) < 0.02 for i in range(20))
+
+
 def test_packing_and_byte_pairs_equal_the_library(docs, empty):
     name = packing.read_tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(name)
@@ -156,11 +170,12 @@ def test_odd_texts_encode_like_the_library():
 
 
 def test_url_rules_and_verdicts(spark):
-    urls = [None, "no scheme", "HTTP://A.Example.NET/en/1?x=/", "http://example.net/de/1", "http://x.org/french#a",
-            "https://a.example.com/de/", "http://notexample.com/de/", "x://org?u=http://net/"]
+    urls = [None, "no scheme", "HTTP://A.Example.NET/en/1?x=/", "http://example.net/de/1", "http://x.org/fr/a#a",
+            "https://a.example.com/de/", "http://notexample.com/de/", "x://org?u=http://net/", "http://x.org/free"]
     out = {r.page_id: r for r in url_filter.judge_urls(
         spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
-    assert [out[i].rule for i in range(8)] == [None, None, "example.net/en/", "net/", "org/fr", "example.com/de/", None, None]
+    assert [out[i].rule for i in range(9)] == [
+        None, None, "example.net/en/", "net/", "org/fr/", "example.com/de/", None, None, None]
     assert out[2].host == "a.example.net" and out[2].path == "/en/1" and (out[7].host, out[7].path) == ("org", "")
     assert (out[0].host, out[0].path) == ("", "") and {r.verdict for r in out.values()} == {"allow", "block"}
     assert rows(url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"))) == []
