@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.links import scan_url, token_from_url as url_token
 from rollcall.functions.totp import STEP_SECONDS, decode_secret, totp_token
 from rollcall.operators import admission as A
-from rollcall.operators import corrections, feed
+from rollcall.operators import corrections, feed, tracing
 from rollcall.operators import outcomes as O
 from rollcall.operators.reports import weekly_timesheet as weekly
 from rollcall.operators.upkeep import dedupe_logs
@@ -281,6 +281,30 @@ def unknown_staff_ids(spark: SparkSession, root: str) -> DataFrame:
     return feed.unknown_ids(admitted_scans(spark, root))
 
 
+def mistyped_staff_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Typed IDs that name nobody, with the employee who was probably meant."""
+    (employees,) = load(spark, root, "employees")
+    return tracing.meant_staff(stored(unknown_staff_ids(spark, root).select("staff_id", "n_scans"), "unknown-ids"), employees)
+
+
+def rejected_code_age(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Scans with a wrong code, and when that code was valid, up to a day before and after all scans."""
+    (employees,) = load(spark, root, "employees")
+    found, margin = scan_time_range(spark, root), dt.timedelta(days=1, seconds=-STEP_SECONDS)
+    start, end = (found[0] - margin, found[1] + margin) if found else (EPOCH, EPOCH)
+    rejected = stored(admitted_scans(spark, root, secret).where(F.col("reject") == "invalid_token")
+                      .select("scan_id", "ts", "staff_id", "token"), "rejected-codes")
+    return tracing.code_age(rejected, stored(build_token_schedule(spark, secret, start, end).select("step", "token"), "codes"),
+                            stored(A.staff_lookup(employees), "staff_lookup"))
+
+
+def badges_scanned_together(spark: SparkSession, root: str, max_gap_s: int = 10, min_days: int = 3) -> DataFrame:
+    """Pairs of employees whose badges are scanned right after each other on several days."""
+    admitted = stored(admitted_scans(spark, root).where(F.col("reject").isNull())
+                      .select("scan_id", "ts", "pf", "date_only"), "admitted")
+    return tracing.scanned_together(admitted, max_gap_s, min_days)
+
+
 def token_failures_by_staff(spark: SparkSession, root: str) -> DataFrame:
     """Token rejections per uniquely identified employee."""
     employees, raw = load(spark, root, "employees", "scans")
