@@ -31,7 +31,7 @@ BLOCK_WORDS, SHARD_BLOCKS = 1 << 14, 64
 MOST_BLOCKS = 1 << 28
 # Sources beyond this many share their places in the tree, not their targets.
 STRATA = 10_000
-_BUCKET_ROWS = 50_000
+_BUCKET_ROWS = 5_000
 
 
 def measured(docs: DataFrame) -> DataFrame:
