@@ -63,10 +63,11 @@ def dashboard_stats(spark: SparkSession, root: str, as_of=dt.date(2026, 3, 2)) -
 
 
 DASHBOARD_STATS_SQL = """
-SELECT (SELECT count(*) FROM employees) AS total_employees,
-       (SELECT count(*) FROM attendance_logs WHERE date_only = DATE '2026-03-02') AS today_attendance,
-       (SELECT count(*) FROM employees WHERE NOT coalesce(upper(pf) LIKE 'CA%', false)) AS permanent,
-       (SELECT count(*) FROM employees WHERE upper(pf) LIKE 'CA%') AS casuals
+WITH staff AS (SELECT coalesce(upper(pf) LIKE 'CA%', false) AS casual FROM employees),
+     arrivals AS (SELECT count(*) AS n FROM attendance_logs WHERE date_only = DATE '2026-03-02')
+SELECT count(*) AS total_employees, (SELECT n FROM arrivals) AS today_attendance,
+       count(*) FILTER (NOT casual) AS permanent, count(*) FILTER (casual) AS casuals
+FROM staff
 """
 
 
