@@ -283,6 +283,32 @@ def weekly_timesheet(logs: DataFrame, employees: DataFrame) -> DataFrame:
             .select("pf", "name", "week_start", "n_days", "n_unfinished", "seconds_on_site"))
 
 
+def attendance_register(logs: DataFrame, employees: DataFrame) -> DataFrame:
+    """Dates present, left open and absent per employee and month, from one row per person and day.
+
+    The site is open on each day with a row of an employee. Nobody is absent
+    before the day they were registered. Dates are grouped by month first, so
+    only the site's own calendar, one row, meets every employee.
+    """
+    staff = employees.select(fold("pf").alias("_fpf"), "pf", "name", "department_code", "created_at")
+    month = F.trunc("date_only", "month").alias("month")
+    known = logs.withColumn("_fpf", fold("pf")).join(staff.select("_fpf"), "_fpf", "left_semi")
+    visits = known.groupBy("_fpf", month).agg(
+        F.sort_array(F.collect_set("date_only")).alias("present_dates"),
+        F.sort_array(F.collect_set(F.when(F.col("checkout_time").isNull(), F.col("date_only")))).alias("open_dates"))
+    days = known.select("date_only").distinct().groupBy(month).agg(F.collect_list("date_only").alias("_days"))
+    calendar = days.agg(F.collect_list(F.struct("month", "_days")).alias("_months"))
+    none = F.array().cast("array<date>")
+    present = F.coalesce("present_dates", none)
+    expected = F.filter("_days", lambda day: day >= F.to_date("created_at"))
+    return (staff.crossJoin(F.broadcast(calendar)).select("*", F.inline("_months"))
+            .join(visits, ["_fpf", "month"], "left")
+            .select("pf", "name", "department_code", "month", present.alias("present_dates"),
+                    F.coalesce("open_dates", none).alias("open_dates"),
+                    F.sort_array(F.array_except(expected, present)).alias("absent_dates"))
+            .where((F.size("present_dates") > 0) | (F.size("absent_dates") > 0)))
+
+
 def peak_occupancy(logs: DataFrame) -> DataFrame:
     """Largest number of people on site at one instant of each day, and the first such instant.
 

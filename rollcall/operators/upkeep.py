@@ -1,11 +1,12 @@
-"""Table upkeep: key repair, cascading deletes, defaults and nested views."""
+"""Table upkeep: key repair, missing checkouts, erasure, cascading deletes, defaults and nested views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import fold
+from rollcall.sources.scans import decode_bodies
 
 
 def dedupe_logs(logs: DataFrame) -> DataFrame:
@@ -21,6 +22,69 @@ def dedupe_logs(logs: DataFrame) -> DataFrame:
                     F.col("_r.checkout_time").alias("checkout_time")))
 
 
+def fill_missing_checkouts(visits: DataFrame) -> DataFrame:
+    """Visits of one row per person and day, with missing checkouts estimated from the usual stay.
+
+    The usual stay is the median of the person's own completed visits, else of
+    everyone's; of two middle values the lower counts. Nobody stays past the
+    midnight after they arrived. Recorded checkouts are kept, even those before
+    the arrival, which count as no stay. ``basis`` is ``recorded``, ``person``,
+    ``site`` or, if no visit was ever completed, ``none``.
+    """
+    keyed = visits.withColumn("_fpf", fold("pf"))
+    stays = keyed.select("_fpf", (F.unix_micros("checkout_time") - F.unix_micros("arrival_time")).alias("_stay")) \
+        .where("_stay >= 0")
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _stay)").cast("long")
+    own = stays.groupBy("_fpf").agg(median.alias("_own"))
+    midnight = F.date_trunc("day", "arrival_time") + F.expr("INTERVAL 1 DAY")
+    usual = F.timestamp_micros(F.unix_micros("arrival_time") + F.coalesce("_own", "_site"))
+    return (keyed.join(own, "_fpf", "left").crossJoin(F.broadcast(median_stay(stays)))
+            .select("id", "pf", "arrival_time", "date_only",
+                    F.when(F.col("checkout_time").isNotNull(), F.col("checkout_time"))
+                    .when(F.coalesce("_own", "_site").isNotNull(), F.least(usual, midnight)).alias("checkout_time"),
+                    F.when(F.col("checkout_time").isNotNull(), "recorded").when(F.col("_own").isNotNull(), "person")
+                    .when(F.col("_site").isNotNull(), "site").otherwise("none").alias("basis")))
+
+
+def median_stay(stays: DataFrame) -> DataFrame:
+    """The lower median of all ``_stay`` values as ``_site``, in one row; null if there are none.
+
+    Stays are counted per second first. Only those counts, at most one for each
+    second of the longest stay, are put in order, then the stays of the middle second.
+    """
+    second = F.floor(F.col("_stay") / 1_000_000).alias("_second")
+    counts = stays.groupBy(second).agg(F.count("*").alias("_n"))
+    reached = counts.select("_second", "_n", F.sum("_n").over(Window.orderBy("_second")).alias("_upto"),
+                            F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    rank = F.ceil(F.col("_all") / 2)
+    middle = reached.where((F.col("_upto") >= rank) & (F.col("_upto") - F.col("_n") < rank)) \
+        .select("_second", (rank - F.col("_upto") + F.col("_n")).alias("_rank"))
+    upto = F.sum("_n").over(Window.orderBy("_stay"))
+    return (stays.withColumn("_second", second).join(F.broadcast(middle), "_second")
+            .groupBy("_stay", "_rank").agg(F.count("*").alias("_n")).withColumn("_upto", upto)
+            .where("_upto >= _rank").agg(F.min("_stay").alias("_site")))
+
+
+def erase_people(employees: DataFrame, logs: DataFrame, scans: DataFrame, people: list[str]) -> dict[str, DataFrame]:
+    """The next ``employees``, ``attendance_logs`` and ``scans`` without the people of given staff numbers.
+
+    A well-formed scan goes if its staff ID is a given number or another ID of
+    that person. Any other body goes if its text has such an ID anywhere. An ID
+    that someone else shares is erased all the same. Scans are filtered in one
+    pass without a shuffle: the erased IDs are at most a few per given number.
+    """
+    given = sorted({p.rstrip(" ").upper() for p in people if p and p.strip()})
+    erased = fold("pf").isin(given)
+    found = employees.where(erased).select(F.explode(F.array(fold("pf"), fold("id_number"))).alias("id")) \
+        .where("trim(id) != ''").distinct().collect()
+    ids = sorted({*given, *(r.id for r in found)})
+    text = F.upper("body")
+    mentioned = F.exists(F.lit(ids).cast("array<string>"), lambda i: F.contains(text, i))
+    carries = F.when(F.col("reason").isNull(), F.col("staff_id").isin(ids)).otherwise(mentioned)
+    return {"employees": employees.where(~erased), "attendance_logs": logs.where(~erased),
+            "scans": decode_bodies(scans).where(~F.coalesce(carries, F.lit(False))).select(scans.columns)}
+
+
 def repair_employees(employees: DataFrame, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Employees that meet the table's keys, and what was set aside for it.
 

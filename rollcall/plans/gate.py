@@ -12,7 +12,7 @@ from rollcall.functions.totp import STEP_SECONDS, decode_secret, totp_token
 from rollcall.operators import admission as A
 from rollcall.operators import corrections, feed, tracing
 from rollcall.operators import outcomes as O
-from rollcall.operators.reports import weekly_timesheet as weekly
+from rollcall.operators.reports import attendance_register as register, weekly_timesheet as weekly
 from rollcall.operators.upkeep import dedupe_logs
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
@@ -183,6 +183,12 @@ def weekly_timesheet(spark: SparkSession, root: str) -> DataFrame:
     return weekly(dedupe_logs(attendance_logs_from_scans(spark, root)), employees)
 
 
+def attendance_register(spark: SparkSession, root: str) -> DataFrame:
+    """Each employee's dates present, left open and absent per month, after all scans."""
+    (employees,) = load(spark, root, "employees")
+    return register(stored(dedupe_logs(attendance_logs_from_scans(spark, root)), "visits"), employees)
+
+
 def restate_attendance_dates(spark: SparkSession, root: str, dates: list | None = None,
                              out_dir: str | None = None) -> DataFrame:
     """Rebuild the rows of chosen days from all raw scans; other days stay as stored.

@@ -9,7 +9,10 @@ from rollcall.operators import integrity as I
 from rollcall.operators import upkeep as U
 from rollcall.plans.common import load, load_schema_tables
 from rollcall.session import new_work_dir
-from rollcall.sources.tables import write_table
+from rollcall.sources.tables import read_written, stored, table_path, write_table
+
+# Staff number of the badge that tests the gate.
+TEST_BADGE = "PF00000007"
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +94,41 @@ SELECT id, pf, arrival_time, date_only, checkout_time FROM (
 """
 
 
+def fill_missing_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person and day, with missing checkouts estimated from the usual stay."""
+    (logs,) = load(spark, root, "attendance_logs")
+    return U.fill_missing_checkouts(stored(U.dedupe_logs(logs), "visits"))
+
+
+FILL_MISSING_CHECKOUTS_SQL = """
+WITH kept AS (
+  SELECT *, upper(rtrim(pf)) AS k, epoch_us(checkout_time) - epoch_us(arrival_time) AS stay FROM attendance_logs
+  QUALIFY row_number() OVER (PARTITION BY upper(rtrim(pf)), date_only ORDER BY arrival_time, id) = 1),
+own AS (SELECT k, quantile_disc(stay, 0.5) AS own FROM kept WHERE stay >= 0 GROUP BY k),
+site AS (SELECT quantile_disc(stay, 0.5) AS site FROM kept WHERE stay >= 0)
+SELECT id, pf, arrival_time, date_only,
+       CASE WHEN checkout_time IS NOT NULL THEN checkout_time
+            WHEN coalesce(own, site) IS NOT NULL
+            THEN least(arrival_time + to_microseconds(coalesce(own, site)),
+                       date_trunc('day', arrival_time) + INTERVAL 1 DAY) END AS checkout_time,
+       CASE WHEN checkout_time IS NOT NULL THEN 'recorded' WHEN own IS NOT NULL THEN 'person'
+            WHEN site IS NOT NULL THEN 'site' ELSE 'none' END AS basis
+FROM kept LEFT JOIN own USING (k) CROSS JOIN site
+"""
+
+
+def erase_people(spark: SparkSession, root: str, people: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The raw scans without those of given people (default: the gate test badge).
+
+    The next scans, employees and attendance tables are written.
+    """
+    employees, logs, scans = load(spark, root, "employees", "attendance_logs", "scans")
+    target = out_dir or new_work_dir(spark, "erase_people")
+    for name, rows in U.erase_people(employees, logs, scans, [TEST_BADGE] if people is None else people).items():
+        write_table(rows, table_path(target, name))
+    return read_written(spark, table_path(target, "scans"), scans.schema)
+
+
 def repair_employees(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """An employees table in which every staff ID names one person; removed values are written beside it."""
     employees, departments = load(spark, root, "employees", "departments")

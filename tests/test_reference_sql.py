@@ -29,6 +29,7 @@ CASES = {
                                    reports.DEPARTMENT_OPEN_VISIT_RATE_SQL),
     "peak_occupancy": (reports.peak_occupancy, reports.PEAK_OCCUPANCY_SQL),
     "repair_employees": (schema_checks.repair_employees, schema_checks.REPAIR_EMPLOYEES_SQL),
+    "fill_missing_checkouts": (schema_checks.fill_missing_checkouts, schema_checks.FILL_MISSING_CHECKOUTS_SQL),
     "late_arrivals": (reports.late_arrivals, reports.LATE_ARRIVALS_SQL),
     "orphan_rows": (schema_checks.orphan_rows, schema_checks.ORPHAN_ROWS_SQL),
     "unique_violations": (schema_checks.unique_violations, schema_checks.UNIQUE_VIOLATIONS_SQL),
