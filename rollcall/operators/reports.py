@@ -77,12 +77,16 @@ def link_departments(logs: DataFrame, employees: DataFrame, departments: DataFra
             .select(*keep))
 
 
-def export_rows(logs: DataFrame, employees: DataFrame, departments: DataFrame,
-                start, end) -> DataFrame:
-    """Export rows of a date range, upper-cased, latest arrival first."""
-    linked = link_departments(in_date_range(logs, start, end), employees, departments,
-                              ["arrival_time", "checkout_time", "e_pf", "e_name",
-                               "e_department_code", "d_name"])
+def export_links(logs: DataFrame, employees: DataFrame, departments: DataFrame,
+                 start, end) -> DataFrame:
+    """Visits of a date range with the staff and department fields that the export shows."""
+    return link_departments(in_date_range(logs, start, end), employees, departments,
+                            ["arrival_time", "checkout_time", "e_pf", "e_name",
+                             "e_department_code", "d_name"])
+
+
+def export_rows(linked: DataFrame) -> DataFrame:
+    """Export rows of linked visits, upper-cased, latest arrival first."""
     return (linked.orderBy(F.desc("arrival_time"))
             .select(F.upper("e_name").alias("name"), F.upper("e_pf").alias("pf"),
                     F.upper("e_department_code").alias("department_code"),

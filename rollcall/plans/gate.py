@@ -35,8 +35,12 @@ def decoded_scans(spark: SparkSession, root: str, dates: list | None = None) ->
 
 
 def ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Write the typed scan table and the quarantine table; return them as read back."""
+    """Write the typed scan table and the quarantine table; return them as read back.
+
+    Bodies are decoded once for both; only those of bad requests are kept.
+    """
     decoded = decoded_scans(spark, root)
+    decoded = stored(decoded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))), "decoded")
     target = out_dir or new_work_dir(spark, "ingest")
     tables = {"typed_scans": S.typed_scans(decoded), "scan_quarantine": S.quarantined_scans(decoded)}
     for name, rows in tables.items():

@@ -10,6 +10,7 @@ from rollcall.operators import reports as R
 from rollcall.plans.common import load
 from rollcall.session import new_work_dir
 from rollcall.sources.sinks import write_csv_report, write_json_records
+from rollcall.sources.tables import stored
 
 DEFAULT_RANGE = (dt.date(2026, 2, 9), dt.date(2026, 2, 15))
 
@@ -36,9 +37,12 @@ GROUP BY upper(rtrim(pf))
 def attendance_export(spark: SparkSession, root: str, start=DEFAULT_RANGE[0],
                       end=DEFAULT_RANGE[1], run_ts: dt.datetime | None = None,
                       out_dir: str | None = None) -> DataFrame:
-    """Upper-cased export of a date range, latest arrival first, written as one CSV file."""
+    """Upper-cased export of a date range, latest arrival first, written as one CSV file.
+
+    The joins run once: the file and the returned rows come from their written result.
+    """
     logs, employees, departments = load(spark, root, "attendance_logs", "employees", "departments")
-    rows = R.export_rows(logs, employees, departments, start, end)
+    rows = R.export_rows(stored(R.export_links(logs, employees, departments, start, end), "export-rows"))
     write_csv_report(rows, out_dir or new_work_dir(spark, "export"),
                      run_ts or dt.datetime.now(dt.timezone.utc), header=R.EXPORT_HEADER)
     return rows
