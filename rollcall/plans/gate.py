@@ -152,7 +152,7 @@ def run_process_scans(spark: SparkSession, root: str, out_dir: str | None = None
     """Write per-scan outcomes and the next attendance table; return their paths.
 
     Outputs are a deterministic function of the inputs (new log ids are scan
-    ids), so a retried run overwrites them with identical tables.
+    ids), so a run that is tried again, in a new folder, writes identical tables.
     """
     target = out_dir or new_work_dir(spark, "process_scans")
     (logs,) = load(spark, root, "attendance_logs")

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
+from rollcall.sources.tables import require_free
+
 
 def report_name(run_ts: dt.datetime, prefix: str = "attendance_report") -> str:
     """``attendance_report_<YYYY-MM-DD_HH-MM-SS>.csv`` for a run time."""
@@ -51,13 +53,13 @@ def write_csv_report(df: DataFrame, out_dir: str, run_ts: dt.datetime,
     systems that support it (HDFS) this is a metadata-only concatenation,
     elsewhere the bytes are streamed once through the Spark driver with
     constant memory. The header row is always written, also for an empty
-    report.
+    report. An earlier report of the same name is not replaced.
     """
     spark = df.sparkSession
     name = report_name(run_ts)
     columns = header or df.columns
     parts_dir = f"{out_dir.rstrip('/')}/_parts_{name}"
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", "false").csv(parts_dir)
+    df.write.options(**CSV_OPTIONS).option("header", "false").csv(parts_dir)
     if not single_file:
         return parts_dir
     fs, parts_path = _fs(spark, parts_dir)
@@ -86,7 +88,7 @@ def write_csv_report(df: DataFrame, out_dir: str, run_ts: dt.datetime,
 
 
 def _write_bytes(fs, path, data: bytearray) -> None:
-    out = fs.create(path, True)
+    out = fs.create(path, False)
     try:
         out.write(data)
     finally:
@@ -107,5 +109,6 @@ def _concat(spark, fs, target, parts) -> bool:
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write rows as JSON Lines records, keeping null fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    """Write rows as JSON Lines records to a new or empty folder, keeping null fields."""
+    require_free(df.sparkSession, path)
+    df.write.mode("append").option("ignoreNullFields", "false").json(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.session import new_work_dir
@@ -23,13 +24,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Write a table as Parquet, optionally partitioned (by day for the fact tables)."""
-    writer = df.write.mode(mode)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files and folders in ``path``; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def require_free(spark: SparkSession, path: str) -> None:
+    """Refuse to write to a folder that holds something, since that might be anything."""
+    if folder_names(spark, path):
+        raise FileExistsError(f"{path} is not empty; name a new folder")
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a table as Parquet to a new or empty folder, optionally partitioned (by day for the fact tables).
+
+    Rows of a partition are brought together first, so that it gets a few
+    files of a good size and not one from every task; large ones are split.
+    """
+    require_free(df.sparkSession, path)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -15,23 +15,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.sources.tables import folder_names
 
-def _folder(spark: SparkSession, path: str):
+
+def folder(spark: SparkSession, path: str):
     """A path and its file system."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible files and folders in ``path``."""
-    p, fs = _folder(spark, path)
-    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
-    return [n for n in names if not n.startswith(("_", "."))]
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` and has rows: empty partitioned tables have no files."""
-    return bool(_names(spark, path))
+    return bool(folder_names(spark, path))
 
 
 BOOKMARK = "run long, attempt long, cutoff timestamp"
@@ -43,12 +38,17 @@ def bookmarks(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.schema(BOOKMARK).parquet(path) if exists(spark, path) else None
 
 
+def claim(spark: SparkSession, path: str) -> int:
+    """Take the next free number by making a folder of that name in ``path``."""
+    number = max(map(int, folder_names(spark, path)), default=0) + 1
+    p, fs = folder(spark, f"{path}/{number}")
+    fs.mkdirs(p)
+    return number
+
+
 def new_attempt(spark: SparkSession, state_dir: str) -> int:
     """Claim the next batch id of a scheduled job; every attempt at a run writes under its own."""
-    attempt = max(map(int, _names(spark, f"{state_dir}/attempts")), default=0) + 1
-    p, fs = _folder(spark, f"{state_dir}/attempts/{attempt}")
-    fs.mkdirs(p)
-    return attempt
+    return claim(spark, f"{state_dir}/attempts")
 
 
 def without_failed(rows: DataFrame, state_dir: str, current: int | None = None) -> DataFrame:
@@ -57,7 +57,7 @@ def without_failed(rows: DataFrame, state_dir: str, current: int | None = None)
     Streams claim no attempts: a replayed batch has the same rows and
     overwrites its own, so all their rows count.
     """
-    attempts = {int(n) for n in _names(rows.sparkSession, f"{state_dir}/attempts")}
+    attempts = {int(n) for n in folder_names(rows.sparkSession, f"{state_dir}/attempts")}
     if attempts:
         done = bookmarks(rows.sparkSession, state_dir)
         attempts -= {current, *(r.attempt for r in done.select("attempt").collect())} if done else {current}
@@ -78,17 +78,11 @@ def earlier_rows(spark: SparkSession, path: str, batch_id: int, days: list,
             .where(F.col(day_col).isin(days) & (F.col("batch_id") < batch_id)))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, day_col: str = "day") -> None:
-    """Write one batch's rows, replacing any earlier attempt of the same batch."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
+    """Write one batch's rows, by day or the columns ``by``, replacing any earlier attempt of the same batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col, "batch_id").parquet(path))
-
-
-def replace_days(df: DataFrame, path: str, day_col: str = "date_only") -> None:
-    """Replace the day partitions present in ``df``; other days stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+     .partitionBy(*(by or ["day"]), "batch_id").parquet(path))
 
 
 def as_dates(values: list) -> list:

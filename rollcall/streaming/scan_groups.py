@@ -15,7 +15,8 @@ Each micro-batch therefore
 * writes a new version of the attendance rows of the person-days it touches.
 
 Work per batch follows the batch and the person-days it changes, not the
-size of the day. Tables are partitioned by ``day`` and ``batch_id``; the
+size of the day. Tables are partitioned by ``day`` and ``batch_id``, and the
+batches of a day are merged now and then (see ``day_merges``); the
 current outcome of a scan, the current keys and attendance rows of a
 person-day are those of the latest batch that wrote them, and a replayed
 batch overwrites its own partitions. Scheduled runs write each attempt under
@@ -33,9 +34,12 @@ from rollcall.operators import outcomes as O
 from rollcall.schemas import TABLES
 from rollcall.sources import scans as S
 from rollcall.sources.tables import read_written, write_table
+from rollcall.streaming import day_merges as M
 from rollcall.streaming import exactly_once as X
 
 GROUP = ["pf", "date_only"]
+# Tables of the live state, and the keys of which only the latest row counts.
+STATE = {"received": None, "group_keys": GROUP, "outcomes": ["scan_id"], "attendance_versions": ["_fpf", "date_only"]}
 OUTCOMES = "scan_id long, ts timestamp, pf string, name string, date_only date, status string"
 
 
@@ -45,11 +49,6 @@ def init_state(spark: SparkSession, state_dir: str, logs: DataFrame) -> None:
         write_table(logs, f"{state_dir}/base_logs", ["date_only"])
 
 
-def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    latest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, [*keys, "batch_id"], "left_semi")
-
-
 def _relabel_from(merged: DataFrame, before: DataFrame) -> DataFrame:
     """Person-days whose older scans may change label, with the smallest key that may.
 
@@ -84,16 +83,17 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
         return
     received_path = f"{state_dir}/received"
     keys_path = f"{state_dir}/group_keys"
-    earlier = X.earlier_rows(spark, received_path, batch_id, days)
+    places = M.merge_days(spark, state_dir, STATE, days, batch_id)
+    earlier = M.read_days(spark, received_path, places, days)
     if earlier is not None:
-        earlier = X.without_failed(earlier, state_dir, batch_id)
+        earlier = X.without_failed(earlier.where(F.col("batch_id") < batch_id), state_dir, batch_id)
         fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
     adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret,
                   steps=A.scan_steps(fresh))
-    X.write_batch(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
-                             "confirm", "reject", "day"), received_path, batch_id)
-    received = (X.without_failed(spark.read.parquet(received_path), state_dir, batch_id)
-                .where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+    M.write_days(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
+                            "confirm", "reject", "day"), received_path, places, batch_id)
+    received = (X.without_failed(M.read_days(spark, received_path, places, days), state_dir, batch_id)
+                .where(F.col("batch_id") <= batch_id)
                 .withColumn("date_only", F.col("day")))
     new = received.where(F.col("batch_id") == batch_id)
     rejects = new.where(F.col("reject").isNotNull()).select(
@@ -103,9 +103,10 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
     new_keys = O.group_keys(O.keyed_scans(admitted.where(F.col("batch_id") == batch_id)))
     base = spark.read.schema(TABLES["attendance_logs"]).parquet(f"{state_dir}/base_logs").where(F.col("date_only").isin(days))
 
-    old_keys = X.earlier_rows(spark, keys_path, batch_id, days)
+    old_keys = M.read_days(spark, keys_path, places, days)
     if old_keys is not None:
-        old_keys = _latest(X.without_failed(old_keys, state_dir, batch_id), GROUP).join(new_keys.select(*GROUP), GROUP, "left_semi") \
+        old_keys = old_keys.where(F.col("batch_id") < batch_id)
+        old_keys = M.latest(X.without_failed(old_keys, state_dir, batch_id), GROUP).join(new_keys.select(*GROUP), GROUP, "left_semi") \
             .select(*GROUP, "_k1", "_c1", "_c2")
         merged = O.merge_group_keys(new_keys, old_keys)
     else:
@@ -125,10 +126,10 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
               .join(merged.select(*GROUP, "_state", "_k1", "_ck"), GROUP)
               .select("scan_id", "ts", "pf", "name", "date_only",
                       O.status_column().alias("status")))
-    X.write_batch(labels.unionByName(rejects).withColumn("day", F.col("date_only")),
-                  f"{state_dir}/outcomes", batch_id)
-    X.write_batch(merged.select(*GROUP, "_k1", "_c1", "_c2").withColumn("day", F.col("date_only")),
-                  keys_path, batch_id)
+    M.write_days(labels.unionByName(rejects).withColumn("day", F.col("date_only")),
+                 f"{state_dir}/outcomes", places, batch_id)
+    M.write_days(merged.select(*GROUP, "_k1", "_c1", "_c2").withColumn("day", F.col("date_only")),
+                 keys_path, places, batch_id)
 
     effects = O.effects_from_keys(merged)
     touched = merged.select(fold("pf").alias("_fpf"), "date_only").distinct()
@@ -136,29 +137,29 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
                                                            "left_semi").drop("_fpf")
     rows = O.apply_checkouts(group_base, effects).unionByName(
         O.insert_arrivals(group_base, effects))
-    X.write_batch(rows.withColumn("_fpf", fold("pf")).withColumn("day", F.col("date_only")),
-                  f"{state_dir}/attendance_versions", batch_id)
+    M.write_days(rows.withColumn("_fpf", fold("pf")).withColumn("day", F.col("date_only")),
+                 f"{state_dir}/attendance_versions", places, batch_id)
     merged.unpersist()
 
 
 def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current status of every scan received so far."""
-    path = f"{state_dir}/outcomes"
-    if not X.exists(spark, path):
+    rows = M.read_days(spark, f"{state_dir}/outcomes", M.day_places(spark, state_dir))
+    if rows is None:
         return spark.createDataFrame([], OUTCOMES)
-    rows = X.without_failed(spark.read.parquet(path), state_dir)
-    return _latest(rows, ["scan_id"]).select("scan_id", "ts", "pf", "name", "date_only", "status")
+    rows = X.without_failed(rows, state_dir)
+    return M.latest(rows, ["scan_id"]).select("scan_id", "ts", "pf", "name", "date_only", "status")
 
 
 def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
     """The current attendance table: stored rows, replaced per person-day by the latest version."""
     base = spark.read.schema(TABLES["attendance_logs"]).parquet(f"{state_dir}/base_logs").select(
         "id", "pf", "arrival_time", "date_only", "checkout_time")
-    path = f"{state_dir}/attendance_versions"
-    if not X.exists(spark, path):
+    versions = M.read_days(spark, f"{state_dir}/attendance_versions", M.day_places(spark, state_dir))
+    if versions is None:
         return base
-    versions = X.without_failed(spark.read.parquet(path), state_dir)
-    current = _latest(versions, ["_fpf", "date_only"])
+    versions = X.without_failed(versions, state_dir)
+    current = M.latest(versions, ["_fpf", "date_only"])
     untouched = (base.withColumn("_fpf", fold("pf"))
                  .join(versions.select("_fpf", "date_only").distinct(), ["_fpf", "date_only"],
                        "left_anti"))
@@ -167,7 +168,7 @@ def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def write_logs_snapshot(spark: SparkSession, state_dir: str, out_path: str) -> DataFrame:
-    """Materialise the current attendance table at ``out_path``, partitioned by day.
+    """Materialise the current attendance table in the new folder ``out_path``, partitioned by day.
 
     Run it on a schedule (or when a finite feed is drained); readers then use
     a plain table instead of the versioned view.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import admin, gate, incremental
 from rollcall.plans.common import load
-from rollcall.streaming import admin_jobs, scan_groups, scan_jobs
+from rollcall.streaming import admin_jobs, day_merges, scan_groups, scan_jobs
 
 
 def split_into_files(spark, root, name, order_col, parts, folder):
@@ -45,7 +45,8 @@ def run_in_two_sessions(start, chunks, source):
     start(True).awaitTermination()
 
 
-def test_scan_outcomes_stream_equals_batch(spark, small, tmp_path):
+def test_scan_outcomes_stream_equals_batch(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_merges, "MERGE_AFTER", 1)
     chunks = split_into_files(spark, small, "scans", "ingested_at", 6, str(tmp_path / "chunks"))
     source = str(tmp_path / "source")
     employees, logs = load(spark, small, "employees", "attendance_logs")
@@ -162,6 +163,7 @@ def test_runs_killed_after_any_write_lose_nothing(spark, small, tmp_path, monkey
                 raise Killed
 
     monkeypatch.setattr(exactly_once, "write_batch", write_until_killed)
+    monkeypatch.setattr(day_merges, "MERGE_AFTER", 1)
     cuts = incremental.cutoffs(spark, small, 6)
     state = str(tmp_path / "state")
     # Writes before the failure, its cut-off and that of the next attempt: earlier, equal and later ones.
