@@ -40,3 +40,10 @@ def test_decoder_agrees_with_reference(spark, batch):
     got = {r.scan_id: (r.reason, r.staff_id, r.token, r.confirm)
            for r in S.decode_bodies(df).collect()}
     assert got == {i: brute.decode(b) for i, b in enumerate(batch)}
+
+
+def test_conditions_on_decoded_columns_parse_no_body_again(spark):
+    decoded = S.decode_bodies(spark.createDataFrame([(1, "{}")], "scan_id long, body string"))
+    every, chosen = (df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") for df in (
+        decoded, decoded.where("reason IS NULL AND staff_id IS NOT NULL AND token != ''")))
+    assert every == chosen > 0
