@@ -11,11 +11,13 @@ do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import day_of, fold
-from rollcall.functions.totp import decode_secret, token_step, totp_token
+from rollcall.functions.totp import STEP_SECONDS, decode_secret, token_step, totp_token
 
 DEFAULT_SECRET = "HMBY6FJL7HXGYWDFZ2KJWTX26TF6OKDU"
 
@@ -59,6 +61,18 @@ def scan_steps(raw: DataFrame, ts_col: str = "ts") -> DataFrame:
     return raw.select(token_step(ts_col).alias("_step")).distinct()
 
 
+def steps_of_days(spark: SparkSession, days: list[dt.date]) -> DataFrame:
+    """All token steps that touch the given days: a table of known size that needs no pass over scans."""
+    if not days:
+        return spark.range(0).toDF("_step")
+    # A day more on each side, since the site clock may be ahead of UTC or behind it.
+    first, last = ((day - dt.date(1970, 1, 1)).days * 86_400 // STEP_SECONDS for day in (
+        min(days) - dt.timedelta(days=1), max(days) + dt.timedelta(days=2)))
+    start = F.col("_step") * STEP_SECONDS
+    return spark.range(first, last + 1).toDF("_step").where(
+        day_of(F.timestamp_seconds(start)).isin(days) | day_of(F.timestamp_seconds(start + STEP_SECONDS - 1)).isin(days))
+
+
 def with_token_check(scans: DataFrame, secret: str = DEFAULT_SECRET, window: int = 1,
                      ts_col: str = "ts", token_col: str = "token",
                      steps: DataFrame | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
         earlier = X.without_failed(earlier.where(F.col("batch_id") < batch_id), state_dir, batch_id)
         fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
     adm = A.admit(S.decode_bodies(fresh), A.staff_lookup(employees), secret,
-                  steps=A.scan_steps(fresh))
+                  steps=A.steps_of_days(spark, days))
     M.write_days(adm.select("scan_id", "ts", "ingested_at", "staff_id", "pf", "name",
                             "confirm", "reject", "day"), received_path, places, batch_id)
     received = (X.without_failed(M.read_days(spark, received_path, places, days), state_dir, batch_id)

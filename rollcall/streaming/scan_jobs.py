@@ -31,23 +31,16 @@ def scan_stream(spark: SparkSession, source: str, max_files: int | None = None)
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            interval: str | None) -> StreamingQuery:
-    def persisted(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval or "1 minute")
     return writer.start()
 
 
 def _new_scans(spark, out, batch, batch_id):
-    """Distinct scans of a (persisted) batch not written by an earlier batch, and their days."""
+    """Distinct scans of a batch not written by an earlier batch, and the days of all its rows."""
+    days = X.as_dates(X.touched_values(batch.select(F.to_date("ts").alias("day")), "day"))
     fresh = S.distinct_scans(batch).withColumn("day", F.to_date("ts"))
-    days = X.as_dates(X.touched_values(fresh, "day"))
     earlier = X.earlier_rows(spark, out, batch_id, days)
     if earlier is not None:
         fresh = fresh.join(earlier.select("scan_id"), "scan_id", "left_anti")
@@ -95,7 +88,7 @@ def start_admission(spark: SparkSession, source: str, employees: DataFrame, out_
         fresh, days = _new_scans(spark, path, batch, batch_id)
         if not days:
             return
-        adm = A.admit(S.decode_bodies(fresh), lookup, secret, steps=A.scan_steps(fresh))
+        adm = A.admit(S.decode_bodies(fresh), lookup, secret, steps=A.steps_of_days(spark, days))
         X.write_batch(adm.select("scan_id", "ts", "staff_id", "pf", "name", "date_only",
                                  "reject", "day"), path, batch_id)
 
@@ -128,14 +121,16 @@ def start_daily_presence(spark: SparkSession, source: str, employees: DataFrame,
         fresh, days = _new_scans(spark, seen, batch, batch_id)
         if not days:
             return
-        X.write_batch(fresh.select("scan_id", "day"), seen, batch_id)
-        adm = A.admit(S.decode_bodies(fresh), lookup, steps=A.scan_steps(fresh))
+        adm = A.admit(S.decode_bodies(fresh), lookup, steps=A.steps_of_days(spark, days)).select(
+            "scan_id", "day", "date_only", "pf", "reject").persist()
+        X.write_batch(adm.select("scan_id", "day"), seen, batch_id)
         new_days = (adm.where(F.col("reject").isNull())
                     .select(F.col("date_only").alias("day"), "pf").distinct())
         earlier = X.earlier_rows(spark, pdays, batch_id, days)
         if earlier is not None:
             new_days = new_days.join(earlier.select("day", "pf"), ["day", "pf"], "left_anti")
         X.write_batch(new_days, pdays, batch_id)
+        adm.unpersist()
 
     return _start(scan_stream(spark, source, max_files), handle, f"{out_dir}/_checkpoint",
                   available_now, interval)
@@ -160,10 +155,12 @@ def start_gate_load(spark: SparkSession, source: str, out_dir: str,
         fresh, days = _new_scans(spark, seen, batch, batch_id)
         if not days:
             return
-        X.write_batch(fresh.select("scan_id", "day"), seen, batch_id)
-        checked = A.check_tokens(S.decode_bodies(fresh), secret, steps=A.scan_steps(fresh))
+        checked = A.check_tokens(S.decode_bodies(fresh), secret, steps=A.steps_of_days(spark, days)).select(
+            "scan_id", "day", "ts", "reject").persist()
+        X.write_batch(checked.select("scan_id", "day"), seen, batch_id)
         X.write_batch(feed.gate_load(checked).withColumn("day", F.to_date("step_start")),
                       incr, batch_id)
+        checked.unpersist()
 
     return _start(scan_stream(spark, source, max_files), handle, f"{out_dir}/_checkpoint",
                   available_now, interval)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.plans import gate
+from rollcall.streaming import scan_jobs
 
 
 @pytest.fixture(scope="module")
@@ -20,3 +21,10 @@ def test_heavy_senders_are_counted_with_one_parse_per_body(spark, hour):
     top = gate.top_scanned_ids(spark, hour)
     assert top._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 2
     assert [tuple(r) for r in top.collect()] == [(1, "PF00000001", 100_000)]
+
+
+def test_micro_batches_are_not_cached_whole(spark, hour, tmp_path):
+    cached = []
+    scan_jobs._start(scan_jobs.scan_stream(spark, f"{hour}/scans.parquet"), lambda batch, _: cached.append(
+        batch.storageLevel.useMemory), str(tmp_path), True, None).awaitTermination()
+    assert cached == [False]
