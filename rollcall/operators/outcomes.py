@@ -164,7 +164,9 @@ def label_scans(admitted: DataFrame, logs: DataFrame | None = None,
     keyed = keyed_scans(admitted)
     summary = save(with_state(group_keys(keyed), logs)
                    .select("pf", "date_only", "_state", "_k1", "_ck"))
-    return (keyed.join(summary, ["pf", "date_only"])
+    # The order key is made again after the join, not shuffled with every scan.
+    return (admitted.select("scan_id", "ts", "pf", "name", "date_only", "confirm")
+            .join(summary, ["pf", "date_only"]).withColumn("_key", order_key())
             .select("scan_id", "ts", "pf", "name", "date_only", "confirm",
                     status_column().alias("status")))
 

@@ -63,12 +63,17 @@ def scan_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- admission
 
+def written_steps(raw: DataFrame) -> DataFrame:
+    """The token steps of a scan table, written first: their known size spares the scans a shuffle to meet the codes."""
+    return stored(A.scan_steps(raw), "scan_steps")
+
+
 def admitted_scans(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET,
                    dates: list | None = None) -> DataFrame:
     """Every distinct scan (of chosen ``dates``) with its admission decision."""
     employees, raw = load(spark, root, "employees", "scans")
     return A.admit(decoded_scans(spark, root, dates), stored(A.staff_lookup(employees), "staff_lookup"),
-                   secret, steps=A.scan_steps(raw))
+                   secret, steps=written_steps(raw))
 
 
 def scan_admission(spark: SparkSession, root: str, secret: str = DEFAULT_SECRET) -> DataFrame:
@@ -319,14 +324,14 @@ def token_failures_by_staff(spark: SparkSession, root: str) -> DataFrame:
     """Token rejections per uniquely identified employee."""
     employees, raw = load(spark, root, "employees", "scans")
     lookup = stored(A.staff_lookup(employees), "staff_lookup")
-    adm = A.admit(decoded_scans(spark, root), lookup, steps=A.scan_steps(raw))
+    adm = A.admit(decoded_scans(spark, root), lookup, steps=written_steps(raw))
     return feed.token_failures(adm, lookup)
 
 
 def gate_load_per_step(spark: SparkSession, root: str) -> DataFrame:
     """Scans and token rejections per 45-second token step."""
     (raw,) = load(spark, root, "scans")
-    return feed.gate_load(A.check_tokens(decoded_scans(spark, root), steps=A.scan_steps(raw)))
+    return feed.gate_load(A.check_tokens(decoded_scans(spark, root), steps=written_steps(raw)))
 
 
 # ---------------------------------------------------------------- tokens and links

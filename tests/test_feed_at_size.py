@@ -17,6 +17,18 @@ def hour(spark, tmp_path_factory):
     return root
 
 
+def test_scans_meet_the_codes_of_their_steps_without_a_shuffle(spark, hour):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        load = gate.gate_load_per_step(spark, hour)
+        plan = load._jdf.queryExecution().sparkPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert load.agg(F.sum("n_scans"), F.sum("n_invalid_token")).first()[:] == (100_000, 100_000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 def test_heavy_senders_are_counted_with_one_parse_per_body(spark, hour):
     top = gate.top_scanned_ids(spark, hour)
     assert top._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 2
