@@ -4,13 +4,17 @@ Shingles weigh by their count in the document and, mildly, by their rarity.
 Improved consistent weighted sampling turns a document into samples that agree
 with probability equal to the similarity; bands of samples put similar
 documents into common buckets. In a bucket each document is compared with one
-leader, on whole texts, never with all others.
+leader first, on whole texts, which puts most copies into classes.
 
 Documents that their leader doesn't link may still be near copies of each
 other: the family may share a template, or differ by about as much as a link
 allows. They are put into buckets again, by samples of the text that their
 leader lacks. Those that only share the template have none of that in common.
 Besides, each is compared with another leader for every bucket it is in.
+
+At last all documents that share a bucket but no class yet are compared with
+each other, so that no link is lost for want of a leader. Large buckets are cut
+into blocks that are compared two at a time, so no task grows with a bucket.
 """
 
 from __future__ import annotations
@@ -21,10 +25,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from rollcall.llm.batches import Words, mix, slices, windows
 from rollcall.llm.components import components
@@ -39,6 +44,10 @@ BANDS, ROWS = 16, 4
 # would make its own common text worthless and lose its links.
 RARITY, COMMON = 0.1, 10
 COUNTERS, CHUNKS = 1 << 16, 64
+# Documents and bytes of text in a block of a large bucket.
+BLOCK, BLOCK_BYTES = 500, 16 << 20
+# Samples, and documents with their texts, that are compared in one call; most buckets hold a few only.
+GROUP_ROWS, GROUP_TEXTS = 4000, 200
 _DRAWS, _BLOCK = 1 << 14, 1 << 14
 
 
@@ -133,12 +142,13 @@ def _signatures(docs: DataFrame, factors) -> DataFrame:
             bands = [None if s is None else windows(s, ROWS)[::ROWS].view(np.int64) for s in signed]
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()),
+                "size": pc.binary_length(part.column("text")).cast(pa.int64()),
                 "digest": pa.array([hashlib.blake2b(words.hashes[a:b].tobytes(), digest_size=16).digest()
                                     for a, b in zip(words.first, words.first[1:])], pa.binary()),
                 "samples": pa.array([None if s is None else s.astype(np.uint32).tobytes() for s in signed], pa.binary()),
                 "bands": pa.array(bands, pa.list_(pa.int64()))})
 
-    return docs.mapInArrow(sign, "doc_id long, digest binary, samples binary, bands array<long>")
+    return docs.mapInArrow(sign, "doc_id long, size long, digest binary, samples binary, bands array<long>")
 
 
 @F.arrow_udf(DoubleType())
@@ -146,6 +156,14 @@ def _agreement(x: pa.Array, y: pa.Array) -> pa.Array:
     return pa.array(_equal(x, y).mean(axis=1))
 
 
+@F.arrow_udf(BinaryType())
+def _brief(prints: pa.Array, bands: pa.Array) -> pa.Array:
+    """A byte of each sample and four of each band: half the size, and enough to tell which pairs may be alike."""
+    parts = (np.frombuffer(b"".join(prints.to_pylist()), np.uint32).astype(np.uint8),
+             np.asarray(pc.list_flatten(bands)).astype(np.uint32).view(np.uint8))
+    return pa.array([row.tobytes() for row in np.hstack([p.reshape(len(prints), -1) for p in parts])], pa.binary())
+
+
 def _equal(x: pa.Array, y: pa.Array) -> np.ndarray:
     x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(len(c), -1) for c in (x, y))
     return x == y
@@ -221,6 +239,112 @@ def apart(compared: DataFrame, linked: DataFrame) -> DataFrame:
     return component(component(compared.filter("NOT linked"), "a", "p"), "b", "q").filter("p != q")
 
 
+def split_buckets(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Documents of buckets that hold several classes, once for every pair of blocks they take part in.
+
+    Within the largest class of a bucket nothing is left to compare, so the
+    pairs are made of a block of ``outside`` documents, those of other classes, and
+    a block of all documents. ``tile`` names the pair, ``side`` the block: 0, 1, or 2
+    for a small bucket, whose documents are listed once for both.
+    """
+    placed = stored(members.drop("leader").join(linked.toDF("doc_id", "component"), "doc_id", "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")), "bucket-classes")
+    whole = F.struct(F.count("*").alias("n"), F.sum("size").alias("size"), "component")
+    # The only pair of a bucket of two has been compared.
+    sizes = placed.groupBy("bucket", "component").agg(whole.alias("part")).groupBy("bucket").agg(
+        F.sum("part.n").alias("n"), F.sum("part.size").alias("size"), F.max("part").alias("most")).filter("n > 2 AND n > most.n")
+
+    def blocks(n, size):
+        return F.ceil(F.greatest(n / BLOCK, size / BLOCK_BYTES, F.lit(1))).cast("int")
+
+    sizes = stored(sizes.select(
+        "bucket", F.col("most.component").alias("main"), blocks(F.col("n"), F.col("size")).alias("columns"),
+        blocks(F.col("n") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("rows")), "split-buckets")
+    entries = placed.join(sizes, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+
+    def tiles(side: F.Column, own: str, other: str) -> DataFrame:
+        ends = [F.pmod(F.xxhash64("doc_id"), F.col(own)), F.explode(F.sequence(F.lit(0), F.col(other) - 1))]
+        return entries.select("bucket", "band", "doc_id", "component", "outside", side.alias("side"),
+                              ends[0].cast("int").alias("own"), ends[1].alias("other"))
+
+    # There are never more blocks of rows than of columns.
+    entries = entries.withColumn("small", F.col("columns") == 1)
+    row = tiles(F.when(~F.col("small"), 0), "rows", "columns").filter("outside AND side = 0")
+    column = tiles(F.when(F.col("small"), 2).otherwise(1), "columns", "rows")
+    return row.withColumn("tile", F.xxhash64("bucket", "own", "other")).unionByName(
+        column.withColumn("tile", F.xxhash64("bucket", "other", "own"))).drop("bucket", "own", "other")
+
+
+def links_between(members: DataFrame, linked: DataFrame, unique: DataFrame, docs: DataFrame, factors,
+                  similarity: float, least: float) -> DataFrame:
+    """Links (``a``, ``b``) between documents that share a bucket of ``members`` but no component of ``linked``.
+
+    All such pairs whose samples agree in at least the share ``least`` are judged on whole texts.
+    """
+    entries = stored(split_buckets(members, linked), "split-entries")
+    groups = entries.count() // GROUP_ROWS + 1
+
+    def find(group: pa.Table) -> pa.Table:
+        """Likely pairs of every tile: a row per document, with those it is to be compared with."""
+        tile, side, band, ids, component = (np.array(group.column(c)) for c in ("tile", "side", "band", "doc_id", "component"))
+        outside = np.array(group.column("outside"))
+        brief = np.frombuffer(b"".join(group.column("brief").to_pylist()), np.uint8).reshape(len(ids), -1)
+        prints, bands = brief[:, :BANDS * ROWS], brief[:, BANDS * ROWS:].copy().view(np.uint32)
+        order = np.lexsort((side, tile))
+        starts = np.flatnonzero(np.append(True, tile[order][1:] != tile[order][:-1]))
+        found = []
+        for part in np.split(order, starts[1:]):
+            x, y = part[(side[part] == 0) | (side[part] == 2) & outside[part]], part[side[part] > 0]
+            step = max(1, (1 << 16) // max(len(y), 1))
+            for some in (x[at:at + step] for at in range(0, len(x), step)):
+                # Two documents outside the largest class meet twice.
+                i, j = np.nonzero((component[some][:, None] != component[y])
+                                  & (~outside[y] | (ids[some][:, None] < ids[y])))
+                # Pairs that share several buckets are taken in the first.
+                first = (bands[some[i]] == bands[y[j]]).argmax(axis=1) == band[part[0]]
+                likely = first & ((prints[some[i]] == prints[y[j]]).mean(axis=1) >= least)
+                i, j = some[i[likely]], y[j[likely]]
+                found += [(tile[part[0]], ids[a], ids[j[i == a]]) for a in np.unique(i)]
+                found += [(tile[part[0]], ids[b], None) for b in np.unique(j)]
+        tiles, documents, others = zip(*found) if found else ((), (), ())
+        return pa.table({"tile": pa.array(tiles, pa.int64()), "doc_id": pa.array(documents, pa.int64()),
+                         "others": pa.array(others, pa.list_(pa.int64()))})
+
+    def judge(group: pa.Table) -> pa.Table:
+        """Pairs of the group that are links; each document's weights are laid out once for all its partners."""
+        text = group.column("text").combine_chunks()
+        row, grams, counts = shingles(Words(text))
+        weights = counts * factors.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
+        ends, total = np.searchsorted(row, np.arange(len(text) + 1)), np.bincount(row, weights, len(text))
+        known, place = np.unique(grams, return_inverse=True)
+        laid = np.zeros(len(known))
+        ids = group.column("doc_id").to_pylist()
+        row_of = {doc_id: i for i, doc_id in enumerate(ids)}
+        a, b = [], []
+        for i, others in enumerate(group.column("others").to_pylist()):
+            if not others:
+                continue
+            at = np.array([row_of[o] for o in others])
+            length = ends[at + 1] - ends[at]
+            first = np.cumsum(length) - length
+            entry = np.arange(length.sum()) + np.repeat(ends[at] - first, length)
+            own = slice(ends[i], ends[i + 1])
+            laid[place[own]] = weights[own]
+            common = np.bincount(np.repeat(np.arange(len(at)), length), np.minimum(laid[place[entry]], weights[entry]), len(at))
+            laid[place[own]] = 0
+            near = np.flatnonzero(common >= similarity * (total[i] + total[at] - common) - 1e-9)
+            a += [ids[i]] * len(near)
+            b += [others[k] for k in near]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    likely = stored(entries.join(unique.filter("samples IS NOT NULL").select("doc_id", _brief("samples", "bands").alias("brief")), "doc_id")
+                    .groupBy(F.pmod("tile", F.lit(groups)).alias("group"))
+                    .applyInArrow(find, "tile long, doc_id long, others array<long>"), "likely-pairs")
+    groups_of_texts = likely.count() // GROUP_TEXTS + 1
+    return likely.join(docs, "doc_id").groupBy(F.pmod("tile", F.lit(groups_of_texts)).alias("group")) \
+        .applyInArrow(judge, "a long, b long")
+
+
 def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``class_id`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -239,8 +363,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     firsts = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-texts")
     unique = stored(signed.join(firsts.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"])
                     .dropDuplicates(["doc_id"]), "unique-texts")
-    members = buckets(unique.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
-        "doc_id", F.xxhash64("band", "key").alias("bucket")))
+    members = buckets(unique.select("doc_id", "size", F.posexplode("bands").alias("band", "key")).select(
+        "doc_id", "size", "band", F.xxhash64("band", "key").alias("bucket")))
     first = stored(compare(led_pairs(members), unique, known, factors, similarity, similarity - 0.3), "leader-pairs")
     links = first.filter("linked").select("a", "b")
     left = stored(apart(first, components(links)), "open-pairs")
@@ -249,6 +373,8 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     again = other_leaders(members).join(left.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi")
     second = compare(led_pairs(rest).unionByName(led_pairs(again)).distinct(), unique, known, factors, similarity, similarity - 0.15)
     linked = components(links.unionByName(second.filter("linked").select("a", "b")))
+    between = links_between(members, linked, unique, known, factors, similarity, similarity - 0.2)
+    linked = components(linked.toDF("a", "b").unionByName(between))
     classes = signed.select("doc_id", "digest").join(firsts, "digest") \
         .join(linked.toDF("first_id", "component"), "first_id", "left") \
         .groupBy("doc_id").agg(F.min(F.coalesce("component", "first_id")).alias("class_id"))

@@ -93,6 +93,25 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert len({classes[i] for i in range(300, 600)}) >= 60 and all(classes[i] == i for i in range(600, 650))
 
 
+@pytest.mark.parametrize("block", [500, 40])
+def test_near_copies_without_a_common_leader(spark, monkeypatch, block):
+    """A family alike at about 0.7, of which few pairs are links by chance: every link joins a class."""
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    rng, texts = np.random.default_rng(4), []
+    for i in range(300):
+        words = [f"c{k}" for k in range(300)]
+        for k in rng.choice(300, rng.integers(4, 6), replace=False):
+            words[k] = f"c{k}edit{i}"
+        texts.append(" ".join(words))
+    classes = {r.doc_id: r.class_id for r in near_copies.near_copies(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    shingles = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    # Common words weigh a tenth less, which takes up to 0.02 off a similarity.
+    links = [(i, j) for i in range(300) for j in range(i + 1, 300)
+             if len(shingles[i] & shingles[j]) >= 0.82 * len(shingles[i] | shingles[j])]
+    assert len(links) > 20 and [(i, j) for i, j in links if classes[i] != classes[j]] == []
+
+
 def test_repeated_passages(docs, empty):
     found = {(r.doc_id, r.start, r.words, *r.first_ids) for r in passages.repeated_passages(docs).collect()}
     assert found == {(9, 0, 300, 8), (10, 0, 60, 8), (11, 0, 60, 8)}
