@@ -32,11 +32,8 @@ def distinct_scans(raw: DataFrame) -> DataFrame:
     side, so even a scan_id delivered millions of times reaches the shuffle
     as one row per input split.
     """
-    first = F.min_by(F.struct("ts", "body"), "ingested_at")
-    return (raw.groupBy("scan_id")
-            .agg(first.alias("_f"), F.min("ingested_at").alias("ingested_at"))
-            .select("scan_id", F.col("_f.ts").alias("ts"), "ingested_at",
-                    F.col("_f.body").alias("body")))
+    first = F.min(F.struct("ingested_at", "ts", "body"))
+    return raw.groupBy("scan_id").agg(first.alias("_f")).select("scan_id", "_f.ts", "_f.ingested_at", "_f.body")
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:

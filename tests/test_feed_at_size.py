@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.plans import gate
+from rollcall.sources.scans import distinct_scans
 from rollcall.streaming import scan_jobs
 
 
@@ -35,6 +36,11 @@ def test_heavy_senders_are_counted_with_one_parse_per_body(spark, hour):
     assert [tuple(r) for r in top.collect()] == [(1, "PF00000001", 100_000)]
 
 
+def test_scans_carry_their_arrival_time_once(spark, hour):
+    scans = distinct_scans(spark.read.parquet(f"{hour}/scans.parquet"))
+    assert scans._jdf.queryExecution().sparkPlan().toString().count("partial_min") == 1
+
+
 def test_micro_batches_are_not_cached_whole(spark, hour, tmp_path):
     cached = []
     scan_jobs._start(scan_jobs.scan_stream(spark, f"{hour}/scans.parquet"), lambda batch, _: cached.append(
