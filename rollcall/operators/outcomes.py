@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import fold
 
-# Parts into which the confirmed scans of a person-day are dealt.
+# Parts into which the confirmed scans of a person-day are dealt, a power of two.
 PARTS = 64
 
 STATUSES = ["checked_in", "confirm_checkout", "checked_out", "completed"]
@@ -82,8 +82,10 @@ def group_keys(keyed: DataFrame) -> DataFrame:
     """
     part = ["pf", "date_only", "_part"]
     first = keyed.groupBy("pf", "date_only").agg(F.min("_key").alias("_k1"))
-    confirmed = keyed.where(F.col("confirm")).select(
-        "pf", "date_only", F.pmod(F.xxhash64("_key"), F.lit(PARTS)).alias("_part"), "_key")
+    # Said here as the join needs it, so that both uses of the least keys share one shuffle.
+    known = F.col("pf").isNotNull() & F.col("date_only").isNotNull()
+    confirmed = keyed.where(F.col("confirm") & known).select(
+        "pf", "date_only", F.xxhash64("_key").bitwiseAND(PARTS - 1).alias("_part"), "_key")
     least = confirmed.groupBy(*part).agg(F.min("_key").alias("_least"))
     second = (confirmed.join(least, part).where(F.col("_key") > F.col("_least"))
               .groupBy(*part).agg(F.min("_key").alias("_least")))

@@ -65,3 +65,12 @@ def test_confirmed_scans_of_a_badge_are_dealt_over_tasks(spark, no_broadcast):
     assert [tuple(map(int, r)) for r in keys.select("_k1", "_c1", "_c2").collect()] == [(0, 8, 9)]
     plan = keys._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin(\(\w+=\w+\))? \[pf#\d+, date_only#\d+, _part#", plan)
+
+
+def test_least_confirmed_scans_are_shuffled_once(spark, no_broadcast):
+    scans = stored(spark.range(0, 6_000, 1, 4).select(
+        F.concat(F.lit("PF"), F.col("id") % 50).alias("pf"), F.to_date(F.lit("2026-03-02")).alias("date_only"),
+        F.col("id").cast("decimal(38,0)").alias("_key"), (F.col("id") > 99).alias("confirm")), "scans")
+    keys = O.group_keys(scans).select("_k1", "_c1", "_c2")
+    assert {tuple(map(int, r)) for r in keys.collect()} == {(i, i + 100, i + 150) for i in range(50)}
+    assert "ReusedExchange" in keys._jdf.queryExecution().executedPlan().toString()
