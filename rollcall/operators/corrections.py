@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import outcomes as O
@@ -47,20 +47,43 @@ def keys_on_arrival(admitted: DataFrame) -> DataFrame:
     return _running_least(rows, {"_k1": "_key", "_c1": "_confirmed", "_c2": "_other"})
 
 
+def _changeable_days(scans: DataFrame) -> DataFrame:
+    """Person-days with a scan that arrived before their first one, or before a checkout that it follows."""
+    def arrival(which: Column) -> Column:
+        return F.min(F.when(which, F.col("ingested_at")))
+
+    first, out = F.col("_k1_final"), F.col("_ck_final")
+    return (scans.withColumn("_key", O.order_key()).groupBy(*GROUP)
+            .agg(F.min("ingested_at").alias("_any"), arrival(F.col("_key") == first).alias("_first"),
+                 arrival(F.col("_key") > out).alias("_after"), arrival(F.col("_key") == out).alias("_out"))
+            .where((F.col("_any") < F.col("_first")) | (F.col("_after") < F.col("_out"))).select(*GROUP))
+
+
 def corrected_statuses(admitted: DataFrame, logs: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``scan_id``, ``pf``, ``date_only``, ``first_status`` and ``status`` of every admitted scan.
 
-    ``save`` writes the summary of one row per person-day and returns it as
-    read back, so that a hot badge is split in the join to it.
+    A status can change only if the scan arrived before the first scan of its
+    person-day, or before a checkout that it follows. Person-days without such a
+    scan keep their statuses, and only the others are followed in arrival order.
+
+    ``save`` writes a table of one row per person-day and returns it as read
+    back, so that a hot badge is split in the join to it.
     """
+    scans = admitted.select("scan_id", "ts", *GROUP, "ingested_at", "confirm")
     final = O.resolve_state(O.with_stored_visit(O.group_keys(O.keyed_scans(admitted)), logs))
     final = save(final.select(*GROUP, "_s_id", "_s_arrival", "_s_checkout", *[
         F.col(c).alias(f"{c}_final") for c in ("_state", "_k1", "_ck")]))
-    rows = keys_on_arrival(admitted).join(final, GROUP)
-    first = O.resolve_state(rows).withColumn("first_status", O.status_column())
-    return first.select("scan_id", *GROUP, "first_status", "_key", *[
-        F.col(f"{c}_final").alias(c) for c in ("_state", "_k1", "_ck")]).select(
-            "scan_id", *GROUP, "first_status", O.status_column().alias("status"))
+    changeable = save(_changeable_days(scans.join(final.select(*GROUP, "_k1_final", "_ck_final"), GROUP)))
+
+    def with_final_status(rows: DataFrame, *others: str) -> DataFrame:
+        return rows.select("scan_id", *GROUP, *others, "_key", *[
+            F.col(f"{c}_final").alias(c) for c in ("_state", "_k1", "_ck")]).select(
+                "scan_id", *GROUP, *others, O.status_column().alias("status"))
+
+    followed = keys_on_arrival(scans.join(changeable, GROUP, "left_semi")).join(final, GROUP)
+    followed = with_final_status(O.resolve_state(followed).withColumn("first_status", O.status_column()), "first_status")
+    settled = with_final_status(scans.join(changeable, GROUP, "left_anti").join(final, GROUP).withColumn("_key", O.order_key()))
+    return followed.unionByName(settled.withColumn("first_status", F.col("status")))
 
 
 def corrections_daily(scans: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -51,6 +51,25 @@ def test_first_status_on_generated_scans(spark, monkeypatch):
     assert sum(a != b for a, b in want.values()) > 50
 
 
+def test_only_days_with_overtaken_scans_are_followed(spark):
+    """Scans made up for this test: one person's arrive in order, of the others' one arrives before the check-in or checkout."""
+    day, saved = dt.datetime(2026, 3, 2, 8), []
+    arrivals = {"in order": [0, 1, 2], "before check-in": [5, 1, 6], "before checkout": [0, 5, 2]}
+    scans = [(10 * n + i, day + dt.timedelta(minutes=i), day + dt.timedelta(minutes=at), pf, "x", day.date(), i == 1)
+             for n, (pf, times) in enumerate(arrivals.items()) for i, at in enumerate(times)]
+    admitted = spark.createDataFrame(scans, "scan_id long, ts timestamp, ingested_at timestamp, pf string, name string, date_only date, confirm boolean")
+
+    def save(df):
+        saved.append(stored(df, "days"))
+        return saved[-1]
+
+    got = corrections.corrected_statuses(admitted, spark.createDataFrame([], schemas.ATTENDANCE_LOGS), save).collect()
+    assert {r.pf for r in saved[-1].collect()} == {"before check-in", "before checkout"}
+    assert {r.scan_id: (r.first_status, r.status) for r in got if r.first_status != r.status} == {
+        11: ("checked_in", "checked_out"), 22: ("confirm_checkout", "completed")}
+    assert len(got) == 9
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_late_scan_corrections(spark, tables, request):
     root = request.getfixturevalue(tables)
