@@ -11,7 +11,7 @@ from rollcall.session import use_site_zone
 from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.sources import scans as S
-from rollcall.sources.tables import read_written, stored
+from rollcall.sources.tables import fit_shuffles, read_written, stored
 from rollcall.streaming import exactly_once as X
 from rollcall.streaming import scan_groups
 
@@ -23,6 +23,7 @@ LOAD = "step long, step_start timestamp, n_scans long, n_invalid_token long"
 def scan_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Raw scan rows as a stream from a folder (or glob) of Parquet files."""
     use_site_zone(spark)
+    fit_shuffles(spark, source)
     reader = spark.readStream.schema(schemas.SCANS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.plans import gate
+from rollcall.plans.common import load
+from rollcall.sources import tables
 from rollcall.sources.scans import distinct_scans
 from rollcall.streaming import scan_jobs
 
@@ -46,3 +48,15 @@ def test_micro_batches_are_not_cached_whole(spark, hour, tmp_path):
     scan_jobs._start(scan_jobs.scan_stream(spark, f"{hour}/scans.parquet"), lambda batch, _: cached.append(
         batch.storageLevel.useMemory), str(tmp_path), True, None).awaitTermination()
     assert cached == [False]
+
+
+def test_shuffles_start_with_more_partitions_for_larger_tables(spark, hour, monkeypatch):
+    session = spark.newSession()
+    load(session, hour, "scans")
+    assert session.conf.get(tables.FIRST_PARTITIONS, None) is None
+    monkeypatch.setattr(tables, "SHUFFLE_BYTES", 20_000)
+    load(session, hour, "scans")
+    first = int(session.conf.get(tables.FIRST_PARTITIONS))
+    assert first > 20
+    load(session, hour)
+    assert int(session.conf.get(tables.FIRST_PARTITIONS)) == first
