@@ -11,7 +11,7 @@ from rollcall.session import use_site_zone
 from rollcall.operators import admission as A
 from rollcall.operators import feed
 from rollcall.sources import scans as S
-from rollcall.sources.tables import fit_shuffles, read_written, stored
+from rollcall.sources.tables import fit_shuffles, read_written, stored, stored_for_now
 from rollcall.streaming import exactly_once as X
 from rollcall.streaming import scan_groups
 
@@ -57,13 +57,13 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, available_now:
         fresh, days = _new_scans(spark, keys_path, batch, batch_id)
         if not days:
             return
-        decoded = S.decode_bodies(fresh).persist()
-        X.write_batch(decoded.select("scan_id", "day"), keys_path, batch_id)
-        X.write_batch(S.typed_scans(decoded).withColumn("day", F.to_date("ts")),
-                      f"{out_dir}/typed", batch_id)
-        X.write_batch(S.quarantined_scans(decoded).withColumn("day", F.to_date("ts")),
-                      f"{out_dir}/quarantine", batch_id)
-        decoded.unpersist()
+        decoded = S.decode_bodies(fresh).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        with stored_for_now(decoded, "decoded") as decoded:
+            X.write_batch(decoded.select("scan_id", "day"), keys_path, batch_id)
+            X.write_batch(S.typed_scans(decoded).withColumn("day", F.to_date("ts")),
+                          f"{out_dir}/typed", batch_id)
+            X.write_batch(S.quarantined_scans(decoded).withColumn("day", F.to_date("ts")),
+                          f"{out_dir}/quarantine", batch_id)
 
     return _start(scan_stream(spark, source, max_files), handle, f"{out_dir}/_checkpoint",
                   available_now, interval)
@@ -123,15 +123,15 @@ def start_daily_presence(spark: SparkSession, source: str, employees: DataFrame,
         if not days:
             return
         adm = A.admit(S.decode_bodies(fresh), lookup, steps=A.steps_of_days(spark, days)).select(
-            "scan_id", "day", "date_only", "pf", "reject").persist()
-        X.write_batch(adm.select("scan_id", "day"), seen, batch_id)
-        new_days = (adm.where(F.col("reject").isNull())
-                    .select(F.col("date_only").alias("day"), "pf").distinct())
-        earlier = X.earlier_rows(spark, pdays, batch_id, days)
-        if earlier is not None:
-            new_days = new_days.join(earlier.select("day", "pf"), ["day", "pf"], "left_anti")
-        X.write_batch(new_days, pdays, batch_id)
-        adm.unpersist()
+            "scan_id", "day", "date_only", "pf", "reject")
+        with stored_for_now(adm, "admitted") as adm:
+            X.write_batch(adm.select("scan_id", "day"), seen, batch_id)
+            new_days = (adm.where(F.col("reject").isNull())
+                        .select(F.col("date_only").alias("day"), "pf").distinct())
+            earlier = X.earlier_rows(spark, pdays, batch_id, days)
+            if earlier is not None:
+                new_days = new_days.join(earlier.select("day", "pf"), ["day", "pf"], "left_anti")
+            X.write_batch(new_days, pdays, batch_id)
 
     return _start(scan_stream(spark, source, max_files), handle, f"{out_dir}/_checkpoint",
                   available_now, interval)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.plans import gate
 from rollcall.plans.common import load
+from rollcall.session import shared_root
 from rollcall.sources import tables
 from rollcall.sources.scans import distinct_scans
 from rollcall.streaming import scan_jobs
@@ -60,3 +61,13 @@ def test_shuffles_start_with_more_partitions_for_larger_tables(spark, hour, monk
     assert first > 20
     load(session, hour)
     assert int(session.conf.get(tables.FIRST_PARTITIONS)) == first
+
+
+def test_rows_that_a_micro_batch_needs_twice_are_written_for_that_time(spark, hour, tmp_path, monkeypatch):
+    def cached(*_):
+        raise AssertionError("a cached table keeps the partitions of its shuffle")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", cached)
+    scan_jobs.start_ingest(spark, f"{hour}/scans.parquet", str(tmp_path / "typed"), True).awaitTermination()
+    assert scan_jobs.read_typed(spark, str(tmp_path / "typed")).count() == 100_000
+    assert not [name for name in tables.folder_names(spark, shared_root(spark)) if name.startswith(("decoded-", "checked-"))]
