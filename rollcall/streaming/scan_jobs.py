@@ -157,11 +157,11 @@ def start_gate_load(spark: SparkSession, source: str, out_dir: str,
         if not days:
             return
         checked = A.check_tokens(S.decode_bodies(fresh), secret, steps=A.steps_of_days(spark, days)).select(
-            "scan_id", "day", "ts", "reject").persist()
-        X.write_batch(checked.select("scan_id", "day"), seen, batch_id)
-        X.write_batch(feed.gate_load(checked).withColumn("day", F.to_date("step_start")),
-                      incr, batch_id)
-        checked.unpersist()
+            "scan_id", "day", "ts", "reject")
+        with stored_for_now(checked, "checked") as checked:
+            X.write_batch(checked.select("scan_id", "day"), seen, batch_id)
+            X.write_batch(feed.gate_load(checked).withColumn("day", F.to_date("step_start")),
+                          incr, batch_id)
 
     return _start(scan_stream(spark, source, max_files), handle, f"{out_dir}/_checkpoint",
                   available_now, interval)

@@ -69,5 +69,7 @@ def test_rows_that_a_micro_batch_needs_twice_are_written_for_that_time(spark, ho
 
     monkeypatch.setattr(type(spark.range(1)), "persist", cached)
     scan_jobs.start_ingest(spark, f"{hour}/scans.parquet", str(tmp_path / "typed"), True).awaitTermination()
+    scan_jobs.start_gate_load(spark, f"{hour}/scans.parquet", str(tmp_path / "load"), available_now=True).awaitTermination()
     assert scan_jobs.read_typed(spark, str(tmp_path / "typed")).count() == 100_000
+    assert scan_jobs.read_gate_load(spark, str(tmp_path / "load")).agg(F.sum("n_scans")).first()[0] == 100_000
     assert not [name for name in tables.folder_names(spark, shared_root(spark)) if name.startswith(("decoded-", "checked-"))]
