@@ -33,7 +33,7 @@ from rollcall.operators import admission as A
 from rollcall.operators import outcomes as O
 from rollcall.schemas import TABLES
 from rollcall.sources import scans as S
-from rollcall.sources.tables import read_written, write_table
+from rollcall.sources.tables import read_written, stored_for_now, write_table
 from rollcall.streaming import day_merges as M
 from rollcall.streaming import exactly_once as X
 
@@ -70,17 +70,10 @@ def _relabel_from(merged: DataFrame, before: DataFrame) -> DataFrame:
 def apply_batch(spark: SparkSession, state_dir: str, raw: DataFrame, batch_id: int,
                 employees: DataFrame, secret: str = A.DEFAULT_SECRET) -> None:
     """Apply one micro-batch of raw scan rows (idempotent for a given batch id)."""
-    fresh = S.distinct_scans(raw).withColumn("day", F.to_date("ts")).persist()
-    try:
-        _apply(spark, state_dir, fresh, batch_id, employees, secret)
-    finally:
-        fresh.unpersist()
-
-
-def _apply(spark, state_dir, fresh, batch_id, employees, secret):
-    days = X.as_dates(X.touched_values(fresh, "day"))
+    days = X.as_dates(X.touched_values(raw.select(F.to_date("ts").alias("day")), "day"))
     if not days:
         return
+    fresh = S.distinct_scans(raw).withColumn("day", F.to_date("ts"))
     received_path = f"{state_dir}/received"
     keys_path = f"{state_dir}/group_keys"
     places = M.merge_days(spark, state_dir, STATE, days, batch_id)
@@ -111,19 +104,25 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
         merged = O.merge_group_keys(new_keys, old_keys)
     else:
         merged = new_keys
-    merged = O.with_state(merged, base).persist()
-    relabel = admitted.where(F.col("batch_id") == batch_id)
+    # Which older scans a person-day relabels is kept with its keys; without any, older scans are not read.
     if old_keys is not None:
-        changed = _relabel_from(merged, O.with_state(old_keys, base)).persist()
-        if changed.count() > 0:
-            older = (O.keyed_scans(admitted.where(F.col("batch_id") < batch_id))
-                     .join(changed, GROUP).where(F.col("_key") >= F.col("_from"))
-                     .select("scan_id").withColumn("_old", F.lit(True)))
-            relabel = admitted.join(older, "scan_id", "left").where(
-                (F.col("batch_id") == batch_id) | F.col("_old").isNotNull()).drop("_old")
-        changed.unpersist()
-    labels = (O.keyed_scans(relabel)
-              .join(merged.select(*GROUP, "_state", "_k1", "_ck"), GROUP)
+        merged = O.with_state(merged, base)
+        merged = merged.join(_relabel_from(merged, O.with_state(old_keys, base)), GROUP, "left")
+    else:
+        merged = O.with_state(merged, base).withColumn("_from", F.lit(None).cast("decimal(38,0)"))
+    with stored_for_now(merged, "person_days") as merged:
+        _write_results(spark, state_dir, admitted, rejects, merged, base, places, batch_id)
+
+
+def _write_results(spark, state_dir, admitted, rejects, merged, base, places, batch_id):
+    """Write the labels, keys and attendance rows that follow from the merged keys of a batch's person-days."""
+    keys_path = f"{state_dir}/group_keys"
+    relabel = O.keyed_scans(admitted.where(F.col("batch_id") == batch_id))
+    changed = merged.where(F.col("_from").isNotNull()).select(*GROUP, "_from")
+    if not changed.isEmpty():
+        older = O.keyed_scans(admitted.where(F.col("batch_id") < batch_id)).join(changed, GROUP)
+        relabel = relabel.unionByName(older.where(F.col("_key") >= F.col("_from")).drop("_from"))
+    labels = (relabel.join(merged.select(*GROUP, "_state", "_k1", "_ck"), GROUP)
               .select("scan_id", "ts", "pf", "name", "date_only",
                       O.status_column().alias("status")))
     M.write_days(labels.unionByName(rejects).withColumn("day", F.col("date_only")),
@@ -139,7 +138,6 @@ def _apply(spark, state_dir, fresh, batch_id, employees, secret):
         O.insert_arrivals(group_base, effects))
     M.write_days(rows.withColumn("_fpf", fold("pf")).withColumn("day", F.col("date_only")),
                  f"{state_dir}/attendance_versions", places, batch_id)
-    merged.unpersist()
 
 
 def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
