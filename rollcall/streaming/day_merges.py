@@ -66,6 +66,14 @@ def latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(last, [*keys, "batch_id"], "left_semi")
 
 
+def current(rows: DataFrame, keys: list[str], table: str) -> DataFrame:
+    """``latest`` for all rows of ``table``, which a table of a single batch has as they are."""
+    spark = rows.sparkSession
+    batches = {batch for merge, day in _day_folders(spark, table)
+               for batch in folder_names(spark, f"{table}/merge={merge}/day={day}")}
+    return latest(rows, keys) if len(batches) > 1 else rows
+
+
 def merge_days(spark: SparkSession, state_dir: str, tables: dict[str, list[str] | None], days: list[dt.date],
                batch_id: int, after: int | None = None) -> dict[dt.date, int]:
     """Merge those of ``days`` that hold more than ``after`` batches, and return where the given days are now.

@@ -146,7 +146,7 @@ def read_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], OUTCOMES)
     rows = X.without_failed(rows, state_dir)
-    return M.latest(rows, ["scan_id"]).select("scan_id", "ts", "pf", "name", "date_only", "status")
+    return M.current(rows, ["scan_id"], f"{state_dir}/outcomes").select("scan_id", "ts", "pf", "name", "date_only", "status")
 
 
 def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def read_logs(spark: SparkSession, state_dir: str) -> DataFrame:
     if versions is None:
         return base
     versions = X.without_failed(versions, state_dir)
-    current = M.latest(versions, ["_fpf", "date_only"])
+    current = M.current(versions, ["_fpf", "date_only"], f"{state_dir}/attendance_versions")
     untouched = (base.withColumn("_fpf", fold("pf"))
                  .join(versions.select("_fpf", "date_only").distinct(), ["_fpf", "date_only"],
                        "left_anti"))

@@ -8,7 +8,7 @@ from rollcall.plans.common import load
 from rollcall.session import shared_root
 from rollcall.sources import tables
 from rollcall.sources.scans import distinct_scans
-from rollcall.streaming import scan_jobs
+from rollcall.streaming import scan_groups, scan_jobs
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +73,16 @@ def test_rows_that_a_micro_batch_needs_twice_are_written_for_that_time(spark, ho
     assert scan_jobs.read_typed(spark, str(tmp_path / "typed")).count() == 100_000
     assert scan_jobs.read_gate_load(spark, str(tmp_path / "load")).agg(F.sum("n_scans")).first()[0] == 100_000
     assert not [name for name in tables.folder_names(spark, shared_root(spark)) if name.startswith(("decoded-", "checked-"))]
+
+
+def test_outcomes_of_a_single_batch_are_read_as_written(spark, hour, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", None)
+    employees = spark.createDataFrame([("PF00000001", None, "A", "X", None)], tables.schemas.TABLES["employees"])
+    logs = spark.createDataFrame([], tables.schemas.TABLES["attendance_logs"])
+    raw, state = spark.read.parquet(f"{hour}/scans.parquet"), str(tmp_path)
+    scan_groups.init_state(spark, state, logs)
+    scan_groups.apply_batch(spark, state, raw.where("scan_id < 99990"), 0, employees)
+    one = scan_groups.read_outcomes(spark, state)
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString() and one.count() == 99_990
+    scan_groups.apply_batch(spark, state, raw, 1, employees)
+    assert scan_groups.read_outcomes(spark, state).count() == 100_000
